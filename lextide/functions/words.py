@@ -29,6 +29,8 @@ def ascii_lower(c) -> Column:
 def words(c) -> Column:
     """``array<string>`` of the lower-cased ASCII words of a text, in order.
 
-    A null text gives null, which generators treat as no words.
+    A null text gives null.  Expand it with ``explode_outer`` and drop the
+    null row: a plain ``explode`` makes the optimizer add a ``size > 0``
+    filter below the projection, which evaluates the regex a second time.
     """
     return F.regexp_extract_all(ascii_lower(c), F.lit(WORD_PATTERN), 0)

@@ -54,12 +54,12 @@ def expand_upto(df: DataFrame, upper: str, out: str, chunk: int = CHUNK_ROWS) ->
     """
     n = F.col(upper)
     chunked = df.where(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), ((n - 1) / chunk).cast("bigint"))))
+        "_chunk", F.explode_outer(F.sequence(F.lit(0).cast("bigint"), ((n - 1) / chunk).cast("bigint"))))
     spread = chunked.repartition(_shuffle_partitions(df), *[c for c in df.columns if c != upper], "_chunk")
     lo = F.col("_chunk") * chunk + 1
     hi = F.least(n.cast("bigint"), (F.col("_chunk") + 1) * chunk)
     cols = [c for c in df.columns if c != upper]
-    return spread.select(*cols, F.explode(F.sequence(lo, hi)).alias(out))
+    return spread.select(*cols, F.explode_outer(F.sequence(lo, hi)).alias(out))
 
 
 def running_counts(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def mentions(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
 
     ``label`` keeps one label, chosen after overlaps are resolved.
     """
-    rows = records.select(*keys, F.inline(tagger.mentions(text_col)))
+    rows = records.select(*keys, F.inline_outer(tagger.mentions(text_col))).where(F.col("begin_pos").isNotNull())
     if label is not None:
         rows = rows.where(F.col("label") == label)
     return rows.dropDuplicates([*keys, "begin_pos"])
@@ -80,5 +80,6 @@ def cooccurrence(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
         F.array_distinct(names("mentions", first)).alias("_a"),
         F.array_distinct(names("mentions", second)).alias("_b"),
     ).where((F.size("_a") > 0) & (F.size("_b") > 0))
-    pairs = m.select(F.explode("_a").alias("person"), "_b").select("person", F.explode("_b").alias("place"))
+    pairs = m.select(F.explode_outer("_a").alias("person"), "_b") \
+        .select("person", F.explode_outer("_b").alias("place"))
     return pairs.groupBy("person", "place").agg(F.count(F.lit(1)).alias("lines"))

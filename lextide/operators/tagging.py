@@ -171,4 +171,4 @@ def mention_rows(records: DataFrame, tagger: GazetteerTagger, text_col: str, key
     (de-duplication, counting) move mentions, never the text.
     """
     tagged = tag_records(records, tagger, text_col, keys)
-    return tagged.select(*keys, F.inline("mentions"))
+    return tagged.select(*keys, F.inline_outer("mentions")).where(F.col("begin_pos").isNotNull())

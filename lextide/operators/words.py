@@ -10,13 +10,15 @@ from lextide.functions.words import words
 
 def word_tokens(lines: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
     """One row per word: ``keys..., pos, word`` with 0-based ``pos`` per record."""
-    return lines.select(*keys, F.posexplode(words(text_col)).alias("pos", "word")) \
+    return lines.select(*keys, F.posexplode_outer(words(text_col)).alias("pos", "word")) \
+        .where(F.col("word").isNotNull()) \
         .withColumn("pos", F.col("pos").cast("int"))
 
 
 def word_occurrences(lines: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """One row per word occurrence (``keep..., word``), for counting."""
-    return lines.select(*(keep or []), F.explode(words(text_col)).alias("word"))
+    return lines.select(*(keep or []), F.explode_outer(words(text_col)).alias("word")) \
+        .where(F.col("word").isNotNull())
 
 
 def file_line_stats(text_lines: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     exact (well within any relative error bound) and every word at or above
     the support is reported while none below it is.
     """
-    occ = lines.select(F.explode(words("line")).alias("word"))
+    occ = lines.select(F.explode_outer(words("line")).alias("word")).where(F.col("word").isNotNull())
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * support) \

@@ -195,7 +195,7 @@ def document_place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     tagger = GazetteerTagger.from_gazetteer(gazetteer_frame(spark, DOCUMENT_GAZETTEER))
     docs = balanced(read_table(spark, base_dir, "documents"))
     lines = document_lines(docs)
-    places = lines.select(F.inline(tagger.mentions("line"))).where(F.col("label") == "LOCATION")
+    places = lines.select(F.inline_outer(tagger.mentions("line"))).where(F.col("label") == "LOCATION")
     return _with_record(counting.totals(places.select(F.col("surface").alias("place")), "place"), "place")
 
 
@@ -381,3 +381,83 @@ def cluster_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of tokens per subset that the word-cluster lexicon covers."""
     return training.cluster_coverage(read_table(spark, base_dir, "tagged_tokens"),
                                      read_table(spark, base_dir, "word_clusters"))
+
+
+# ---------------------------------------------------------------- statistical tagger
+
+def default_model_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the tagger fitted on ``base_dir``'s labelled sentences is kept by default."""
+    import hashlib
+
+    from lextide.session import checkpoint_root
+    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/name-tagger-{digest}"
+
+
+def _model(spark: SparkSession, base_dir: str, model_path: str | None):
+    from lextide.operators import name_model
+    path = model_path or default_model_path(spark, base_dir)
+    return name_model.load_or_fit(spark, path, read_table(spark, base_dir, "tagged_tokens"),
+                                  read_table(spark, base_dir, "word_clusters"))
+
+
+def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the name tagger on valid training sentences, save it, score it on test sentences."""
+    from lextide.operators import name_model
+    tokens = read_table(spark, base_dir, "tagged_tokens")
+    lexicon = read_table(spark, base_dir, "word_clusters")
+    model = name_model.fit_tagger(tokens, lexicon)
+    path = model_path or default_model_path(spark, base_dir)
+    name_model.save_model(model, path)
+    return name_model.evaluate(name_model.load_model(path), tokens, lexicon)
+
+
+def tagger_tag_lines(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Name spans of every distinct line found by the saved tagger."""
+    from lextide.operators import name_model
+    lines = distinct_lines(_text_lines(spark, base_dir))
+    return name_model.tag_records(_model(spark, base_dir, model_path), lines,
+                                  read_table(spark, base_dir, "word_clusters"), LINE_KEY)
+
+
+def model_place_totals(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Place totals with places found by the statistical tagger."""
+    spans = tagger_tag_lines(spark, base_dir, model_path).where(F.col("label") == "LOCATION")
+    return _with_record(counting.totals(spans.select(F.col("surface").alias("place")), "place"), "place")
+
+
+def unseen_entity_candidates(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Names the tagger finds that the gazetteer does not list, with counts."""
+    known = effective_gazetteer(read_table(spark, base_dir, "gazetteer")).select("surface")
+    spans = tagger_tag_lines(spark, base_dir, model_path).join(known, "surface", "left_anti")
+    return counting.totals(spans, ["label", "surface"])
+
+
+def tagger_gazetteer_agreement(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per label: gazetteer mentions, model spans, exact matches, precision and recall."""
+    span_key = [*LINE_KEY, "begin_pos", "end_pos", "label"]
+    gaz = entity_mentions(spark, base_dir).select(*span_key)
+    model = tagger_tag_lines(spark, base_dir, model_path).select(*span_key)
+    matching = model.join(gaz, span_key, "left_semi")
+    labels = spark.createDataFrame([(x,) for x in ("PERSON", "ORGANIZATION", "LOCATION")], "label STRING")
+
+    def count(df, name):
+        return df.groupBy("label").agg(F.count(F.lit(1)).alias(name))
+
+    m = labels.join(count(gaz, "gazetteer_mentions"), "label", "left") \
+        .join(count(model, "model_spans"), "label", "left") \
+        .join(count(matching, "matching"), "label", "left") \
+        .fillna(0, ["gazetteer_mentions", "model_spans", "matching"])
+    return m.select(
+        "label", "gazetteer_mentions", "model_spans", "matching",
+        F.when(F.col("model_spans") > 0, F.col("matching") / F.col("model_spans")).otherwise(0.0).alias("precision"),
+        F.when(F.col("gazetteer_mentions") > 0, F.col("matching") / F.col("gazetteer_mentions"))
+        .otherwise(0.0).alias("recall"))
+
+
+def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Name spans of every distinct message of the text topics found by the saved tagger."""
+    from lextide.operators import name_model
+    records = messages.distinct_messages(_message_fields(spark, base_dir).select(*MSG_KEY, "text"))
+    return name_model.tag_records(_model(spark, base_dir, model_path), records,
+                                  read_table(spark, base_dir, "word_clusters"), MSG_KEY, text_col="text")

@@ -45,8 +45,8 @@ def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     return documents.select(
         F.col(id_col).alias("doc_id"),
-        F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "line"),
-    ).withColumn("line_no", F.col("line_no").cast("int"))
+        F.posexplode_outer(F.split(F.col(text_col), "\n", -1)).alias("line_no", "line"),
+    ).where(F.col("line_no").isNotNull()).withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,5 +62,5 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     pieces = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
-        F.posexplode(pieces).alias("line_no", "line"),
-    ).select("path", F.col("line_no").cast("int").alias("line_no"), "line")
+        F.posexplode_outer(pieces).alias("line_no", "line"),
+    ).where(F.col("line_no").isNotNull()).select("path", F.col("line_no").cast("int").alias("line_no"), "line")
