@@ -259,3 +259,13 @@ def tag_messages_job(topic: DataFrame, model_path: str, lexicon: DataFrame, tabl
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
+
+
+def publish_sequence_job(spark: SparkSession, sink: str, output: str, checkpoint: str,
+                         options: dict[str, str] | None = None, rows_per_second: float = 2.0):
+    """Publish the numbered feed as plain-text messages to a Kafka topic or a text folder."""
+    feed = sources.sequence_feed(spark, rows_per_second)
+    if sink == "kafka":
+        return sources.kafka_sink(feed, output, options or {}, checkpoint).start()
+    return feed.select(F.col("value").alias("record")).writeStream.format("text") \
+        .option("path", output).option("checkpointLocation", checkpoint).start()

@@ -58,3 +58,24 @@ def kafka_sink(df: DataFrame, topic: str, options: dict[str, str], checkpoint: s
     for key, value in options.items():
         writer = writer.option(key if key.startswith("kafka.") else f"kafka.{key}", value)
     return writer
+
+
+def text_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files of a folder as a stream of ``path, line`` rows.
+
+    Streams do not number lines; use :func:`line_stream` over line records
+    when repeated lines must be recognised by ``(path, line_no)``.
+    """
+    return spark.readStream.text(path).select(F.col("_metadata.file_path").alias("path"),
+                                              F.col("value").alias("line"))
+
+
+def sequence_feed(spark: SparkSession, rows_per_second: float = 2.0, prefix: str = "Element - ") -> DataFrame:
+    """A numbered test feed: ``prefix + n`` for n = 0, 1, 2, ... at a steady rate.
+
+    Built on the ``rate`` source, which Spark checkpoints like any other;
+    useful for checking a topic pipeline end to end.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return rate.select(F.col("timestamp").alias("ts"),
+                       F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value"))
