@@ -461,3 +461,40 @@ def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | No
     records = messages.distinct_messages(_message_fields(spark, base_dir).select(*MSG_KEY, "text"))
     return name_model.tag_records(_model(spark, base_dir, model_path), records,
                                   read_table(spark, base_dir, "word_clusters"), MSG_KEY, text_col="text")
+
+
+def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str, settle_seconds: float = 8.0,
+                                        max_wait_seconds: float = 600.0) -> DataFrame:
+    """Place counts per sliding 5 s window of arrival time at the job.
+
+    Runs the arrival-time streaming job over the topic table (read as a file
+    stream) with a heartbeat, lets the clock pass the end of every window,
+    stops the job and returns the windows it emitted.  The rows depend on
+    when the job runs; every window is emitted exactly once.
+    """
+    import time
+
+    from lextide.session import scratch_path
+    from lextide.streaming import jobs as stream_jobs
+    from lextide.streaming import sources
+
+    work = scratch_path(spark, "arrival-windows")
+    topic = sources.topic_file_stream(spark, base_dir, name_filter="topic_messages.parquet")
+    query = stream_jobs.topic_place_sliding_processing_time_job(
+        topic, read_table(spark, base_dir, "gazetteer"), f"{work}/out", f"{work}/checkpoint")
+    def topic_rows_done() -> bool:
+        return any(src.get("numInputRows", 0) > 0 and "FileStreamSource" in src.get("description", "")
+                   for p in query.recentProgress for src in p.get("sources", []))
+
+    try:
+        deadline = time.time() + max_wait_seconds
+        while not topic_rows_done():
+            if query.exception() is not None or time.time() > deadline:
+                raise RuntimeError(f"arrival-time job did not read its input: {query.exception()}")
+            time.sleep(0.5)
+        time.sleep(settle_seconds)
+    finally:
+        query.stop()
+    return spark.read.schema(
+        "place STRING, window_start TIMESTAMP, window_end TIMESTAMP, frequency BIGINT, value STRING"
+    ).parquet(f"{work}/out")

@@ -17,11 +17,18 @@ TOPIC_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, msg_key BINARY, va
 PLACE_TOPIC_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, value BINARY, ts TIMESTAMP"
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``path`` as a stream; new files are picked up as they appear."""
+def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
+                name_filter: str | None = None) -> DataFrame:
+    """Parquet files of folder ``path`` as a stream; new files are picked up as they appear.
+
+    ``name_filter`` keeps only files whose name matches a glob, so one table
+    file of a folder of tables can be streamed.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(path)
 
 
