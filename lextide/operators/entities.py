@@ -1,8 +1,9 @@
 """Corpus-level entity operators built on the dictionary tagger.
 
 Records are tagged where they are read; only keys and mention arrays travel
-through shuffles.  Repeated copies of a record carry identical mentions, so
-de-duplication can happen after tagging, on the much smaller mention data.
+through shuffles.  Repeated copies of a record are identical rows with
+identical mentions, so de-duplication happens after tagging, on the much
+smaller mention data, as a whole-row hash aggregate.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from lextide.operators.tagging import GazetteerTagger, names, names_by_label
 def record_mentions(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
                     text_col: str = "line") -> DataFrame:
     """``keys..., mentions`` with one row per distinct key (copies removed after tagging)."""
-    tagged = records.select(*keys, tagger.mentions(text_col).alias("mentions"))
-    return tagged.dropDuplicates(keys)
+    return tagger.record_mentions(records, keys, text_col).distinct()
 
 
 def mentions(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
@@ -26,10 +26,10 @@ def mentions(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
 
     ``label`` keeps one label, chosen after overlaps are resolved.
     """
-    rows = records.select(*keys, F.inline_outer(tagger.mentions(text_col))).where(F.col("begin_pos").isNotNull())
+    rows = tagger.mention_rows(records, keys, text_col)
     if label is not None:
         rows = rows.where(F.col("label") == label)
-    return rows.dropDuplicates([*keys, "begin_pos"])
+    return rows.distinct()
 
 
 def names_per_record(records: DataFrame, tagger: GazetteerTagger, keys: list[str], label: str,

@@ -23,8 +23,12 @@ def decode_utf8(col):
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, part_no, msg_offset)``."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """One row per ``(topic, part_no, msg_offset)``.
+
+    A redelivered message is an identical row, so whole-row de-duplication
+    (a hash aggregate) keeps exactly one row per message.
+    """
+    return messages.distinct()
 
 
 def message_fields(messages: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lextide.functions.arrays import running_sums
 from lextide.operators.gazetteer import LABELS
 from lextide.operators.training import label_runs, sentence_check, word_shape
 
@@ -228,19 +229,16 @@ def record_tokens(records: DataFrame, keys: list[str], text_col: str) -> DataFra
     """Token rows of free text with offsets and features.
 
     ``keys..., idx, token, piece, begin_pos, end_pos, features_raw``, where
-    ``piece`` is the token with the white space before it.  Offsets come from
-    one fold over piece lengths; features are computed before the explode so
-    no row carries its whole record.
+    ``piece`` is the token with the white space before it.  Offsets are
+    running sums of piece lengths; features are computed before the explode
+    so no row carries its whole record.
     """
     text = F.col(text_col)
     toks = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
     pieces = F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
-    ends = F.aggregate(
-        F.col("pieces"), F.array().cast("array<int>"),
-        lambda acc, p: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + F.length(p))),
-    )
     staged = records.select(*keys, toks.alias("toks"), pieces.alias("pieces")).where(F.size("toks") > 0)
-    staged = with_shapes(staged.withColumn("ends", ends.alias("ends")), "toks")
+    staged = staged.withColumn("_lens", F.transform("pieces", lambda p: F.length(p)))
+    staged = with_shapes(staged.withColumn("ends", running_sums(F.col("_lens"))), "toks")
     staged = staged.select(*keys, F.arrays_zip(
         F.col("toks").alias("token"), F.col("pieces").alias("piece"), F.col("ends").alias("end_pos"),
         context_features("toks", "shapes").alias("features_raw")).alias("z"))

@@ -14,7 +14,9 @@ shorter ones).  Java's left-to-right matcher then yields exactly the
 leftmost-longest mentions.  Tagging is a column expression evaluated inside the
 scan's stage: no shuffle, no Python, and it works unchanged on streams.  The
 dictionary is bounded (it is checked against ``max_surfaces`` before it is
-collected), so shipping it with the plan is safe at any corpus size.
+collected), so shipping it with the plan is safe at any corpus size.  Larger
+dictionaries are matched by :class:`JoinGazetteerTagger`, which never
+collects them.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lextide.functions.arrays import running_sums
 from lextide.operators.gazetteer import LABELS, effective_gazetteer
 
 # Letters, numbers and underscore.  U+1D400 is already a letter; writing one
@@ -90,18 +93,27 @@ class GazetteerTagger:
         self.gap_pattern = "\\G(?s:(.*?))(?:" + self.pattern + ")"
 
     @classmethod
-    def from_gazetteer(cls, gazetteer: DataFrame, max_surfaces: int = MAX_PATTERN_SURFACES) -> GazetteerTagger:
-        """Validate a raw gazetteer and build a tagger from it.
+    def from_gazetteer(cls, gazetteer: DataFrame, max_surfaces: int = MAX_PATTERN_SURFACES):
+        """Validate a raw gazetteer and build a tagger for it.
 
-        The effective dictionary is collected only after its size is checked.
+        A dictionary of at most ``max_surfaces`` surfaces is collected (its
+        size is checked first) and compiled into one pattern; a larger one
+        stays distributed and is matched by :class:`JoinGazetteerTagger`.
         """
-        rows = effective_gazetteer(gazetteer).select("surface", "label").limit(max_surfaces + 1).collect()
+        dictionary = effective_gazetteer(gazetteer).select("surface", "label")
+        rows = dictionary.limit(max_surfaces + 1).collect()
         if len(rows) > max_surfaces:
-            raise ValueError(
-                f"gazetteer has more than {max_surfaces} surfaces; raise max_surfaces "
-                "after checking executor memory for the compiled pattern")
+            return JoinGazetteerTagger(dictionary)
         return cls((r.surface, r.label) for r in rows)
 
+    def record_mentions(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        """``keys..., mentions`` for every record, in the scan's stage."""
+        return records.select(*keys, self.mentions(text_col).alias("mentions"))
+
+    def mention_rows(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        """One row per mention: ``keys..., begin_pos, end_pos, label, surface``."""
+        return records.select(*keys, F.inline_outer(self.mentions(text_col))).where(F.col("begin_pos").isNotNull())
+
     def _label_map(self) -> Column:
         surfaces = list(self.labels)
         if not surfaces:
@@ -159,16 +171,82 @@ def names_by_label(mentions) -> Column:
     return F.create_map(*parts)
 
 
-def tag_records(records: DataFrame, tagger: GazetteerTagger, text_col: str, keys: list[str]) -> DataFrame:
-    """``keys..., mentions`` for every record (null and empty texts included)."""
-    return records.select(*keys, tagger.mentions(text_col).alias("mentions"))
+# Texts and surfaces are cut into the same pieces: maximal runs of letters,
+# numbers and underscore, and every other character alone.
+PIECE_PATTERN = "[\\p{L}\\p{N}_\U0001D400]+|[^\\p{L}\\p{N}_\U0001D400]"
+_NAME_RUN = "\\A[\\p{L}\\p{N}_\U0001D400]"
 
 
-def mention_rows(records: DataFrame, tagger: GazetteerTagger, text_col: str, keys: list[str]) -> DataFrame:
-    """One row per mention: ``keys..., begin_pos, end_pos, label, surface``.
+class JoinGazetteerTagger:
+    """The same mentions as :class:`GazetteerTagger` for a dictionary of any size.
 
-    Only the keys and mentions leave the scan's stage, so later shuffles
-    (de-duplication, counting) move mentions, never the text.
+    A candidate always starts and ends on piece boundaries (a name cannot
+    begin or end inside a run of name characters), so a surface occurs where
+    its pieces equal consecutive pieces of the text.  Every piece position
+    is joined on its first piece to the dictionary (broadcast or shuffled,
+    as adaptive execution measures), the following pieces and the
+    boundary characters are checked, and one greedy fold per record keeps
+    the leftmost-longest candidates.  White-space pieces never start a
+    surface (surfaces are trimmed), so they are dropped before the join.
     """
-    tagged = tag_records(records, tagger, text_col, keys)
-    return tagged.select(*keys, F.inline_outer("mentions")).where(F.col("begin_pos").isNotNull())
+
+    def __init__(self, dictionary: DataFrame):
+        pieces = F.regexp_extract_all(F.col("surface"), F.lit(PIECE_PATTERN), 0)
+        d = dictionary.select("surface", "label", pieces.alias("_sp"))
+        self.dictionary = d.select(
+            "surface", "label", F.element_at("_sp", 1).alias("_first"),
+            F.slice("_sp", 2, F.size("_sp")).alias("_rest"), F.size("_sp").alias("_k"),
+            F.col("surface").rlike(_NAME_RUN).alias("_starts_name"),
+            F.reverse(F.col("surface")).rlike(_NAME_RUN).alias("_ends_name"))
+        self.max_pieces = int(d.agg(F.max(F.size("_sp"))).first()[0] or 1)
+
+    def _candidates(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        k = self.max_pieces
+        staged = records.select(*keys, F.regexp_extract_all(F.col(text_col), F.lit(PIECE_PATTERN), 0)
+                                .alias("_p")).where(F.size("_p") > 0)
+        staged = staged.withColumn("_lens", F.transform("_p", lambda p: F.length(p)))
+        staged = staged.withColumn("_ends", running_sums(F.col("_lens")))
+        pieces, ends = F.col("_p"), F.col("_ends")
+
+        def position(p, i):
+            prev = F.when(i > 0, F.element_at(pieces, i).rlike(_NAME_RUN)).otherwise(F.lit(False))
+            return F.struct(
+                p.alias("_first"), F.slice(pieces, i + 2, F.lit(k)).alias("_next"),
+                prev.alias("_prev_name"),
+                (F.element_at(ends, i + 1) - F.length(p)).alias("begin_pos"))
+
+        positions = staged.select(*keys, F.explode_outer(F.transform(pieces, position)).alias("_x")) \
+            .select(*keys, "_x.*").where(F.col("_first").isNotNull() & ~F.col("_first").rlike("\\A\\p{IsWhite_Space}\\z"))
+        joined = positions.join(self.dictionary, "_first")
+        after = F.try_element_at(F.col("_next"), F.col("_k"))
+        ok = (F.slice("_next", 1, F.col("_k") - 1) == F.col("_rest")) \
+            & (F.col("_starts_name") | ~F.col("_prev_name")) \
+            & (F.col("_ends_name") | after.isNull() | ~F.coalesce(after.rlike(_NAME_RUN), F.lit(False)))
+        return joined.where(ok).select(
+            *keys, F.col("begin_pos").cast("int").alias("begin_pos"),
+            (F.col("begin_pos") + F.length("surface")).cast("int").alias("end_pos"), "label", "surface")
+
+    def _chosen(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        cands = self._candidates(records, keys, text_col).distinct()
+        grouped = cands.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
+            "begin_pos", (-F.col("end_pos")).alias("_neg_end"), "end_pos", "label", "surface"))).alias("_c"))
+        zero = F.struct(F.lit(0).alias("last"), F.array().cast(MENTIONS_TYPE).alias("out"))
+
+        def step(acc, c):
+            take = c["begin_pos"] >= acc["last"]
+            m = F.struct(c["begin_pos"], c["end_pos"], c["label"], c["surface"]).cast(MENTION_TYPE)
+            return F.struct(F.when(take, c["end_pos"]).otherwise(acc["last"]).alias("last"),
+                            F.when(take, F.concat(acc["out"], F.array(m))).otherwise(acc["out"]).alias("out"))
+
+        return grouped.select(*keys, F.aggregate("_c", zero, step, lambda acc: acc["out"]).alias("mentions"))
+
+    def mention_rows(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        """One row per mention: ``keys..., begin_pos, end_pos, label, surface``."""
+        return self._chosen(records, keys, text_col).select(*keys, F.inline_outer("mentions")) \
+            .where(F.col("begin_pos").isNotNull())
+
+    def record_mentions(self, records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+        """``keys..., mentions`` for every record, records without mentions included."""
+        chosen = self._chosen(records, keys, text_col)
+        return records.select(*keys).join(chosen, keys, "left").select(
+            *keys, F.coalesce("mentions", F.array().cast(MENTIONS_TYPE)).alias("mentions"))

@@ -28,7 +28,7 @@ def file_line_stats(text_lines: DataFrame) -> DataFrame:
     rows minus the distinct ``(path, line_no)``.  Two aggregations, both with
     map-side partial steps: one over distinct lines, one over raw rows.
     """
-    distinct = text_lines.dropDuplicates(["path", "line_no"])
+    distinct = text_lines.select("path", "line_no", "line").distinct()
     line = F.col("line")
     per_file = distinct.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),

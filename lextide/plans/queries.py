@@ -25,16 +25,20 @@ MSG_KEY = messages.MESSAGE_KEY
 
 # ---------------------------------------------------------------- inputs
 
-def _text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return balanced(read_table(spark, base_dir, "text_lines"))
+def _text_lines(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
+    """The line table; ``spread`` balances it for per-row work done before any shuffle."""
+    lines = read_table(spark, base_dir, "text_lines")
+    return balanced(lines) if spread else lines
 
 
 def _tagger(spark: SparkSession, base_dir: str) -> GazetteerTagger:
     return GazetteerTagger.from_gazetteer(read_table(spark, base_dir, "gazetteer"))
 
 
-def _message_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return messages.message_fields(balanced(read_table(spark, base_dir, "topic_messages")))
+def _message_fields(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
+    """Decoded topic rows; ``spread`` balances them for tagging done before any shuffle."""
+    topic = read_table(spark, base_dir, "topic_messages")
+    return messages.message_fields(balanced(topic) if spread else topic)
 
 
 def _place_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,24 +62,24 @@ def _message_mentions(spark: SparkSession, base_dir: str, label: str | None = No
 
 def _message_words(spark: SparkSession, base_dir: str) -> DataFrame:
     records = messages.distinct_messages(
-        _message_fields(spark, base_dir).select(*MSG_KEY, "ts", F.col("text").alias("line")))
+        _message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "ts", F.col("text").alias("line")))
     return words.word_occurrences(records, keep=["ts"])
 
 
 def _line_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return words.word_occurrences(distinct_lines(_text_lines(spark, base_dir)))
+    return words.word_occurrences(distinct_lines(_text_lines(spark, base_dir, spread=False)))
 
 
 # ---------------------------------------------------------------- lines and words
 
 def line_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct lines with a trailing carriage return removed."""
-    return _line_records(_text_lines(spark, base_dir))
+    return _line_records(_text_lines(spark, base_dir, spread=False))
 
 
 def word_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-case ASCII words of every distinct line with their positions."""
-    return words.word_tokens(distinct_lines(_text_lines(spark, base_dir)), LINE_KEY)
+    return words.word_tokens(distinct_lines(_text_lines(spark, base_dir, spread=False)), LINE_KEY)
 
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +88,16 @@ def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every word occurrence, the word with its occurrences so far."""
+    """For every word occurrence, the word with its occurrences so far.
+
+    Records are keyed by position (their first field).
+    """
+    occurrences = _line_words(spark, base_dir)
+    return counting.running_counts(occurrences, occurrences.columns[0], out_key="word")
+
+
+def word_running_counts_named(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running word count with records keyed by the field name ``word``; same output."""
     return counting.running_counts(_line_words(spark, base_dir), "word")
 
 
@@ -95,17 +108,17 @@ def word_count_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: line, blank, CRLF, length, word and repeated-row counts."""
-    return words.file_line_stats(_text_lines(spark, base_dir))
+    return words.file_line_stats(_text_lines(spark, base_dir, spread=False))
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct words per file (HyperLogLog++)."""
-    return words.approx_distinct_words(distinct_lines(_text_lines(spark, base_dir)))
+    return words.approx_distinct_words(distinct_lines(_text_lines(spark, base_dir, spread=False)))
 
 
 def approx_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words with at least 0.1 % of all occurrences, with their totals."""
-    return words.frequent_words(distinct_lines(_text_lines(spark, base_dir)), 0.001)
+    return words.frequent_words(distinct_lines(_text_lines(spark, base_dir, spread=False)), 0.001)
 
 
 def document_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +208,7 @@ def document_place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     tagger = GazetteerTagger.from_gazetteer(gazetteer_frame(spark, DOCUMENT_GAZETTEER))
     docs = balanced(read_table(spark, base_dir, "documents"))
     lines = document_lines(docs)
-    places = lines.select(F.inline_outer(tagger.mentions("line"))).where(F.col("label") == "LOCATION")
+    places = tagger.mention_rows(lines, ["doc_id", "line_no"], "line").where(F.col("label") == "LOCATION")
     return _with_record(counting.totals(places.select(F.col("surface").alias("place")), "place"), "place")
 
 
@@ -203,7 +216,7 @@ def document_place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_message_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded, de-duplicated messages of the text topics."""
-    return messages.message_records(balanced(read_table(spark, base_dir, "topic_messages")))
+    return messages.message_records(read_table(spark, base_dir, "topic_messages"))
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,7 +428,7 @@ def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | No
 def tagger_tag_lines(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Name spans of every distinct line found by the saved tagger."""
     from lextide.operators import name_model
-    lines = distinct_lines(_text_lines(spark, base_dir))
+    lines = distinct_lines(_text_lines(spark, base_dir, spread=False))
     return name_model.tag_records(_model(spark, base_dir, model_path), lines,
                                   read_table(spark, base_dir, "word_clusters"), LINE_KEY)
 
@@ -458,7 +471,7 @@ def tagger_gazetteer_agreement(spark: SparkSession, base_dir: str, model_path: s
 def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Name spans of every distinct message of the text topics found by the saved tagger."""
     from lextide.operators import name_model
-    records = messages.distinct_messages(_message_fields(spark, base_dir).select(*MSG_KEY, "text"))
+    records = messages.distinct_messages(_message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "text"))
     return name_model.tag_records(_model(spark, base_dir, model_path), records,
                                   read_table(spark, base_dir, "word_clusters"), MSG_KEY, text_col="text")
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 def distinct_lines(text_lines: DataFrame) -> DataFrame:
     """One row per distinct ``(path, line_no)``.
 
-    Rows that repeat a ``(path, line_no)`` are copies of one line, so any copy
-    may stand for it.  The de-duplication is a hash aggregate: a map-side
-    partial step removes copies inside each input split before the shuffle.
+    Rows that repeat a ``(path, line_no)`` are identical copies of one line,
+    so de-duplicating whole rows is the same as de-duplicating keys, and it
+    plans as a hash aggregate (keeping ``first(line)`` per key would need a
+    sort-based aggregate).  A map-side partial step removes copies inside
+    each input split before the shuffle.
     """
-    return text_lines.select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    return text_lines.select("path", "line_no", "line").distinct()
 
 
 def strip_carriage_return(col):

@@ -24,6 +24,19 @@ from lextide.streaming.stateful import stream_count_windows, stream_running_coun
 MSG_KEY = messages.MESSAGE_KEY
 
 
+def _stream_tagger(gazetteer: DataFrame) -> GazetteerTagger:
+    """A compiled-pattern tagger; streams tag each record where it is read.
+
+    Dictionaries too large to compile are matched by a join and a per-record
+    group, which a stream would have to keep in state; tag those streams in
+    ``foreachBatch`` with the batch operators instead.
+    """
+    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    if not isinstance(tagger, GazetteerTagger):
+        raise ValueError("dictionary too large to compile; tag this stream in foreachBatch")
+    return tagger
+
+
 def _trigger(writer, available_now: bool, interval: str | None = None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -75,7 +88,7 @@ def word_count_windows_job(spark: SparkSession, input_dir: str, output_dir: str,
 def place_running_counts_job(spark: SparkSession, input_dir: str, gazetteer: DataFrame, output_dir: str,
                              checkpoint: str, available_now: bool = True):
     """Append ``(place,n)`` for every place mention of a line stream."""
-    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    tagger = _stream_tagger(gazetteer)
     places = _distinct_line_places(sources.line_stream(spark, input_dir), tagger)
     return _text_sink(stream_running_counts(places, "place"), output_dir, checkpoint, available_now)
 
@@ -83,7 +96,7 @@ def place_running_counts_job(spark: SparkSession, input_dir: str, gazetteer: Dat
 def place_count_windows_job(spark: SparkSession, input_dir: str, gazetteer: DataFrame, output_dir: str,
                             checkpoint: str, size: int = 20, available_now: bool = True):
     """Append ``(place,20)`` each time 20 more mentions of a place have arrived."""
-    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    tagger = _stream_tagger(gazetteer)
     places = _distinct_line_places(sources.line_stream(spark, input_dir), tagger)
     return _text_sink(stream_count_windows(places, "place", size), output_dir, checkpoint, available_now)
 
@@ -112,7 +125,7 @@ def topic_archive_job(topic: DataFrame, topic_name: str, prefix: str, output_dir
 def message_mentions_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
                          available_now: bool = True):
     """Append the name mentions of every distinct message to a Parquet table."""
-    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    tagger = _stream_tagger(gazetteer)
     records = message_records_stream(topic)
     m = records.select(*MSG_KEY, F.inline_outer(tagger.mentions("text"))).where(F.col("begin_pos").isNotNull())
     return _parquet_sink(m, output_dir, checkpoint, available_now)
@@ -121,14 +134,14 @@ def message_mentions_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str
 def message_place_running_counts_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
                                      available_now: bool = True):
     """Append ``(place,n)`` for every place mention of a topic stream."""
-    places = _message_places(topic, GazetteerTagger.from_gazetteer(gazetteer))
+    places = _message_places(topic, _stream_tagger(gazetteer))
     return _text_sink(stream_running_counts(places, "place"), output_dir, checkpoint, available_now)
 
 
 def message_place_count_windows_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
                                     size: int = 20, available_now: bool = True):
     """Append ``(place,20)`` each time 20 more mentions of a place arrived on the topic."""
-    places = _message_places(topic, GazetteerTagger.from_gazetteer(gazetteer))
+    places = _message_places(topic, _stream_tagger(gazetteer))
     return _text_sink(stream_count_windows(places, "place", size), output_dir, checkpoint, available_now)
 
 
@@ -148,7 +161,7 @@ def message_place_totals_job(topic: DataFrame, gazetteer: DataFrame, table_dir:
     writes the complete, current table; a batch re-run after a failure
     writes the same table again.
     """
-    places = _message_places(topic, GazetteerTagger.from_gazetteer(gazetteer))
+    places = _message_places(topic, _stream_tagger(gazetteer))
     totals = places.groupBy("place").agg(F.count(F.lit(1)).alias("frequency"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -175,7 +188,7 @@ def topic_place_sliding_counts_job(topic: DataFrame, gazetteer: DataFrame, check
     dropped.  ``sink`` is ``"kafka"`` (``output`` is the topic, ``options``
     the client settings) or ``"parquet"`` (``output`` is a folder).
     """
-    counts = _windowed_places(topic, GazetteerTagger.from_gazetteer(gazetteer), allowed_lateness)
+    counts = _windowed_places(topic, _stream_tagger(gazetteer), allowed_lateness)
     if sink == "kafka":
         writer = sources.kafka_sink(counts, output, options or {}, checkpoint).outputMode("append")
         return _trigger(writer, available_now).start()
@@ -192,7 +205,7 @@ def topic_place_sliding_processing_time_job(topic: DataFrame, gazetteer: DataFra
     the topic is idle; heartbeat rows are dropped after aggregation.
     """
     spark = topic.sparkSession
-    places = _message_places(topic, GazetteerTagger.from_gazetteer(gazetteer)).select("place")
+    places = _message_places(topic, _stream_tagger(gazetteer)).select("place")
     beat = spark.readStream.format("rate").option("rowsPerSecond", heartbeat_per_second).load() \
         .select(F.lit(None).cast("string").alias("place"))
     arrived = places.unionByName(beat).withColumn("ts", F.current_timestamp()).withWatermark("ts", "0 seconds")
@@ -209,7 +222,7 @@ def topic_place_sliding_processing_time_job(topic: DataFrame, gazetteer: DataFra
 def entity_sliding_counts_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
                               allowed_lateness: str = "15 minutes", available_now: bool = True):
     """Mentions per (label, surface) and sliding 5 s window by message time."""
-    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    tagger = _stream_tagger(gazetteer)
     records = message_records_stream(topic)
     m = records.select("ts", F.inline_outer(tagger.mentions("text"))).where(F.col("label").isNotNull()) \
         .withWatermark("ts", allowed_lateness)

@@ -34,3 +34,8 @@ def test_matches_reference_sql(spark, sf_mid, name):
 
 def test_every_sql_file_has_a_case():
     assert set(reference_sql.all_sql()) == set(CASES)
+
+
+def test_named_running_counts_print_the_same_records(spark, sf_mid):
+    expected = duck(sf_mid).execute(reference_sql.load("word_running_counts")).df()
+    assert_same(q.word_running_counts_named(spark, sf_mid), expected)

@@ -96,3 +96,45 @@ def test_sliding_counts_stream_with_sentinel(spark, scratch):
 def test_word_occurrences_ignore_empty(spark):
     df = spark.createDataFrame([("",), (None,), ("a A",)], "line string")
     assert sorted(r.word for r in word_occurrences(df).collect()) == ["a", "a"]
+
+
+def _topic_in_steps(spark, base, scratch, start_job, parts=3):
+    topic = read_table(spark, base, "topic_messages")
+    staged = _split_into_files(topic, scratch, parts, ["topic", "part_no", "msg_offset"])
+    stream_dir = f"{scratch}/stream"
+    _run_in_two_steps(staged, stream_dir, lambda: start_job(sources.topic_file_stream(spark, stream_dir)))
+
+
+def test_message_mentions_and_totals_streams_equal_batch(spark, sf_small, scratch):
+    gaz = read_table(spark, sf_small, "gazetteer")
+    _topic_in_steps(spark, sf_small, f"{scratch}/a", lambda t: jobs.message_mentions_job(
+        t, gaz, f"{scratch}/mentions", f"{scratch}/cp-m"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/mentions").collect())
+    assert got == sorted(tuple(r) for r in q.message_entity_mentions(spark, sf_small).collect())
+    _topic_in_steps(spark, sf_small, f"{scratch}/b", lambda t: jobs.message_place_totals_job(
+        t, gaz, f"{scratch}/totals", f"{scratch}/cp-t"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/totals").collect())
+    assert got == sorted(tuple(r) for r in q.message_place_totals(spark, sf_small).collect())
+
+
+def test_message_place_running_counts_stream_equals_batch(spark, sf_small, scratch):
+    gaz = read_table(spark, sf_small, "gazetteer")
+    _topic_in_steps(spark, sf_small, scratch, lambda t: jobs.message_place_running_counts_job(
+        t, gaz, f"{scratch}/out", f"{scratch}/cp"))
+    got = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
+    assert got == sorted(r.record for r in q.message_place_running_counts(spark, sf_small).collect())
+
+
+def test_tag_messages_stream_appends_spans_once(spark, sf_small, sf_mid, scratch):
+    from lextide.operators import name_model
+    model = name_model.fit_tagger(read_table(spark, sf_mid, "tagged_tokens"),
+                                  read_table(spark, sf_mid, "word_clusters"), max_iter=5)
+    name_model.save_model(model, f"{scratch}/model")
+    lexicon = read_table(spark, sf_small, "word_clusters")
+    _topic_in_steps(spark, sf_small, scratch, lambda t: jobs.tag_messages_job(
+        t, f"{scratch}/model", lexicon, f"{scratch}/spans", f"{scratch}/cp"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/spans").drop("batch_id").collect())
+    records = q.topic_message_records(spark, sf_small).select("topic", "part_no", "msg_offset", "text")
+    want = name_model.tag_records(name_model.load_model(f"{scratch}/model"), records, lexicon,
+                                  ["topic", "part_no", "msg_offset"], text_col="text")
+    assert got == sorted(tuple(r) for r in want.collect())

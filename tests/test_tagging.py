@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lextide.operators import entities
 from lextide.operators.gazetteer import effective_gazetteer, gazetteer_frame, gazetteer_report
-from lextide.operators.tagging import GazetteerTagger, names_by_label
+from lextide.operators.tagging import GazetteerTagger, JoinGazetteerTagger, names_by_label
 from lextide.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -151,3 +151,37 @@ def test_cooccurrence_counts_distinct_lines(spark):
 def test_fixed_gazetteer_frame_order(spark):
     rows = gazetteer_frame(spark, [("B", "PERSON"), ("A", "LOCATION")]).collect()
     assert [(r.entry_id, r.surface) for r in rows] == [(0, "B"), (1, "A")]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="abAB .é_1-", min_size=1, max_size=6).filter(lambda s: s.strip() == s and s),
+                min_size=1, max_size=6),
+       st.lists(st.text(alphabet="abAB .é_1-😀", max_size=30), min_size=1, max_size=5))
+def test_join_plan_matches_plain_scan(spark, surfaces, lines):
+    lexicon = {}
+    for i, s in enumerate(surfaces):
+        lexicon.setdefault(s, ("PERSON", "LOCATION", "ORGANIZATION")[i % 3])
+    gaz = gazetteer_frame(spark, list(lexicon.items()))
+    tagger = GazetteerTagger.from_gazetteer(gaz, max_surfaces=0)
+    assert isinstance(tagger, JoinGazetteerTagger)
+    records = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "id int, line string")
+    got = {}
+    for r in entities.mentions(records, tagger, ["id"]).collect():
+        got.setdefault(r.id, []).append((r.begin_pos, r.end_pos, r.label, r.surface))
+    for i, line in enumerate(lines):
+        assert sorted(got.get(i, [])) == scan(line, lexicon), (line, lexicon)
+
+
+def test_join_plan_equals_pattern_plan_on_tables(spark, sf_small):
+    g = read_table(spark, sf_small, "gazetteer")
+    lines = read_table(spark, sf_small, "text_lines")
+    keys = ["path", "line_no"]
+    pattern = GazetteerTagger.from_gazetteer(g)
+    joined = GazetteerTagger.from_gazetteer(g, max_surfaces=10)
+    assert isinstance(joined, JoinGazetteerTagger)
+    a = {tuple(r) for r in entities.mentions(lines, pattern, keys).collect()}
+    b = {tuple(r) for r in entities.mentions(lines, joined, keys).collect()}
+    assert a == b
+    ma = {(r.path, r.line_no): r.entities for r in entities.entities_by_label(lines, pattern, keys).collect()}
+    mb = {(r.path, r.line_no): r.entities for r in entities.entities_by_label(lines, joined, keys).collect()}
+    assert ma == mb

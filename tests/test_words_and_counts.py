@@ -122,3 +122,13 @@ def test_ordered_running_totals_and_windows_match_a_plain_scan(spark):
     want = sorted((k, i // 20 + 1, sum(v[i:i + 20])) for k, v in ordered.items()
                   for i in range(0, len(v) - len(v) % 20, 20))
     assert sorted((r.key, r.window_no, r.frequency) for r in windows) == want
+
+
+def test_running_sums_over_blocks(spark):
+    from lextide.functions.arrays import running_sums
+    rows = [([],), ([5],), (list(range(1, 8)),), ([1] * 300,)]
+    df = spark.createDataFrame(rows, "v array<int>")
+    got = [r[0] for r in df.select(running_sums(F.col("v"), block=4)).collect()]
+    assert got[0] == [] and got[1] == [5]
+    assert got[2] == [1, 3, 6, 10, 15, 21, 28]
+    assert got[3] == list(range(1, 301))
