@@ -76,10 +76,13 @@ def cooccurrence(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
     labels (a generator over the record's own small arrays, not a join), then
     counted with a partially aggregated group-by.
     """
-    m = record_mentions(records, tagger, keys, text_col).select(
+    tagged = tagger.record_mentions(records, keys, text_col).select(
+        *keys,
         F.array_distinct(names("mentions", first)).alias("_a"),
         F.array_distinct(names("mentions", second)).alias("_b"),
-    ).where((F.size("_a") > 0) & (F.size("_b") > 0))
+    )
+    # Only records holding both labels reach the de-duplication shuffle.
+    m = tagged.where((F.size("_a") > 0) & (F.size("_b") > 0)).distinct()
     pairs = m.select(F.explode_outer("_a").alias("person"), "_b") \
         .select("person", F.explode_outer("_b").alias("place"))
     return pairs.groupBy("person", "place").agg(F.count(F.lit(1)).alias("lines"))

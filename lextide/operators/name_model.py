@@ -171,7 +171,8 @@ def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 30,
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save a fitted tagger; an existing path is an error, never replaced."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
@@ -184,7 +185,10 @@ def load_or_fit(spark: SparkSession, path: str, tokens: DataFrame, lexicon: Data
         return load_model(path)
     except Exception:
         model = fit_tagger(tokens, lexicon)
-        save_model(model, path)
+        try:
+            save_model(model, path)
+        except Exception:
+            pass  # another job saved a model there first; use that one
         return load_model(path)
 
 

@@ -135,7 +135,8 @@ class GazetteerTagger:
         # The same scan, anchored at the end of the previous match, captures
         # the text between mentions.  Both patterns are literals, compiled once
         # per task (``split`` would compile its pattern for every row).
-        gaps = F.regexp_extract_all(text, F.lit(self.gap_pattern), 1)
+        # Most records hold no mention; they skip the second scan.
+        gaps = F.when(F.size(found) > 0, F.regexp_extract_all(text, F.lit(self.gap_pattern), 1))
         pairs = F.zip_with(
             gaps, found,
             lambda gap, surface: F.struct(F.length(gap).alias("gap"), surface.alias("surface")),

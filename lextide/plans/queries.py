@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lextide.functions.records import encode_place, render_record
 from lextide.operators import counting, entities, messages, training, words
 from lextide.operators.gazetteer import DOCUMENT_GAZETTEER, effective_gazetteer, gazetteer_frame
+from lextide.operators.gazetteer import gazetteer_report as _gazetteer_report
 from lextide.operators.tagging import GazetteerTagger
 from lextide.sources.tables import balanced, read_events, read_table
 from lextide.sources.text import distinct_lines, document_lines, line_records as _line_records
@@ -134,6 +135,11 @@ def effective_gazetteer_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return effective_gazetteer(read_table(spark, base_dir, "gazetteer"))
 
 
+def gazetteer_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gazetteer entries that were dropped, trimmed, repeated or overridden, with the winning entry."""
+    return _gazetteer_report(read_table(spark, base_dir, "gazetteer"))
+
+
 def entity_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person, organization and place mentions of every distinct line."""
     return entities.mentions(_text_lines(spark, base_dir), _tagger(spark, base_dir), LINE_KEY)
@@ -219,6 +225,11 @@ def topic_message_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.message_records(read_table(spark, base_dir, "topic_messages"))
 
 
+def topic_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text topic: stored rows, distinct messages, redelivered copies, tombstones, invalid UTF-8."""
+    return messages.message_report(read_table(spark, base_dir, "topic_messages"))
+
+
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages of both topics stored more than once, with their copy count."""
     return messages.redelivered({
@@ -420,7 +431,10 @@ def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | No
     tokens = read_table(spark, base_dir, "tagged_tokens")
     lexicon = read_table(spark, base_dir, "word_clusters")
     model = name_model.fit_tagger(tokens, lexicon)
-    path = model_path or default_model_path(spark, base_dir)
+    if model_path is None:
+        from lextide.session import scratch_path
+        model_path = scratch_path(spark, "name-tagger-fit")
+    path = model_path
     name_model.save_model(model, path)
     return name_model.evaluate(name_model.load_model(path), tokens, lexicon)
 

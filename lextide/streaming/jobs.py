@@ -155,23 +155,32 @@ def message_word_running_counts_job(topic: DataFrame, output_dir: str, checkpoin
 
 def message_place_totals_job(topic: DataFrame, gazetteer: DataFrame, table_dir: str, checkpoint: str,
                              available_now: bool = True):
-    """Keep place totals in checkpointed state and rewrite the totals table after each batch.
+    """Keep place totals in checkpointed state and publish them after each batch.
 
     The totals are bounded by the number of distinct places, so each batch
-    writes the complete, current table; a batch re-run after a failure
-    writes the same table again.
+    writes the complete, current totals as its own ``batch_id`` snapshot
+    (:func:`latest_totals` reads the newest).  A batch re-run after a failure
+    replaces only its own snapshot.
     """
     places = _message_places(topic, _stream_tagger(gazetteer))
     totals = places.groupBy("place").agg(F.count(F.lit(1)).alias("frequency"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_dir)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def latest_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest snapshot written by :func:`message_place_totals_job`."""
+    snapshots = spark.read.parquet(table_dir)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def _windowed_places(topic: DataFrame, tagger: GazetteerTagger, delay: str) -> DataFrame:
     places = _message_places(topic, tagger).withWatermark("ts", delay)
     return sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")]) \

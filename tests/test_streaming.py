@@ -113,7 +113,7 @@ def test_message_mentions_and_totals_streams_equal_batch(spark, sf_small, scratc
     assert got == sorted(tuple(r) for r in q.message_entity_mentions(spark, sf_small).collect())
     _topic_in_steps(spark, sf_small, f"{scratch}/b", lambda t: jobs.message_place_totals_job(
         t, gaz, f"{scratch}/totals", f"{scratch}/cp-t"))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/totals").collect())
+    got = sorted(tuple(r) for r in jobs.latest_totals(spark, f"{scratch}/totals").collect())
     assert got == sorted(tuple(r) for r in q.message_place_totals(spark, sf_small).collect())
 
 
