@@ -99,14 +99,21 @@ IDENTITY_FEATURE = "\\A(?:w|lw|pre|suf)="
 
 
 def _with_cluster_features(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Join each token's cluster (lexicon: fixed size) and add cluster features."""
-    joined = token_rows.join(lexicon.select("token", "cluster"), "token", "left")
+    """Join each token's cluster (lexicon: fixed size) and add cluster features.
+
+    ``lc=`` is the cluster of the lower-cased token: a capitalised common
+    word (``His`` at the start of a sentence) has one, a name usually not.
+    """
+    lower_lexicon = lexicon.select(F.col("token").alias("_lc_token"), F.col("cluster").alias("_lc_cluster"))
+    joined = token_rows.join(lexicon.select("token", "cluster"), "token", "left") \
+        .join(lower_lexicon, F.lower(F.col("token")) == F.col("_lc_token"), "left").drop("_lc_token")
     capital = F.col("token").rlike("\\A\\p{Lu}")
     extra = F.array(
         F.concat(F.lit("c="), F.coalesce(F.col("cluster").cast("string"), F.lit("none"))),
         F.concat(F.lit("cap_unknown="), (capital & F.col("cluster").isNull()).cast("string")),
+        F.concat(F.lit("lc="), F.coalesce(F.col("_lc_cluster").cast("string"), F.lit("none"))),
     )
-    return joined.withColumn("features_raw", F.concat("features_raw", extra))
+    return joined.withColumn("features_raw", F.concat("features_raw", extra)).drop("_lc_cluster")
 
 
 def _as_unknown_word(token_rows: DataFrame) -> DataFrame:
@@ -118,9 +125,10 @@ def _as_unknown_word(token_rows: DataFrame) -> DataFrame:
     """
     capital = F.col("token").rlike("\\A\\p{Lu}")
     context = F.filter("features_raw", lambda f: ~f.rlike(IDENTITY_FEATURE) & ~f.startswith("c=")
-                       & ~f.startswith("cap_unknown="))
+                       & ~f.startswith("cap_unknown=") & ~f.startswith("lc="))
     return token_rows.withColumn("features_raw", F.concat(context, F.array(
-        F.lit("unknown_word"), F.lit("c=none"), F.concat(F.lit("cap_unknown="), capital.cast("string")))))
+        F.lit("unknown_word"), F.lit("c=none"), F.lit("lc=none"),
+        F.concat(F.lit("cap_unknown="), capital.cast("string")))))
 
 
 def sentence_token_rows(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
