@@ -5,8 +5,8 @@ sentences whose tokens are labelled PERSON, ORGANIZATION, LOCATION or O, to
 label every token from its context: the word, its prefixes and suffixes,
 its shape, neighbouring words, words within five positions, and its
 word-cluster number from a lexicon.  Labels come from a multinomial logistic
-regression over hashed features (an MLlib pipeline that is saved and loaded
-as a whole).  A span is a maximal run of adjacent tokens with one non-O
+regression over hashed features (an MLlib pipeline of a SQL hashing step,
+a vocabulary and the classifier, saved and loaded as a whole).  A span is a maximal run of adjacent tokens with one non-O
 label.
 
 Features are computed per record with array functions, so tagging a corpus
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from lextide.operators.training import label_runs, sentence_check, word_shape
 
 # Token labels by class index; index 0 is "outside any name".
 CLASS_LABELS = ("O", *LABELS)
-NUM_FEATURES = 1 << 17
+NUM_FEATURES = 1 << 16
 CONTEXT = 5
 AFFIX = 6
 
@@ -147,6 +147,14 @@ def sentence_token_rows(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _with_cluster_features(rows, lexicon)
 
 
+# Feature strings are hashed into a fixed number of buckets, which bounds the
+# model's size whatever the training data; the vocabulary then indexes only
+# buckets seen in training, so the fitted coefficients stay dense and small.
+_FEATURE_IDS_SQL = (
+    "SELECT *, transform(features_raw, f -> CAST(pmod(hash(f), %d) AS STRING)) AS feature_ids "
+    "FROM __THIS__" % NUM_FEATURES)
+
+
 def _label_index(label: Column) -> Column:
     expr = F.lit(None).cast("double")
     for i, name in enumerate(CLASS_LABELS):
@@ -171,7 +179,8 @@ def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 30,
     train = rows.unionByName(_as_unknown_word(rows)) \
         .withColumn("label_index", _label_index(F.col("label")))
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="features_raw", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
+        SQLTransformer(statement=_FEATURE_IDS_SQL),
+        CountVectorizer(inputCol="feature_ids", outputCol="features", binary=True),
         LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
                            maxIter=max_iter, regParam=reg_param),
     ])
@@ -201,9 +210,15 @@ def load_or_fit(spark: SparkSession, path: str, tokens: DataFrame, lexicon: Data
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted``, the label the fitted pipeline gives each token row.
+
+    Features are hashed into a bounded number of buckets and indexed by the
+    fitted vocabulary, so the classifier's coefficients are a small dense
+    matrix and scoring a token costs time in proportion to its own features.
+    """
     out = model.transform(rows)
     return out.withColumn("predicted", _index_label(F.col("prediction"))) \
-        .drop("features", "rawPrediction", "probability", "prediction")
+        .drop("feature_ids", "features", "rawPrediction", "probability", "prediction")
 
 
 def evaluate(model: PipelineModel, tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
