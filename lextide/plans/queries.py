@@ -32,8 +32,20 @@ def _text_lines(spark: SparkSession, base_dir: str, spread: bool = True) -> Data
     return balanced(lines) if spread else lines
 
 
+_TAGGERS: dict[tuple, GazetteerTagger] = {}
+
+
 def _tagger(spark: SparkSession, base_dir: str) -> GazetteerTagger:
-    return GazetteerTagger.from_gazetteer(read_table(spark, base_dir, "gazetteer"))
+    """The dictionary tagger for ``base_dir``'s gazetteer, built once per table version.
+
+    Validating and compiling the dictionary is a small job of its own; the
+    result is reused while the table's file list is unchanged.
+    """
+    gazetteer = read_table(spark, base_dir, "gazetteer")
+    key = (id(spark), base_dir.rstrip("/"), tuple(sorted(gazetteer.inputFiles())))
+    if key not in _TAGGERS:
+        _TAGGERS[key] = GazetteerTagger.from_gazetteer(gazetteer)
+    return _TAGGERS[key]
 
 
 def _message_fields(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
