@@ -155,6 +155,23 @@ _FEATURE_IDS_SQL = (
     "FROM __THIS__" % NUM_FEATURES)
 
 
+def _capitalised_openings(tokens: DataFrame) -> DataFrame:
+    """Copies of sentences that open with a lower-case outside word, capitalised.
+
+    In running text most lines and sentences open with a capitalised common
+    word (``And``, ``She``); these copies teach the model that such a word is
+    no name.  Copies get negative sentence ids so they never meet originals.
+    """
+    openers = tokens.where((F.col("tok_no") == 0) & (F.col("label") == "O")
+                           & F.col("token").rlike("\\A\\p{Ll}")).select("sent_id")
+    copies = tokens.join(openers, "sent_id", "left_semi")
+    return copies.select(
+        (-F.col("sent_id") - 1).alias("sent_id"), "tok_no",
+        F.when(F.col("tok_no") == 0, F.concat(F.upper(F.substring("token", 1, 1)),
+                                              F.expr("substring(token, 2)"))).otherwise(F.col("token")).alias("token"),
+        "label", "subset")
+
+
 def _label_index(label: Column) -> Column:
     expr = F.lit(None).cast("double")
     for i, name in enumerate(CLASS_LABELS):
@@ -175,8 +192,10 @@ def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 30,
     """
     check = sentence_check(tokens)
     valid = tokens.join(check.where("valid").select("sent_id"), "sent_id", "left_semi")
-    rows = sentence_token_rows(valid.where(F.col("subset") == "train"), lexicon)
-    train = rows.unionByName(_as_unknown_word(rows)) \
+    train_tokens = valid.where(F.col("subset") == "train")
+    rows = sentence_token_rows(train_tokens, lexicon)
+    capitalised = sentence_token_rows(_capitalised_openings(train_tokens), lexicon)
+    train = rows.unionByName(_as_unknown_word(rows)).unionByName(capitalised) \
         .withColumn("label_index", _label_index(F.col("label")))
     pipeline = Pipeline(stages=[
         SQLTransformer(statement=_FEATURE_IDS_SQL),
