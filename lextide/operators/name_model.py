@@ -37,17 +37,17 @@ TOKEN_PATTERN = "[\\p{L}\\p{N}_]+|[^\\p{L}\\p{N}_\\p{IsWhite_Space}]"
 PIECE_PATTERN = "\\p{IsWhite_Space}*(?:" + TOKEN_PATTERN + ")"
 
 
-def _lower(c: Column) -> Column:
-    return F.lower(c)
-
-
 def _tagged(prefix: str, values: Column) -> Column:
     return F.transform(values, lambda v: F.concat(F.lit(prefix), v))
 
 
 def with_shapes(df: DataFrame, tokens: str, out: str = "shapes") -> DataFrame:
-    """Add the word shape of every token of ``tokens`` as an array column."""
-    return df.withColumn(out, F.transform(F.col(tokens), lambda t: word_shape(t)))
+    """Add the word shape and the lower-cased form of every token as array columns.
+
+    Each is computed once per record; features only index into them.
+    """
+    return df.withColumn(out, F.transform(F.col(tokens), lambda t: word_shape(t))) \
+        .withColumn("lowers", F.transform(F.col(tokens), lambda t: F.lower(t)))
 
 
 def context_features(tokens: str, shapes: str) -> Column:
@@ -58,25 +58,33 @@ def context_features(tokens: str, shapes: str) -> Column:
     """
     shapes = F.col(shapes)
     tokens = F.col(tokens)
+    lowers = F.col("lowers")
     n = F.size(tokens)
 
     def at(arr, i, edge):
         return F.when((i >= 0) & (i < n), F.element_at(arr, i + 1)).otherwise(F.lit(edge))
 
+    def affix_features(t):
+        size = F.length(t)
+        parts = []
+        for k in range(1, AFFIX + 1):
+            parts.append(F.when(size >= k, F.concat(F.lit("pre="), t.substr(F.lit(1), F.lit(k)))))
+        for k in range(1, AFFIX + 1):
+            parts.append(F.when(size >= k, F.concat(F.lit("suf="), t.substr(size - k + 1, F.lit(k)))))
+        return F.filter(F.array(*parts), lambda x: x.isNotNull())
+
     def features(t, i):
-        length = F.least(F.length(t), F.lit(AFFIX))
-        lengths = F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
-        left = F.slice(tokens, F.greatest(F.lit(1), i - (CONTEXT - 1)), F.least(i, F.lit(CONTEXT)))
-        right = F.slice(tokens, i + 2, F.lit(CONTEXT))
+        left = F.slice(lowers, F.greatest(F.lit(1), i - (CONTEXT - 1)), F.least(i, F.lit(CONTEXT)))
+        right = F.slice(lowers, i + 2, F.lit(CONTEXT))
         single = F.array(
             F.lit("bias"),
             F.concat(F.lit("w="), t),
-            F.concat(F.lit("lw="), _lower(t)),
+            F.concat(F.lit("lw="), F.element_at(lowers, i + 1)),
             F.concat(F.lit("sh="), F.element_at(shapes, i + 1)),
-            F.concat(F.lit("p="), _lower(at(tokens, i - 1, "<s>"))),
-            F.concat(F.lit("n="), _lower(at(tokens, i + 1, "</s>"))),
-            F.concat(F.lit("p2="), _lower(at(tokens, i - 2, "<s>"))),
-            F.concat(F.lit("n2="), _lower(at(tokens, i + 2, "</s>"))),
+            F.concat(F.lit("p="), at(lowers, i - 1, "<s>")),
+            F.concat(F.lit("n="), at(lowers, i + 1, "</s>")),
+            F.concat(F.lit("p2="), at(lowers, i - 2, "<s>")),
+            F.concat(F.lit("n2="), at(lowers, i + 2, "</s>")),
             F.concat(F.lit("psh="), at(shapes, i - 1, "<s>")),
             F.concat(F.lit("nsh="), at(shapes, i + 1, "</s>")),
             F.concat(F.lit("sh+psh="), F.element_at(shapes, i + 1), F.lit("|"), at(shapes, i - 1, "<s>")),
@@ -85,10 +93,9 @@ def context_features(tokens: str, shapes: str) -> Column:
         )
         return F.concat(
             single,
-            F.transform(lengths, lambda k: F.concat(F.lit("pre="), t.substr(F.lit(1), k))),
-            F.transform(lengths, lambda k: F.concat(F.lit("suf="), t.substr(F.length(t) - k + 1, k))),
-            _tagged("L=", F.transform(left, _lower)),
-            _tagged("R=", F.transform(right, _lower)),
+            affix_features(t),
+            _tagged("L=", left),
+            _tagged("R=", right),
         )
 
     return F.transform(tokens, features)
