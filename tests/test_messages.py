@@ -17,6 +17,7 @@ def _place_values(spark, values):
 
 
 def test_place_decoder_accepts_only_strict_objects(spark):
+    # Made-up messages for the test, many of them deliberately malformed.
     values = [b'{"place":"X","frequency":2}', b'{"place":"X"}', b"{bad", b'{"place":"X","frequency":"2"}',
               b'{"place":"X","frequency":2,"z":1}', b"", None, b'{"place":"X","frequency":2.0}',
               b' { "frequency" : 3 , "place" : "Y" } ', b'{"place":null,"frequency":null}',
@@ -55,6 +56,7 @@ def _topic(spark, rows):
 
 
 def test_message_records_decode_and_dedupe(spark):
+    # Made-up messages for the test; one value holds deliberately invalid UTF-8.
     rows = [("t", 0, 0, b"feed-1", b"caf\xc3\xa9", T0), ("t", 0, 0, b"feed-1", b"caf\xc3\xa9", T0),
             ("t", 0, 1, None, None, T0), ("t", 0, 2, None, b"a\xffb\xe2\x82", T0), ("t", 1, 0, b"k", b"", T0)]
     got = sorted((r.part_no, r.msg_offset, r.feed, r.text, r.valid_utf8)
@@ -86,6 +88,7 @@ def test_redelivered_counts_copies_per_table(spark):
 
 
 def test_strict_mode_fails_on_invalid(spark):
+    # Made-up messages for the test; the second is deliberately cut off.
     rows = [("p", 0, 0, None, b'{"place":"X","frequency":1}', T0), ("p", 0, 1, None, b"{bad", T0)]
     df = _topic(spark, rows).drop("msg_key")
     assert messages.valid_place_records(df).count() == 1

@@ -62,6 +62,7 @@ def test_count_windows_stream_keeps_partial_windows(spark, scratch):
 
 
 def test_topic_archive_writes_each_message_once(spark, scratch):
+    # Made-up messages for the test; the last one holds deliberately invalid UTF-8.
     rows = [("stories", 0, i, None, f"m{i}\nline".encode(), T0 + timedelta(seconds=i)) for i in range(6)]
     rows += [("stories", 0, 2, None, b"m2\nline", T0), ("stories", 0, 9, None, None, T0),
              ("notes", 0, 0, None, b"other", T0), ("stories", 1, 0, None, b"bad\xff", T0)]
