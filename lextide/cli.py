@@ -49,7 +49,8 @@ TOPIC_STREAMS = {
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lextide", description=__doc__)
     p.add_argument("job", choices=sorted([*BATCH, *LINE_STREAMS, *PLACE_LINE_STREAMS, *TOPIC_STREAMS,
-                                          "topic-archive"]))
+                                          "topic-archive", "topic-place-sliding-counts",
+                                          "topic-place-sliding-arrival", "tag-messages"]))
     p.add_argument("--input", required=True, help="folder of Parquet tables, or of stream files")
     p.add_argument("--output", required=True, help="output folder or table")
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
@@ -58,6 +59,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--prefix", help="text put before every archived message")
     p.add_argument("--model", help="saved tagger (model-place-totals)")
     p.add_argument("--continuous", action="store_true", help="keep a stream running instead of availableNow")
+    p.add_argument("--input-topic", help="read this Kafka topic instead of --input files")
+    p.add_argument("--sink", choices=["parquet", "kafka"], default="parquet",
+                   help="where topic-place-sliding-counts publishes (--output is a folder or a topic)")
+    p.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE",
+                   help="Kafka client setting, e.g. bootstrap.servers=host:9092 (repeatable)")
+    p.add_argument("--lateness", default="15 minutes", help="allowed lateness of message times")
+    p.add_argument("--lexicon", help="folder holding word_clusters.parquet (tag-messages)")
     return p
 
 
@@ -79,6 +87,21 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         gazetteer = read_table(spark, args.gazetteer, "gazetteer")
         query = PLACE_LINE_STREAMS[args.job](spark, args.input, gazetteer, args.output, args.checkpoint,
                                              available_now=available_now)
+    elif args.job in ("topic-place-sliding-counts", "topic-place-sliding-arrival", "tag-messages"):
+        options = dict(kv.split("=", 1) for kv in args.kafka)
+        topic = (sources.kafka_topic_stream(spark, args.input_topic, options) if args.input_topic
+                 else sources.topic_file_stream(spark, args.input))
+        if args.job == "tag-messages":
+            lexicon = read_table(spark, args.lexicon, "word_clusters")
+            query = stream_jobs.tag_messages_job(topic, args.model, lexicon, args.output, args.checkpoint,
+                                                 available_now=available_now)
+        elif args.job == "topic-place-sliding-arrival":
+            query = stream_jobs.topic_place_sliding_processing_time_job(
+                topic, read_table(spark, args.gazetteer, "gazetteer"), args.output, args.checkpoint)
+        else:
+            query = stream_jobs.topic_place_sliding_counts_job(
+                topic, read_table(spark, args.gazetteer, "gazetteer"), args.checkpoint, args.sink, args.output,
+                options, allowed_lateness=args.lateness, available_now=available_now)
     elif args.job == "topic-archive":
         if args.prefix is None:
             raise SystemExit("topic-archive needs --prefix")

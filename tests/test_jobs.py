@@ -36,3 +36,17 @@ def test_quarantine_holds_only_invalid_messages(spark, sf_small, scratch):
     assert bad.join(good, keys, "left_semi").count() == 0
     total = spark.read.parquet(f"{sf_small}/place_messages.parquet").select(*keys).distinct().count()
     assert bad.count() + good.count() == total
+
+
+def test_sliding_counts_from_the_command_line(spark, sf_small, scratch):
+    stream_dir = f"{scratch}/topic"
+    os.makedirs(stream_dir)
+    shutil.copy(f"{sf_small}/topic_messages.parquet", f"{stream_dir}/part-0.parquet")
+    cli.main(["topic-place-sliding-counts", "--input", stream_dir, "--gazetteer", sf_small,
+              "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/cp", "--lateness", "0 seconds"], spark=spark)
+    got = spark.read.parquet(f"{scratch}/out").select("place", "window_start", "frequency", "value")
+    want = q.topic_place_sliding_counts(spark, sf_small).select("place", "window_start", "frequency", "value")
+    # All input arrives in one batch, so nothing is late; every window that ends
+    # before the last message time is closed and published with its full count.
+    assert got.count() > 0
+    assert got.subtract(want).count() == 0
