@@ -11,11 +11,11 @@ For scale:
 * occurrences are first counted per key inside each input partition (a
   stateless pandas step), so a hot key reaches the stateful step as one row
   per partition, not one row per occurrence;
-* the stateful step emits ranges ``[lo, hi]``, expanded into rows by a
-  generator in the same task.  A shuffle right after the pandas state step
-  fails on current Spark (its output rows are columnar), so the rows of a hot
-  key are not spread further; the micro-batch size (``maxFilesPerTrigger``,
-  ``maxOffsetsPerTrigger``) bounds how many one task generates.
+* the stateful step emits ranges ``[lo, hi]`` cut into chunks, which are
+  spread over tasks before they are expanded into rows.  The pandas state
+  step hands out columnar rows that Spark's shuffle writer cannot take
+  directly, so they pass through a generator first, which copies them into
+  ordinary rows.
 """
 
 from __future__ import annotations
@@ -73,15 +73,21 @@ def _stateful_ranges(df: DataFrame, key: str, window: int | None, chunk: int) ->
         "append", GroupStateTimeout.NoTimeout)
 
 
-def _expand(ranges: DataFrame, name: str, out: str) -> DataFrame:
-    return ranges.select(F.col("key").alias(name), F.explode_outer(F.sequence("lo", "hi")).alias(out))
+def _expand(ranges: DataFrame, name: str, out: str, partitions: int) -> DataFrame:
+    rows = ranges.select(F.inline(F.array(F.struct("key", "lo", "hi"))))
+    spread = rows.repartition(partitions, "key", "lo")
+    return spread.select(F.col("key").alias(name), F.explode_outer(F.sequence("lo", "hi")).alias(out))
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stream_running_counts(df: DataFrame, key: str, out_key: str | None = None,
                           chunk: int = CHUNK_ROWS) -> DataFrame:
     """One row per occurrence with the key's running count: ``<key>, frequency, record``."""
     name = out_key or key
-    rows = _expand(_stateful_ranges(df, key, None, chunk), name, "frequency")
+    rows = _expand(_stateful_ranges(df, key, None, chunk), name, "frequency", _partitions(df))
     return rows.select(name, "frequency", render_record(name, "frequency").alias("record"))
 
 
@@ -89,6 +95,6 @@ def stream_count_windows(df: DataFrame, key: str, size: int = 20, out_key: str |
                          chunk: int = CHUNK_ROWS) -> DataFrame:
     """One row per full window of ``size`` occurrences: ``<key>, window_no, frequency, record``."""
     name = out_key or key
-    rows = _expand(_stateful_ranges(df, key, size, chunk), name, "window_no")
+    rows = _expand(_stateful_ranges(df, key, size, chunk), name, "window_no", _partitions(df))
     size_col = F.lit(size).cast("bigint")
     return rows.select(name, "window_no", size_col.alias("frequency"), render_record(name, size_col).alias("record"))

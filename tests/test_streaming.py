@@ -139,3 +139,17 @@ def test_tag_messages_stream_appends_spans_once(spark, sf_small, sf_mid, scratch
     want = name_model.tag_records(name_model.load_model(f"{scratch}/model"), records, lexicon,
                                   ["topic", "part_no", "msg_offset"], text_col="text")
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_stream_running_counts_spread_chunks_of_a_hot_key(spark, scratch):
+    from lextide.streaming.stateful import stream_running_counts
+    rows = [("hot",)] * 250 + [("cold",)] * 3
+    spark.createDataFrame(rows, "word string").repartition(3).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("word string").parquet(f"{scratch}/in")
+    query = stream_running_counts(stream, "word", chunk=16).writeStream.format("parquet") \
+        .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp") \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r.frequency for r in got if r.word == "hot") == list(range(1, 251))
+    assert sorted(r.frequency for r in got if r.word == "cold") == [1, 2, 3]
