@@ -40,3 +40,16 @@ def test_every_sql_file_has_a_case():
 def test_named_running_counts_print_the_same_records(spark, sf_mid):
     expected = duck(sf_mid).execute(reference_sql.load("word_running_counts")).df()
     assert_same(q.word_running_counts_named(spark, sf_mid), expected)
+
+
+def test_distinct_word_estimates_within_five_percent(spark, sf_mid):
+    exact = dict(duck(sf_mid).execute("""
+        WITH l AS (SELECT DISTINCT path, line_no, line FROM text_lines)
+        SELECT path, count(DISTINCT w) FROM
+          (SELECT path, lower(unnest(regexp_extract_all(line, '[A-Za-z0-9_]+'))) AS w FROM l) GROUP BY path
+    """).fetchall())
+    got = {r.path: r.distinct_words for r in q.approx_distinct_words(spark, sf_mid).collect()}
+    assert set(exact) <= set(got)
+    for path, estimate in got.items():
+        truth = exact.get(path, 0)
+        assert abs(estimate - truth) <= 0.05 * truth, (path, estimate, truth)
