@@ -172,9 +172,13 @@ def test_join_plan_matches_plain_scan(spark, surfaces, lines):
         assert sorted(got.get(i, [])) == scan(line, lexicon), (line, lexicon)
 
 
-def test_join_plan_equals_pattern_plan_on_tables(spark, sf_small):
-    g = read_table(spark, sf_small, "gazetteer")
-    lines = read_table(spark, sf_small, "text_lines")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_join_plan_equals_pattern_plan_on_tables(spark, folder):
+    base = os.path.join(data_root(), folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    g = read_table(spark, base, "gazetteer")
+    lines = read_table(spark, base, "text_lines")
     keys = ["path", "line_no"]
     pattern = GazetteerTagger.from_gazetteer(g)
     joined = GazetteerTagger.from_gazetteer(g, max_surfaces=10)
