@@ -190,7 +190,7 @@ def _index_label(prediction: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in CLASS_LABELS]), prediction.cast("int") + 1)
 
 
-def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 30,
+def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 20,
                reg_param: float = 3e-3) -> PipelineModel:
     """Fit on the valid ``train`` sentences of a labelled token table.
 
