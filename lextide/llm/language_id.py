@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lextide.llm.text_arrays import append_columns, text_blocks
+from lextide.llm.text_arrays import append_columns, bound_batches, text_blocks
 
 ORDER = 4
 #: Documents that each language's model is fitted and calibrated on, about.
@@ -188,7 +188,7 @@ def fit_language_models(docs: DataFrame, language_column: str = "lang", text_col
                 yield pa.RecordBatch.from_arrays([pa.array([languages[row]] * len(n)), pa.array(codes.view(np.int64)), pa.array(n)], names=["lang", "code", "n"])
 
     try:
-        counted = sample.where("part > 0").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+        counted = bound_batches(sample.where("part > 0")).mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
         if not len(counted):
             return None
         models = LanguageModels.from_counts({lang: _ordered(x["code"].to_numpy().view(np.uint64), x["n"].to_numpy()) for lang, x in counted.groupby("lang")})

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lextide.llm.text_arrays import IS_SPACE, HashIndex, append_columns, span_hashes, text_blocks
+from lextide.llm.text_arrays import IS_SPACE, HashIndex, append_columns, bound_batches, span_hashes, text_blocks
 from lextide.session import checkpointed
 
 SEQUENCE_TOKENS = 4096
@@ -29,7 +29,7 @@ END_TOKEN = 2
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 4000
 #: Parts of words whose tokens a worker remembers at most.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_200_000
 
 _SPACE, _LETTER, _DIGIT, _SIGN, _QUOTE, _OTHER = range(6)
 
@@ -66,7 +66,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self._index, self._ids, self._first, self._used = HashIndex(), np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
@@ -75,9 +75,6 @@ class WordTokenizer:
             cls._known[path] = cls(path)
         return cls._known[path]
 
-    def _forget(self) -> None:
-        self._index, self._ids, self._first, self._used = HashIndex(), np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
-
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         found = [x.ids for x in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
@@ -95,7 +92,8 @@ class WordTokenizer:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows after each other, and the rows' offsets among them."""
         if self._index.size > REMEMBERED:
-            self._forget()
+            self._index.keep_first(REMEMBERED // 2)  # frequent words came first
+            self._used = int(self._first[REMEMBERED // 2])
         kinds = _KINDS[data]
         accented = np.flatnonzero((data[:-1] == 0xC3) & ((data[1:] & 0xBF) != 0x97) & (data[1:] != 0xB7))
         kinds[accented] = kinds[accented + 1] = _LETTER
@@ -150,7 +148,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays(columns, names=out.names)
                 row += len(sizes)
 
-    return docs.select(id_column, F.col(text_column).alias("text")).mapInArrow(run, out)
+    return bound_batches(docs.select(id_column, F.col(text_column).alias("text"))).mapInArrow(run, out)
 
 
 def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lextide.llm import language_id, near_duplicates, packing, personal_data, quality, secret_scan
+from lextide.llm import language_id, licenses, near_duplicates, nearest, packing, personal_data, piece_lattice, quality, secret_scan, warc
 from lextide.llm.text_spans import listed
+from lextide.session import scratch_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,30 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its quality counts and whether it is good enough to keep."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return quality.assess(docs, quality.fit_quality_model(docs, _table(spark, base_dir, "labels")), keep=["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches, by inner product of integer components, of every fiftieth vector."""
+    vectors = _table(spark, base_dir, "embeddings").where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    vectors = vectors.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    found = nearest.nearest(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the ids of its best segmentation into pieces, the next best ones, and whether decoding restores the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = piece_lattice.decode(piece_lattice.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), model), model)
+    return found.select("doc_id", "ids", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the licences whose notices it carries."""
+    return licenses.find_licenses(_table(spark, base_dir, "documents").select("doc_id", "text")).select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back: per page, its record's type, payload size and digest."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).drop("url")

@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Most bytes in an Arrow batch of texts, unless the session names another limit.
+BATCH_BYTES = 8 << 20
 #: A space and the ASCII controls from tab to carriage return.
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -85,6 +87,14 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.
         row = end
 
 
+def bound_batches(df: DataFrame) -> DataFrame:
+    """Let the session hand its rows to Python workers in batches of few bytes, so that long texts fit in memory."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) in (None, f"{64 << 20}b"):  # Spark's own default
+        conf.set(name, f"{BATCH_BYTES}b")
+    return df
+
+
 class HashIndex:
     """Numbers distinct non-zero 64-bit hashes in the order they are added (open addressing)."""
 
@@ -117,6 +127,16 @@ class HashIndex:
             full = self._keys != 0
             hashes, numbers = np.concatenate([self._keys[full], hashes]), np.concatenate([self._numbers[full], numbers])
             self._reset(int(4 * self.size - 1).bit_length())
+        self._put(hashes, numbers)
+
+    def keep_first(self, size: int) -> None:
+        """Forget all but the first `size` hashes."""
+        kept = (self._keys != 0) & (self._numbers < size)
+        hashes, numbers, self.size = self._keys[kept], self._numbers[kept], min(size, self.size)
+        self._keys[:] = 0
+        self._put(hashes, numbers)
+
+    def _put(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
         slots = hashes & self._mask
         while len(hashes):
             free = self._keys[slots] == 0
@@ -140,4 +160,4 @@ def append_columns(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch],
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + compute(batch), names=[f.name for f in kept] + fields.names)
 
-    return df.mapInArrow(run, StructType([*kept, *fields]))
+    return bound_batches(df).mapInArrow(run, StructType([*kept, *fields]))
