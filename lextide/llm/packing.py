@@ -29,7 +29,7 @@ END_TOKEN = 2
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 4000
 #: Parts of words whose tokens a worker remembers at most.
-REMEMBERED = 1_200_000
+REMEMBERED = 500_000
 
 _SPACE, _LETTER, _DIGIT, _SIGN, _QUOTE, _OTHER = range(6)
 

@@ -26,7 +26,7 @@ from lextide.llm.text_arrays import BLOCK_BYTES, HashIndex, append_columns, span
 
 N_BEST = 3
 #: Words whose segmentations a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _BYTE_COST = 20.0
 _MARK = "▁"
 
