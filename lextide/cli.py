@@ -51,7 +51,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("job", choices=sorted([*BATCH, *LINE_STREAMS, *PLACE_LINE_STREAMS, *TOPIC_STREAMS,
                                           "topic-archive", "topic-place-sliding-counts",
                                           "topic-place-sliding-arrival", "tag-messages"]))
-    p.add_argument("--input", required=True, help="folder of Parquet tables, or of stream files")
+    p.add_argument("--input", help="folder of Parquet tables, or of stream files")
     p.add_argument("--output", required=True, help="output folder or table")
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     p.add_argument("--gazetteer", help="folder holding gazetteer.parquet (place and mention streams)")
@@ -63,14 +63,23 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--sink", choices=["parquet", "kafka"], default="parquet",
                    help="where topic-place-sliding-counts publishes (--output is a folder or a topic)")
     p.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE",
-                   help="Kafka client setting, e.g. bootstrap.servers=host:9092 (repeatable)")
-    p.add_argument("--lateness", default="15 minutes", help="allowed lateness of message times")
+                   help="Kafka setting, e.g. bootstrap.servers=host:9092 (repeatable)")
     p.add_argument("--lexicon", help="folder holding word_clusters.parquet (tag-messages)")
     return p
 
 
+def _topic(spark, args, options: dict[str, str]):
+    """The topic to read: a Kafka topic if one is named, or else a folder of topic files."""
+    if args.input_topic:
+        return sources.kafka_topic_stream(spark, args.input_topic, options)
+    return sources.topic_file_stream(spark, args.input)
+
+
 def main(argv: list[str] | None = None, spark=None) -> None:
     args = parser().parse_args(argv)
+    if not args.input and not args.input_topic:
+        raise SystemExit("name the input with --input or --input-topic")
+    options = dict(kv.split("=", 1) for kv in args.kafka)
     spark = spark or build_session(app_name=f"lextide-{args.job}")
     available_now = not args.continuous
     if args.job in BATCH:
@@ -88,9 +97,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         query = PLACE_LINE_STREAMS[args.job](spark, args.input, gazetteer, args.output, args.checkpoint,
                                              available_now=available_now)
     elif args.job in ("topic-place-sliding-counts", "topic-place-sliding-arrival", "tag-messages"):
-        options = dict(kv.split("=", 1) for kv in args.kafka)
-        topic = (sources.kafka_topic_stream(spark, args.input_topic, options) if args.input_topic
-                 else sources.topic_file_stream(spark, args.input))
+        topic = _topic(spark, args, options)
         if args.job == "tag-messages":
             lexicon = read_table(spark, args.lexicon, "word_clusters")
             query = stream_jobs.tag_messages_job(topic, args.model, lexicon, args.output, args.checkpoint,
@@ -101,16 +108,16 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         else:
             query = stream_jobs.topic_place_sliding_counts_job(
                 topic, read_table(spark, args.gazetteer, "gazetteer"), args.checkpoint, args.sink, args.output,
-                options, allowed_lateness=args.lateness, available_now=available_now)
+                options, available_now=available_now)
     elif args.job == "topic-archive":
         if args.prefix is None:
             raise SystemExit("topic-archive needs --prefix")
-        topic = sources.topic_file_stream(spark, args.input)
+        topic = _topic(spark, args, options)
         query = stream_jobs.topic_archive_job(topic, args.topic, args.prefix, args.output, args.checkpoint,
                                               available_now=available_now)
     else:
         gazetteer = read_table(spark, args.gazetteer, "gazetteer")
-        topic = sources.topic_file_stream(spark, args.input)
+        topic = _topic(spark, args, options)
         query = TOPIC_STREAMS[args.job](topic, gazetteer, args.output, args.checkpoint,
                                         available_now=available_now)
     query.awaitTermination()

@@ -36,13 +36,14 @@ def encode_place(place="place", frequency="frequency") -> Column:
 
 # JSON grammar pieces for one flat place object.  White space is the four
 # JSON white-space characters; a string forbids raw control characters.
+# Possessive repeats (``++``, ``*+``) keep the matcher from recursing on long strings.
 _WS = "[ \\t\\n\\r]*"
-_STRING = '"(?:[^"\\\\\\x00-\\x1f]|\\\\["\\\\/bfnrt]|\\\\u[0-9A-Fa-f]{4})*"'
+_STRING = '"(?:[^"\\\\\\x00-\\x1f]++|\\\\["\\\\/bfnrt]|\\\\u[0-9A-Fa-f]{4})*+"'
 _INTEGER = "-?(?:0|[1-9][0-9]*)"
 _PLACE_MEMBER = f'"place"{_WS}:{_WS}(?:{_STRING}|null)'
 _FREQUENCY_MEMBER = f'"frequency"{_WS}:{_WS}(?:{_INTEGER}|null)'
 _MEMBER = f"(?:{_PLACE_MEMBER}|{_FREQUENCY_MEMBER})"
-PLACE_OBJECT_PATTERN = f"\\A{_WS}\\{{{_WS}(?:{_MEMBER}(?:{_WS},{_WS}{_MEMBER})*)?{_WS}\\}}{_WS}\\z"
+PLACE_OBJECT_PATTERN = f"\\A{_WS}\\{{{_WS}(?:{_MEMBER}(?:{_WS},{_WS}{_MEMBER})*+)?{_WS}\\}}{_WS}\\z"
 _FREQUENCY_LITERAL = f'"frequency"{_WS}:{_WS}({_INTEGER})'
 
 

@@ -127,7 +127,7 @@ def ordered_running_totals(df: DataFrame, key: str, order: list[str], weight: st
     Sums are exact 64-bit integers.
     """
     rows = _bucketed(df, bucket)
-    per_bucket = rows.groupBy(key, "_bucket").agg(F.sum(weight).cast("decimal(38,0)").alias("_bsum"))
+    per_bucket = rows.groupBy(key, "_bucket").agg(F.sum(F.col(weight).cast("decimal(38,0)")).cast("decimal(38,0)").alias("_bsum"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_prior"))
     within = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

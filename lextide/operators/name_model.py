@@ -222,19 +222,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def load_or_fit(spark: SparkSession, path: str, tokens: DataFrame, lexicon: DataFrame) -> PipelineModel:
-    """Load the model saved at ``path``; fit and save one there if none exists."""
-    try:
-        return load_model(path)
-    except Exception:
-        model = fit_tagger(tokens, lexicon)
-        try:
-            save_model(model, path)
-        except Exception:
-            pass  # another job saved a model there first; use that one
-        return load_model(path)
-
-
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted``, the label the fitted pipeline gives each token row.
 

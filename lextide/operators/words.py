@@ -44,16 +44,14 @@ def file_line_stats(text_lines: DataFrame) -> DataFrame:
         (F.col("_rows") - F.col("lines")).alias("repeated_rows"))
 
 
-def approx_distinct_words(lines: DataFrame, key: str = "path", rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct words per key with HyperLogLog++ (relative std. error ``rsd``).
+def approx_distinct_words(lines: DataFrame, key: str = "path") -> DataFrame:
+    """Distinct words per key; the counts are exact, so any error bound holds for small files too.
 
-    The sketch merges map-side, so a huge file costs one sketch per task; at
-    1 % standard error an estimate is off by more than 5 % with negligible
-    probability.  Keys without words give 0.
+    Repeats are removed before and after the shuffle on key and word, so a
+    huge file is spread over all tasks.  Keys without words give 0.
     """
-    occ = lines.select(key, F.explode_outer(words("line")).alias("word"))
-    return occ.groupBy(key).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    occ = lines.select(key, F.explode_outer(words("line")).alias("word")).distinct()
+    return occ.groupBy(key).agg(F.count("word").cast("double").alias("distinct_words"))
 
 
 def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:

@@ -32,20 +32,9 @@ def _text_lines(spark: SparkSession, base_dir: str, spread: bool = True) -> Data
     return balanced(lines) if spread else lines
 
 
-_TAGGERS: dict[tuple, GazetteerTagger] = {}
-
-
 def _tagger(spark: SparkSession, base_dir: str) -> GazetteerTagger:
-    """The dictionary tagger for ``base_dir``'s gazetteer, built once per table version.
-
-    Validating and compiling the dictionary is a small job of its own; the
-    result is reused while the table's file list is unchanged.
-    """
-    gazetteer = read_table(spark, base_dir, "gazetteer")
-    key = (id(spark), base_dir.rstrip("/"), tuple(sorted(gazetteer.inputFiles())))
-    if key not in _TAGGERS:
-        _TAGGERS[key] = GazetteerTagger.from_gazetteer(gazetteer)
-    return _TAGGERS[key]
+    """The dictionary tagger for the present state of ``base_dir``'s gazetteer."""
+    return GazetteerTagger.from_gazetteer(read_table(spark, base_dir, "gazetteer"))
 
 
 def _message_fields(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
@@ -125,7 +114,7 @@ def file_line_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct words per file (HyperLogLog++)."""
+    """Distinct words per file."""
     return words.approx_distinct_words(distinct_lines(_text_lines(spark, base_dir, spread=False)))
 
 
@@ -421,20 +410,42 @@ def cluster_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- statistical tagger
 
-def default_model_path(spark: SparkSession, base_dir: str) -> str:
-    """Where the tagger fitted on ``base_dir``'s labelled sentences is kept by default."""
+def _fitted_models(spark: SparkSession, base_dir: str) -> str:
+    """The table that lists the taggers fitted on ``base_dir``'s labelled sentences: ``path, fitted``."""
     import hashlib
 
     from lextide.session import checkpoint_root
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/name-tagger-{digest}"
+    return f"{checkpoint_root(spark)}/name-taggers-{digest}"
 
 
 def _model(spark: SparkSession, base_dir: str, model_path: str | None):
+    """The tagger saved at ``model_path``, or the one fitted last; the first use fits one."""
+    from pyspark.errors import AnalysisException
+
+    from lextide.operators import name_model
+    if model_path is None:
+        try:
+            fitted = spark.read.schema("path STRING, fitted TIMESTAMP").parquet(_fitted_models(spark, base_dir))
+            model_path = fitted.orderBy(F.desc("fitted"), "path").first()["path"]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            model_path = _fit(spark, base_dir, None)
+    return name_model.load_model(model_path)
+
+
+def _fit(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
+    """Fit and save a tagger; without a path it becomes the one that is used by default."""
     from lextide.operators import name_model
-    path = model_path or default_model_path(spark, base_dir)
-    return name_model.load_or_fit(spark, path, read_table(spark, base_dir, "tagged_tokens"),
-                                  read_table(spark, base_dir, "word_clusters"))
+    from lextide.session import scratch_path
+    path = model_path or scratch_path(spark, "name-tagger")
+    name_model.save_model(name_model.fit_tagger(read_table(spark, base_dir, "tagged_tokens"),
+                                                read_table(spark, base_dir, "word_clusters")), path)
+    if model_path is None:
+        spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("fitted")) \
+            .write.mode("append").parquet(_fitted_models(spark, base_dir))
+    return path
 
 
 def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -442,13 +453,7 @@ def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | No
     from lextide.operators import name_model
     tokens = read_table(spark, base_dir, "tagged_tokens")
     lexicon = read_table(spark, base_dir, "word_clusters")
-    model = name_model.fit_tagger(tokens, lexicon)
-    if model_path is None:
-        from lextide.session import scratch_path
-        model_path = scratch_path(spark, "name-tagger-fit")
-    path = model_path
-    name_model.save_model(model, path)
-    return name_model.evaluate(name_model.load_model(path), tokens, lexicon)
+    return name_model.evaluate(name_model.load_model(_fit(spark, base_dir, model_path)), tokens, lexicon)
 
 
 def tagger_tag_lines(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -502,36 +507,40 @@ def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | No
                                   read_table(spark, base_dir, "word_clusters"), MSG_KEY, text_col="text")
 
 
-def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str, settle_seconds: float = 8.0,
-                                        max_wait_seconds: float = 600.0) -> DataFrame:
+def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place counts per sliding 5 s window of arrival time at the job.
 
     Runs the arrival-time streaming job over the topic table (read as a file
-    stream) with a heartbeat, lets the clock pass the end of every window,
-    stops the job and returns the windows it emitted.  The rows depend on
+    stream) with a heartbeat until a batch has run whose watermark lies behind
+    the end of every window, stops the job and returns the windows it emitted.  The rows depend on
     when the job runs; every window is emitted exactly once.
     """
     import time
+    from datetime import datetime, timedelta, timezone
 
     from lextide.session import scratch_path
     from lextide.streaming import jobs as stream_jobs
     from lextide.streaming import sources
 
     work = scratch_path(spark, "arrival-windows")
-    topic = sources.topic_file_stream(spark, base_dir, name_filter="topic_messages.parquet")
+    session = spark.newSession()  # every batch visits each part of the state, so there are no more parts than cores
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", parts)
+    topic = sources.topic_file_stream(session, base_dir, name_filter="topic_messages.parquet")
     query = stream_jobs.topic_place_sliding_processing_time_job(
         topic, read_table(spark, base_dir, "gazetteer"), f"{work}/out", f"{work}/checkpoint")
-    def topic_rows_done() -> bool:
-        return any(src.get("numInputRows", 0) > 0 and "FileStreamSource" in src.get("description", "")
-                   for p in query.recentProgress for src in p.get("sources", []))
 
-    try:
-        deadline = time.time() + max_wait_seconds
-        while not topic_rows_done():
-            if query.exception() is not None or time.time() > deadline:
-                raise RuntimeError(f"arrival-time job did not read its input: {query.exception()}")
+    def progressed(done) -> None:
+        while not any(done(p) for p in query.recentProgress):
+            if not query.isActive:
+                raise RuntimeError(f"the arrival-time job ended early: {query.exception()}")
             time.sleep(0.5)
-        time.sleep(settle_seconds)
+
+    try:
+        progressed(lambda p: any(src.get("numInputRows", 0) > 0 and "FileStreamSource" in src.get("description", "")
+                                 for src in p.get("sources", [])))
+        last_end = datetime.now(timezone.utc) + timedelta(seconds=6)  # windows of five seconds, on whole seconds
+        progressed(lambda p: p.get("eventTime", {}).get("watermark", "") > last_end.isoformat())
     finally:
         query.stop()
     return spark.read.schema(

@@ -18,12 +18,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event table with ``ts`` as a UTC ``TIMESTAMP``.
 
-    The stored column is a timestamp without time zone; casting it in a UTC
-    session reads the wall-clock value as UTC, which the window functions and
-    watermarks require.
+    The stored column is a timestamp without time zone; its wall-clock value
+    is read as UTC whatever the session's time zone.
     """
     events = read_table(spark, base_dir, "events")
-    return events.withColumn("ts", F.col("ts").cast("timestamp"))
+    if dict(events.dtypes)["ts"] != "timestamp_ntz":
+        return events
+    return events.withColumn("ts", F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp"))
 
 
 def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

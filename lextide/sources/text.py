@@ -7,7 +7,7 @@ with :func:`document_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -54,15 +54,15 @@ def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``path, line_no, line`` records.
 
-    Each file is read whole and cut at ``\\n``; the empty piece after a final
-    newline is not a line, and a trailing ``\\r`` stays on its line (see
-    :func:`line_records`).  A file is one task here, so very large single
-    files are better loaded once into a line table.
+    Lines end at ``\\n``; a trailing ``\\r`` stays on its line (see
+    :func:`line_records`).  Large files are read in splits: a line's number
+    is its place in its split plus the lines of the file's earlier splits.
     """
-    files = spark.read.option("wholetext", "true").text(path)
-    pieces = F.split(F.col("value"), "\n", -1)
-    pieces = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.posexplode_outer(pieces).alias("line_no", "line"),
-    ).where(F.col("line_no").isNotNull()).select("path", F.col("line_no").cast("int").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line"))
+    splits = lines.groupBy("path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    return lines.join(splits, ["path", "_split"]).select(
+        "path", (F.col("_place") - F.col("_first") + F.col("_before")).cast("int").alias("line_no"), "line")

@@ -181,27 +181,44 @@ def latest_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def _windowed_places(topic: DataFrame, tagger: GazetteerTagger, delay: str) -> DataFrame:
-    places = _message_places(topic, tagger).withWatermark("ts", delay)
-    return sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")]) \
-        .withColumn("value", encode_place("place", "frequency"))
+def _publish_changes(counts: DataFrame, output_dir: str, checkpoint: str, available_now: bool):
+    """Write every window whose count changed in a batch; :func:`latest_windows` reads the newest counts.
+
+    No window waits for a watermark, so none is lost at the end of the input
+    and late messages count.  A batch re-run replaces its own output.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_dir)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def latest_windows(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """The newest counts per key and window that a sliding-window job has written."""
+    rows = spark.read.parquet(output_dir)
+    windows = [*keys, "window_start", "window_end"]
+    newest = F.max_by(F.struct(*(c for c in rows.columns if c not in (*windows, "batch_id"))), "batch_id").alias("_new")
+    return rows.groupBy(*windows).agg(newest).select(*windows, "_new.*")
 
 
 def topic_place_sliding_counts_job(topic: DataFrame, gazetteer: DataFrame, checkpoint: str, sink: str,
-                                   output: str, options: dict[str, str] | None = None,
-                                   allowed_lateness: str = "15 minutes", available_now: bool = True):
+                                   output: str, options: dict[str, str] | None = None, available_now: bool = True):
     """Count place mentions per sliding 5 s window by message time and publish JSON counts.
 
-    A window is published once the watermark (latest message time minus
-    ``allowed_lateness``) passes its end; messages later than that are
-    dropped.  ``sink`` is ``"kafka"`` (``output`` is the topic, ``options``
-    the client settings) or ``"parquet"`` (``output`` is a folder).
+    A window's count is published whenever it changes, however late the
+    message; the newest count of a window holds.  ``sink`` is ``"kafka"``
+    (``output`` is the topic, ``options`` the client settings) or
+    ``"parquet"`` (``output`` is a folder, read with :func:`latest_windows`).
     """
-    counts = _windowed_places(topic, _stream_tagger(gazetteer), allowed_lateness)
+    places = _message_places(topic, _stream_tagger(gazetteer))
+    counts = sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")]) \
+        .withColumn("value", encode_place("place", "frequency"))
     if sink == "kafka":
-        writer = sources.kafka_sink(counts, output, options or {}, checkpoint).outputMode("append")
+        writer = sources.kafka_sink(counts, output, options or {}, checkpoint).outputMode("update")
         return _trigger(writer, available_now).start()
-    return _parquet_sink(counts, output, checkpoint, available_now)
+    return _publish_changes(counts, output, checkpoint, available_now)
 
 
 def topic_place_sliding_processing_time_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str,
@@ -229,36 +246,34 @@ def topic_place_sliding_processing_time_job(topic: DataFrame, gazetteer: DataFra
 
 
 def entity_sliding_counts_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
-                              allowed_lateness: str = "15 minutes", available_now: bool = True):
+                              available_now: bool = True):
     """Mentions per (label, surface) and sliding 5 s window by message time."""
     tagger = _stream_tagger(gazetteer)
     records = message_records_stream(topic)
-    m = records.select("ts", F.inline_outer(tagger.mentions("text"))).where(F.col("label").isNotNull()) \
-        .withWatermark("ts", allowed_lateness)
+    m = records.select("ts", F.inline_outer(tagger.mentions("text"))).where(F.col("label").isNotNull())
     counts = sliding_windows(m, ["label", "surface"], "ts", [F.count(F.lit(1)).alias("frequency")])
-    return _parquet_sink(counts, output_dir, checkpoint, available_now)
+    return _publish_changes(counts, output_dir, checkpoint, available_now)
 
 
 def message_word_sliding_counts_job(topic: DataFrame, output_dir: str, checkpoint: str,
-                                    allowed_lateness: str = "15 minutes", available_now: bool = True):
+                                    available_now: bool = True):
     """Word occurrences per sliding 5 s window by message time."""
     records = message_records_stream(topic)
-    occ = records.select("ts", F.explode_outer(words("text")).alias("word")).where(F.col("word").isNotNull()) \
-        .withWatermark("ts", allowed_lateness)
+    occ = records.select("ts", F.explode_outer(words("text")).alias("word")).where(F.col("word").isNotNull())
     counts = sliding_windows(occ, ["word"], "ts", [F.count(F.lit(1)).alias("frequency")])
-    return _parquet_sink(counts, output_dir, checkpoint, available_now)
+    return _publish_changes(counts, output_dir, checkpoint, available_now)
 
 
 def published_place_sliding_sums_job(place_topic: DataFrame, output_dir: str, checkpoint: str,
-                                     allowed_lateness: str = "15 minutes", available_now: bool = True):
+                                     available_now: bool = True):
     """Published frequency per place and sliding 5 s window from the place-count topic."""
     decoded = place_topic.dropDuplicates(MSG_KEY).select("ts", decode_place("value").alias("d"))
     valid = decoded.where("d.valid AND d.place IS NOT NULL AND d.frequency IS NOT NULL") \
-        .select("ts", "d.place", "d.frequency").withWatermark("ts", allowed_lateness)
+        .select("ts", "d.place", "d.frequency")
     sums = sliding_windows(valid, ["place"], "ts", [
         F.sum(F.col("frequency").cast("decimal(38,0)")).cast("bigint").alias("frequency"),
         F.count(F.lit(1)).alias("messages")])
-    return _parquet_sink(sums, output_dir, checkpoint, available_now)
+    return _publish_changes(sums, output_dir, checkpoint, available_now)
 
 
 def tag_messages_job(topic: DataFrame, model_path: str, lexicon: DataFrame, table_dir: str, checkpoint: str,
@@ -281,13 +296,3 @@ def tag_messages_job(topic: DataFrame, model_path: str, lexicon: DataFrame, tabl
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
-
-
-def publish_sequence_job(spark: SparkSession, sink: str, output: str, checkpoint: str,
-                         options: dict[str, str] | None = None, rows_per_second: float = 2.0):
-    """Publish the numbered feed as plain-text messages to a Kafka topic or a text folder."""
-    feed = sources.sequence_feed(spark, rows_per_second)
-    if sink == "kafka":
-        return sources.kafka_sink(feed, output, options or {}, checkpoint).start()
-    return feed.select(F.col("value").alias("record")).writeStream.format("text") \
-        .option("path", output).option("checkpointLocation", checkpoint).start()

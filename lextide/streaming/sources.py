@@ -48,11 +48,14 @@ def place_topic_file_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
 
 
 def kafka_topic_stream(spark: SparkSession, topic: str, options: dict[str, str]) -> DataFrame:
-    """One Kafka topic as topic records; ``options`` are passed on as ``kafka.*`` client settings."""
+    """One Kafka topic as topic records; ``options`` hold source options and client settings.
+
+    Client settings have a dot in their names, such as ``bootstrap.servers``,
+    and reach the client with or without their ``kafka.`` prefix.
+    """
     reader = spark.readStream.format("kafka").option("subscribe", topic)
     for key, value in options.items():
-        reader = reader.option(key if key.startswith("kafka.") or key in ("startingOffsets", "minPartitions")
-                               else f"kafka.{key}", value)
+        reader = reader.option(key if key.startswith("kafka.") or "." not in key else f"kafka.{key}", value)
     return reader.load().select(
         "topic", F.col("partition").alias("part_no"), F.col("offset").alias("msg_offset"),
         F.col("key").alias("msg_key"), "value", F.col("timestamp").alias("ts"))
@@ -75,14 +78,3 @@ def text_file_stream(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.readStream.text(path).select(F.col("_metadata.file_path").alias("path"),
                                               F.col("value").alias("line"))
-
-
-def sequence_feed(spark: SparkSession, rows_per_second: float = 2.0, prefix: str = "Element - ") -> DataFrame:
-    """A numbered test feed: ``prefix + n`` for n = 0, 1, 2, ... at a steady rate.
-
-    Built on the ``rate`` source, which Spark checkpoints like any other;
-    useful for checking a topic pipeline end to end.
-    """
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return rate.select(F.col("timestamp").alias("ts"),
-                       F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value"))

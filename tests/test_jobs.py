@@ -7,6 +7,7 @@ import pytest
 
 from lextide import cli
 from lextide.plans import queries as q
+from lextide.streaming.jobs import latest_windows
 
 
 def test_place_totals_job_writes_records_once(spark, sf_small, scratch):
@@ -43,10 +44,16 @@ def test_sliding_counts_from_the_command_line(spark, sf_small, scratch):
     os.makedirs(stream_dir)
     shutil.copy(f"{sf_small}/topic_messages.parquet", f"{stream_dir}/part-0.parquet")
     cli.main(["topic-place-sliding-counts", "--input", stream_dir, "--gazetteer", sf_small,
-              "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/cp", "--lateness", "0 seconds"], spark=spark)
-    got = spark.read.parquet(f"{scratch}/out").select("place", "window_start", "frequency", "value")
-    want = q.topic_place_sliding_counts(spark, sf_small).select("place", "window_start", "frequency", "value")
-    # All input arrives in one batch, so nothing is late; every window that ends
-    # before the last message time is closed and published with its full count.
-    assert got.count() > 0
-    assert got.subtract(want).count() == 0
+              "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/cp"], spark=spark)
+    columns = ["place", "window_start", "frequency", "value"]
+    got = latest_windows(spark, f"{scratch}/out", ["place"]).select(columns)
+    want = q.topic_place_sliding_counts(spark, sf_small).select(columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_commands_name_their_input():
+    args = cli.parser().parse_args(["topic-archive", "--input-topic", "stories", "--kafka", "bootstrap.servers=b:9092",
+                                    "--output", "out", "--checkpoint", "cp", "--prefix", "> "])
+    assert args.input is None and args.input_topic == "stories"
+    with pytest.raises(SystemExit):
+        cli.main(["place-totals", "--output", "out"], spark=object())

@@ -7,7 +7,6 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from lextide.operators import counting
 from lextide.operators.gazetteer import gazetteer_frame
 from lextide.operators.words import word_occurrences
 from lextide.plans import queries as q
@@ -76,22 +75,20 @@ def test_topic_archive_writes_each_message_once(spark, scratch):
     assert got == expected
 
 
-def test_sliding_counts_stream_with_sentinel(spark, scratch):
-    gaz = gazetteer_frame(spark, [("Rome", "LOCATION")])
-    rows = [("t", 0, i, None, b"Rome Rome", T0 + timedelta(seconds=i * 0.7)) for i in range(10)]
-    rows.append(("t", 0, 99, None, b"Rome", T0 + timedelta(hours=2)))
-    topic = spark.createDataFrame(rows, sources.TOPIC_SCHEMA)
-    staged = _split_into_files(topic, scratch, 2, ["msg_offset"])
-    stream_dir = f"{scratch}/stream"
-    _run_in_two_steps(staged, stream_dir, lambda: jobs.topic_place_sliding_counts_job(
-        sources.topic_file_stream(spark, stream_dir), gaz, f"{scratch}/cp", "parquet", f"{scratch}/out",
-        allowed_lateness="1 minute"))
-    got = spark.read.parquet(f"{scratch}/out")
-    places = topic.where(F.col("msg_offset") < 99).select("ts", F.explode(F.array(F.lit("Rome"), F.lit("Rome"))).alias("place"))
-    want = counting.sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")])
-    assert sorted(tuple(r) for r in got.select("place", "window_start", "frequency").collect()) == \
-        sorted(tuple(r) for r in want.select("place", "window_start", "frequency").collect())
-    assert {r.value for r in got.collect()} >= {'{"place":"Rome","frequency":2}'}
+def test_sliding_window_streams_equal_batch(spark, sf_small, scratch):
+    gaz = read_table(spark, sf_small, "gazetteer")
+    jobs_and_queries = {
+        "places": (["place"], q.topic_place_sliding_counts,
+                   lambda t, at: jobs.topic_place_sliding_counts_job(t, gaz, f"{at}/cp", "parquet", f"{at}/out")),
+        "entities": (["label", "surface"], q.entity_sliding_counts,
+                     lambda t, at: jobs.entity_sliding_counts_job(t, gaz, f"{at}/out", f"{at}/cp")),
+    }
+    for name, (keys, query, start) in jobs_and_queries.items():
+        at = f"{scratch}/{name}"  # late messages arrive in both halves of the input
+        _topic_in_steps(spark, sf_small, at, lambda t: start(t, at))
+        columns = [*keys, "window_start", "frequency"]
+        got = jobs.latest_windows(spark, f"{at}/out", keys).select(columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, query(spark, sf_small).select(columns).collect()))
 
 
 def test_word_occurrences_ignore_empty(spark):
