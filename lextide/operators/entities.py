@@ -69,8 +69,8 @@ def mention_totals(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
 
 def cooccurrence(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
                  first: str = "PERSON", second: str = "LOCATION",
-                 text_col: str = "line") -> DataFrame:
-    """Distinct records mentioning each (``first``, ``second``) pair of names.
+                 text_col: str = "line", by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct records mentioning each (``first``, ``second``) pair of names, for each value of the keys ``by``.
 
     Pairs are formed inside each record from its distinct names of the two
     labels (a generator over the record's own small arrays, not a join), then
@@ -83,6 +83,6 @@ def cooccurrence(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
     )
     # Only records holding both labels reach the de-duplication shuffle.
     m = tagged.where((F.size("_a") > 0) & (F.size("_b") > 0)).distinct()
-    pairs = m.select(F.explode_outer("_a").alias("person"), "_b") \
-        .select("person", F.explode_outer("_b").alias("place"))
-    return pairs.groupBy("person", "place").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = m.select(*by, F.explode_outer("_a").alias("person"), "_b") \
+        .select(*by, "person", F.explode_outer("_b").alias("place"))
+    return pairs.groupBy(*by, "person", "place").agg(F.count(F.lit(1)).alias("lines"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lextide.functions.records import encode_place, render_record
-from lextide.operators import counting, entities, messages, training, words
-from lextide.operators.gazetteer import DOCUMENT_GAZETTEER, effective_gazetteer, gazetteer_frame
+from lextide.operators import analysis, counting, entities, messages, training, words
+from lextide.operators.gazetteer import DOCUMENT_GAZETTEER, LABELS, effective_gazetteer, gazetteer_frame
 from lextide.operators.gazetteer import gazetteer_report as _gazetteer_report
 from lextide.operators.tagging import GazetteerTagger
 from lextide.sources.tables import balanced, read_events, read_table
@@ -190,6 +190,17 @@ def entity_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return entities.cooccurrence(_text_lines(spark, base_dir), _tagger(spark, base_dir), LINE_KEY)
 
 
+def entity_cooccurrence_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, the lines mentioning each (person, place) pair."""
+    return entities.cooccurrence(_text_lines(spark, base_dir), _tagger(spark, base_dir), LINE_KEY, by=("path",))
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that set each file apart from the others."""
+    lines = _text_lines(spark, base_dir, spread=False)
+    return analysis.keywords(words.word_occurrences(distinct_lines(lines), keep=["path"]), lines)
+
+
 def place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total mentions of every place."""
     return _with_record(counting.totals(_location_mentions(spark, base_dir), "place"), "place")
@@ -370,6 +381,50 @@ def published_place_sliding_sums(spark: SparkSession, base_dir: str) -> DataFram
          F.count(F.lit(1)).alias("messages")])
 
 
+def published_count_audit(spark: SparkSession, base_dir: str, windows: int = 5) -> DataFrame:
+    """Per place, its mentions in the source topic against the sliding counts published from it.
+
+    Every mention lies in ``windows`` windows, so a difference below 0 means
+    lost counts and one above 0 surplus ones.
+    """
+    zero = F.lit(0).cast("bigint")
+    source = message_place_totals(spark, base_dir).select("place", F.col("frequency").alias("mentions"), zero.alias("published"))
+    counts = published_place_totals(spark, base_dir).select("place", zero.alias("mentions"), F.col("frequency").alias("published"))
+    both = source.union(counts).groupBy("place").agg(F.sum("mentions").alias("mentions"), F.sum("published").alias("published"))
+    return both.withColumn("difference", F.col("published") - windows * F.col("mentions"))
+
+
+# ---------------------------------------------------------------- reports on the text topics
+
+def _streamed_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time, feed and places of every message, tagged by the streaming job."""
+    from lextide.session import scratch_path
+    from lextide.streaming import jobs as stream_jobs
+    from lextide.streaming import sources
+
+    work = scratch_path(spark, "message-places")
+    topic = sources.topic_file_stream(spark, base_dir, name_filter="topic_messages.parquet")
+    stream_jobs.message_places_job(topic, read_table(spark, base_dir, "gazetteer"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema("ts TIMESTAMP, feed STRING, places ARRAY<STRING>").parquet(f"{work}/out")
+
+
+def trending_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each minute, the ten places whose mentions rose most over the minute before."""
+    places = _streamed_places(spark, base_dir).select("ts", F.explode_outer("places").alias("place"))
+    return analysis.rising_places(places.where(F.col("place").isNotNull()))
+
+
+def place_session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place mentions per feed in sessions that end with 30 s of silence."""
+    return analysis.place_sessions(_streamed_places(spark, base_dir))
+
+
+def character_network_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons by their weight in the network of persons that messages mention together."""
+    groups = entities.unique_names_per_record(_message_fields(spark, base_dir), _tagger(spark, base_dir), MSG_KEY, "PERSON", "names", text_col="text")
+    return analysis.network_ranks(groups)
+
+
 # ---------------------------------------------------------------- events
 
 def event_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -477,26 +532,35 @@ def unseen_entity_candidates(spark: SparkSession, base_dir: str, model_path: str
     return counting.totals(spans, ["label", "surface"])
 
 
+def _tagger_spans(spark: SparkSession, base_dir: str, model_path: str | None) -> DataFrame:
+    """Spans of both taggers in all lines, each once, with ``known`` (gazetteer) and ``found`` (model) as 0 or 1."""
+    span_key = [*LINE_KEY, "begin_pos", "end_pos", "label"]
+    known = entity_mentions(spark, base_dir).select(*span_key, F.lit(1).alias("known"), F.lit(0).alias("found"))
+    found = tagger_tag_lines(spark, base_dir, model_path).select(*span_key, F.lit(0).alias("known"), F.lit(1).alias("found"))
+    return known.union(found).groupBy(*span_key).agg(F.max("known").alias("known"), F.max("found").alias("found"))
+
+
 def tagger_gazetteer_agreement(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Per label: gazetteer mentions, model spans, exact matches, precision and recall."""
-    span_key = [*LINE_KEY, "begin_pos", "end_pos", "label"]
-    gaz = entity_mentions(spark, base_dir).select(*span_key)
-    model = tagger_tag_lines(spark, base_dir, model_path).select(*span_key)
-    matching = model.join(gaz, span_key, "left_semi")
-    labels = spark.createDataFrame([(x,) for x in ("PERSON", "ORGANIZATION", "LOCATION")], "label STRING")
-
-    def count(df, name):
-        return df.groupBy("label").agg(F.count(F.lit(1)).alias(name))
-
-    m = labels.join(count(gaz, "gazetteer_mentions"), "label", "left") \
-        .join(count(model, "model_spans"), "label", "left") \
-        .join(count(matching, "matching"), "label", "left") \
-        .fillna(0, ["gazetteer_mentions", "model_spans", "matching"])
-    return m.select(
-        "label", "gazetteer_mentions", "model_spans", "matching",
-        F.when(F.col("model_spans") > 0, F.col("matching") / F.col("model_spans")).otherwise(0.0).alias("precision"),
-        F.when(F.col("gazetteer_mentions") > 0, F.col("matching") / F.col("gazetteer_mentions"))
-        .otherwise(0.0).alias("recall"))
+    zero = F.lit(0).alias("known"), F.lit(0).alias("found")
+    labels = spark.range(1).select(F.explode(F.array(*map(F.lit, LABELS))).alias("label"), *zero)
+    counts = _tagger_spans(spark, base_dir, model_path).select("label", "known", "found").union(labels).groupBy("label").agg(
+        F.sum("known").alias("gazetteer_mentions"), F.sum("found").alias("model_spans"),
+        F.sum(F.col("known") * F.col("found")).alias("matching"))
+
+    def share(of: str):
+        return F.when(F.col(of) > 0, F.col("matching") / F.col(of)).otherwise(0.0)
+
+    return counts.select("*", share("model_spans").alias("precision"), share("gazetteer_mentions").alias("recall"))
+
+
+def model_vs_gazetteer_by_file(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per file, how many names the statistical tagger finds and how many of them the gazetteer misses."""
+    files = _text_lines(spark, base_dir, spread=False).select("path", F.lit(0).alias("known"), F.lit(0).alias("found")).distinct()
+    counts = _tagger_spans(spark, base_dir, model_path).select("path", "known", "found").union(files).groupBy("path").agg(
+        F.sum("known").alias("gazetteer_mentions"), F.sum("found").alias("model_spans"),
+        F.sum(F.col("found") * (1 - F.col("known"))).alias("missed"))
+    return counts.withColumn("missed_share", F.when(F.col("model_spans") > 0, F.col("missed") / F.col("model_spans")).otherwise(0.0))
 
 
 def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

@@ -51,18 +51,42 @@ def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ).where(F.col("line_no").isNotNull()).withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``path, line_no, line`` records.
+def _raw_lines(reader, path: str) -> DataFrame:
+    return reader.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line"))
 
-    Lines end at ``\\n``; a trailing ``\\r`` stays on its line (see
-    :func:`line_records`).  Large files are read in splits: a line's number
-    is its place in its split plus the lines of the file's earlier splits.
-    """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line"))
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the file's earlier splits."""
+    lines = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = lines.groupBy("path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
     return lines.join(splits, ["path", "_split"]).select(
         "path", (F.col("_place") - F.col("_first") + F.col("_before")).cast("int").alias("line_no"), "line")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``path, line_no, line`` records.
+
+    Lines end at ``\\n``; a trailing ``\\r`` stays on its line (see
+    :func:`line_records`).  Large files are read in splits.
+    """
+    return _numbered(_raw_lines(spark.read, path))
+
+
+def import_text_folder(spark: SparkSession, folder: str, table_dir: str, checkpoint: str) -> DataFrame:
+    """Add the text files of ``folder`` that are not loaded yet to the line table ``table_dir``; returns the table.
+
+    The checkpoint remembers the loaded files.  A run that was broken off is
+    repeated with the same files and replaces its own rows.  CRLF line ends
+    become LF.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = _numbered(batch).select("path", "line_no", strip_carriage_return("line").alias("line"))
+        lines.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_dir)
+
+    _raw_lines(spark.readStream, folder).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema("path STRING, line_no INT, line STRING").parquet(table_dir)

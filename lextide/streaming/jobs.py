@@ -17,7 +17,7 @@ from lextide.functions.records import decode_place, encode_place
 from lextide.functions.words import words
 from lextide.operators import messages
 from lextide.operators.counting import sliding_windows
-from lextide.operators.tagging import GazetteerTagger
+from lextide.operators.tagging import GazetteerTagger, names
 from lextide.streaming import sources
 from lextide.streaming.stateful import stream_count_windows, stream_running_counts
 
@@ -131,6 +131,18 @@ def message_mentions_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str
     return _parquet_sink(m, output_dir, checkpoint, available_now)
 
 
+def message_places_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
+                       available_now: bool = True):
+    """Append every distinct message's time, feed and place names (possibly none) to a Parquet table.
+
+    Reports that late messages may change, such as sessions, are computed
+    from this table when they are read.
+    """
+    tagger = _stream_tagger(gazetteer)
+    places = message_records_stream(topic).select(*MSG_KEY, "ts", "feed", names(tagger.mentions("text"), "LOCATION").alias("places"))
+    return _parquet_sink(places, output_dir, checkpoint, available_now)
+
+
 def message_place_running_counts_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str, checkpoint: str,
                                      available_now: bool = True):
     """Append ``(place,n)`` for every place mention of a topic stream."""

@@ -8,9 +8,9 @@ input is split into batches and survives a restart from the checkpoint.
 
 For scale:
 
-* occurrences are first counted per key inside each input partition (a
-  stateless pandas step), so a hot key reaches the stateful step as one row
-  per partition, not one row per occurrence;
+* occurrences are first counted per key inside each Arrow batch (a stateless
+  pandas step), so a hot key reaches the stateful step as one row per batch,
+  not one row per occurrence, and a task holds one batch at a time;
 * the stateful step emits ranges ``[lo, hi]`` cut into chunks, which are
   spread over tasks before they are expanded into rows.  The pandas state
   step hands out columnar rows that Spark's shuffle writer cannot take
@@ -34,11 +34,9 @@ CHUNK_ROWS = 1 << 20
 
 def _precombine(key: str):
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[key] for b in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).value_counts(dropna=False)
-        yield pd.DataFrame({key: counts.index.astype(object), "n": counts.to_numpy(dtype="int64")})
+        for batch in batches:
+            counts = batch[key].value_counts(dropna=False)
+            yield pd.DataFrame({key: counts.index.astype(object), "n": counts.to_numpy(dtype="int64")})
     return combine
 
 
