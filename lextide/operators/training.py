@@ -31,15 +31,15 @@ def sentence_check(tokens: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"),
         F.max(bad_label.cast("int")).alias("_bad"),
         F.min("tok_no").alias("_min"), F.max("tok_no").alias("_max"),
-        F.count_distinct("tok_no").alias("_distinct"),
-        F.count_distinct("subset").alias("_subsets"),
+        (F.min("subset") != F.max("subset")).alias("_mixed"),
         F.max((F.col("token") == "").cast("int")).alias("_empty"),
         F.sort_array(F.collect_list(F.struct("tok_no", "token"))).alias("_seq"),
     )
-    gap = ~((F.col("_min") == 0) & (F.col("_max") == F.col("tokens") - 1) & (F.col("_distinct") == F.col("tokens")))
+    distinct = F.size(F.array_distinct("_seq.tok_no"))
+    gap = ~((F.col("_min") == 0) & (F.col("_max") == F.col("tokens") - 1) & (distinct == F.col("tokens")))
     reason = (F.when(F.col("_bad") == 1, F.lit("bad_label"))
               .when(gap, F.lit("gap"))
-              .when(F.col("_subsets") > 1, F.lit("mixed_subset"))
+              .when(F.col("_mixed"), F.lit("mixed_subset"))
               .when(F.col("_empty") == 1, F.lit("empty_token")))
     checked = per.select("sent_id", "subset", "tokens", reason.alias("reason"),
                          F.col("_seq.token").alias("_words"))
