@@ -7,10 +7,12 @@ keeps those below a rank that gives it enough darts to fill its coordinates, and
 keeps its earliest one.  Two sketches agree in a coordinate with the probability of the sets'
 weighted Jaccard similarity.  Work grows with shingles plus darts, not with their product.
 
-Documents that agree in a band of coordinates are candidates: each is compared with the smallest
-one of the bucket, then those left over with their neighbours in shuffled order.  An exact
-comparison of the shingle sets decides: a similarity of `threshold` or more links two documents, and
-links join documents into classes.
+Documents that agree in a band of coordinates share a bucket.  An exact comparison of the shingle
+sets decides: a similarity of `threshold` or more links two documents, and links join documents into
+classes.  Each document is compared with the smallest one of its bucket.  Where a bucket still holds
+several classes, neighbours in shuffled order are compared, which joins most of what belongs
+together.  Then all documents of different classes that share a rare shingle are compared, so that
+no link between classes is missed, however large the bucket.
 
 Texts with the same words are one text.  Texts of one to four words are one shingle.  Texts that are
 null or without a word stay alone.  Ids must be unique integers.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lextide.llm.components import connected_components
@@ -30,10 +32,12 @@ from lextide.session import checkpointed
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 20, 5
-#: Neighbours on each side that a leftover document of a bucket is compared with.
+#: Neighbours on each side that a document of a bucket with several classes is compared with.
 NEIGHBOURS = 4
-#: Leftover documents that are put in order together.
+#: Documents of a bucket that are put in order together.
 ORDERED_TOGETHER = 2000
+#: Leading bits of a shingle's hash that choose its slot in the table of frequencies.
+SLOT_BITS = 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,28 +132,65 @@ def _shingle_sets(docs: DataFrame, id_column: str, text_column: str, ids: DataFr
     return append_columns(texts.join(ids, "id", "left_semi"), "shingles array<int>", compute, ["id"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have a Jaccard similarity of the threshold or more."""
-    pairs = checkpointed(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = checkpointed(_shingle_sets(docs, id_column, text_column, ids))
     found = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     found = found.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared, total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return checkpointed(found.where(shared >= threshold * (total - shared) - 1e-9).select("a", "b"))
 
 
-def _leftover_pairs(buckets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Within each bucket, pairs of documents that are not linked to its smallest one, near each other in shuffled order."""
-    named = buckets.join(linked.select(F.col("id"), "component"), "id", "left").select("band", "key", "id", "leader", F.coalesce("component", "id").alias("component"))
-    heads = linked.select(F.col("id").alias("leader"), F.col("component").alias("head"))
-    left = named.join(heads, "leader", "left").where(F.col("component") != F.coalesce("head", "leader"))
-    sizes = left.groupBy("band", "key").agg(F.ceil(F.count("*") / ORDERED_TOGETHER).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    left = left.join(sizes, ["band", "key"]).withColumn("part", F.pmod(F.xxhash64("id", "band"), "parts"))
-    ordered = left.groupBy("band", "key", "part").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("id", "key").alias("place"), "id", "component"))).alias("near"))
+def _open_buckets(buckets: DataFrame, linked: DataFrame) -> DataFrame:
+    """(band, key, id, component) of the buckets whose documents do not all belong together yet."""
+    named = buckets.join(linked, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
+    still = named.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return checkpointed(named.join(still.select("band", "key"), ["band", "key"]))
+
+
+def _ordered_pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def _neighbour_pairs(opened: DataFrame) -> DataFrame:
+    """Pairs of different components that are near each other in a shuffled order of their bucket."""
+    sizes = opened.groupBy("band", "key").agg(F.ceil(F.count("*") / ORDERED_TOGETHER).alias("parts"))
+    parts = opened.join(sizes, ["band", "key"]).withColumn("part", F.pmod(F.xxhash64("id", "band"), "parts"))
+    ordered = parts.groupBy("band", "key", "part").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("id", "key").alias("place"), "id", "component"))).alias("near"))
     near = ordered.select("near", F.posexplode("near").alias("i", "one"))
     pairs = near.select("one", F.explode(F.slice("near", F.col("i") + 2, F.lit(NEIGHBOURS))).alias("other")).where("one.component <> other.component")
-    return pairs.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
+    return pairs.select(*_ordered_pair("one.id", "other.id")).distinct()
+
+
+def _rare_shingle_pairs(opened: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components that may be similar enough, none left out.
+
+    In any fixed order of all shingles, two sets of the wanted similarity share one of the first few
+    of each.  The order here puts rare shingles first, so that common passages pair no documents.  How
+    often shingles occur is counted over all documents in a table of fixed size.
+    """
+    texts = checkpointed(sets.join(opened.select("id", "component").distinct(), "id"))
+    slots = texts.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", 32 - SLOT_BITS).alias("slot")).count().toPandas()
+    frequency = np.zeros(1 << SLOT_BITS, np.int64)
+    frequency[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+
+    def compute(batch: pa.RecordBatch) -> list:
+        rare, sizes = [], []
+        for row in batch.column("shingles"):
+            shingles = row.values.to_numpy().view(np.uint32)
+            order = np.lexsort((shingles, frequency[shingles >> np.uint32(32 - SLOT_BITS)]))
+            sizes.append(len(shingles))
+            rare.append(shingles[order[: len(shingles) - int(np.ceil(threshold * len(shingles) - 1e-9)) + 1]].view(np.int32))
+        return [pa.array(rare, pa.list_(pa.int32())), pa.array(sizes, pa.int32())]
+
+    rare = checkpointed(append_columns(texts, "rare array<int>, size int", compute, ["id", "component"]))
+    rows = rare.select("id", "component", "size", F.posexplode("rare").alias("place", "shingle"))
+    # Documents of a shingle's largest component are paired with the others only, never with each other.
+    main = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+    minor = rows.join(main, "shingle").where("component <> main")
+    pairs = minor.alias("x").join(rows.alias("y"), "shingle").where("x.component <> y.component")
+    most = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))  # shingles shared from here on
+    pairs = pairs.where(most >= threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6)
+    return pairs.select(*_ordered_pair("x.id", "y.id")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -160,11 +201,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     rows = first.select("id", F.posexplode("bands").alias("band", "key"))
     leaders = rows.groupBy("band", "key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = checkpointed(rows.join(leaders, ["band", "key"]))
+    sets = checkpointed(_shingle_sets(docs, id_column, text_column, buckets.select("id").distinct()))
 
-    pairs = buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _similar(pairs, docs, id_column, text_column, threshold)
-    more = _leftover_pairs(buckets, connected_components(links)).join(pairs, ["a", "b"], "left_anti")
-    classes = connected_components(links.union(_similar(more, docs, id_column, text_column, threshold)))
+    links = _similar(buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), sets, threshold)
+    classes = connected_components(links)
+    for more in (_neighbour_pairs, lambda opened: _rare_shingle_pairs(opened, sets, threshold)):
+        links = classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_similar(more(_open_buckets(buckets, classes)), sets, threshold))
+        classes = connected_components(links)
 
     named = texts.join(classes.withColumnRenamed("id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("class_id"))
     return sketches.select("id", "words").join(named, "words", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))

@@ -23,6 +23,12 @@ def test_classes_are_those_of_all_pairs(spark):
             for _ in range(changes):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    base = rng.choices(words, k=120)
+    for changes in [3] * 20 + [1, 2] * 40:  # one large family, partly held together by chains of links
+        copy = list(base)
+        for at in rng.sample(range(120), changes):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := re.findall(r"\S+", t or "")) else set() for t in texts]
     expected = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
