@@ -9,10 +9,9 @@ weighted Jaccard similarity.  Work grows with shingles plus darts, not with thei
 
 Documents that agree in a band of coordinates share a bucket.  An exact comparison of the shingle
 sets decides: a similarity of `threshold` or more links two documents, and links join documents into
-classes.  Each document is compared with the smallest one of its bucket.  Where a bucket still holds
-several classes, neighbours in shuffled order are compared, which joins most of what belongs
-together.  Then all documents of different classes that share a rare shingle are compared, so that
-no link between classes is missed, however large the bucket.
+classes.  Each document is compared with the smallest one of its bucket.  Where buckets still hold
+several classes, all their documents of different classes that share a rare shingle are compared, so
+that no link between classes is missed, however large the bucket.
 
 Texts with the same words are one text.  Texts of one to four words are one shingle.  Texts that are
 null or without a word stay alone.  Ids must be unique integers.
@@ -32,10 +31,6 @@ from lextide.session import checkpointed
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 20, 5
-#: Neighbours on each side that a document of a bucket with several classes is compared with.
-NEIGHBOURS = 4
-#: Documents of a bucket that are put in order together.
-ORDERED_TOGETHER = 2000
 #: Leading bits of a shingle's hash that choose its slot in the table of frequencies.
 SLOT_BITS = 20
 
@@ -151,16 +146,6 @@ def _ordered_pair(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
 
 
-def _neighbour_pairs(opened: DataFrame) -> DataFrame:
-    """Pairs of different components that are near each other in a shuffled order of their bucket."""
-    sizes = opened.groupBy("band", "key").agg(F.ceil(F.count("*") / ORDERED_TOGETHER).alias("parts"))
-    parts = opened.join(sizes, ["band", "key"]).withColumn("part", F.pmod(F.xxhash64("id", "band"), "parts"))
-    ordered = parts.groupBy("band", "key", "part").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("id", "key").alias("place"), "id", "component"))).alias("near"))
-    near = ordered.select("near", F.posexplode("near").alias("i", "one"))
-    pairs = near.select("one", F.explode(F.slice("near", F.col("i") + 2, F.lit(NEIGHBOURS))).alias("other")).where("one.component <> other.component")
-    return pairs.select(*_ordered_pair("one.id", "other.id")).distinct()
-
-
 def _rare_shingle_pairs(opened: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different components that may be similar enough, none left out.
 
@@ -205,9 +190,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     links = _similar(buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), sets, threshold)
     classes = connected_components(links)
-    for more in (_neighbour_pairs, lambda opened: _rare_shingle_pairs(opened, sets, threshold)):
-        links = classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_similar(more(_open_buckets(buckets, classes)), sets, threshold))
-        classes = connected_components(links)
+    more = _similar(_rare_shingle_pairs(_open_buckets(buckets, classes), sets, threshold), sets, threshold)
+    classes = connected_components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     named = texts.join(classes.withColumnRenamed("id", "first"), "first", "left").select("words", F.coalesce("component", "first").alias("class_id"))
     return sketches.select("id", "words").join(named, "words", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
