@@ -13,6 +13,7 @@ import argparse
 from lextide.plans import jobs
 from lextide.session import build_session
 from lextide.sources.tables import read_table
+from lextide.sources.text import import_text_folder
 from lextide.streaming import jobs as stream_jobs
 from lextide.streaming import sources
 
@@ -45,13 +46,20 @@ TOPIC_STREAMS = {
     "entity-sliding-counts": stream_jobs.entity_sliding_counts_job,
 }
 
+PLAIN_TOPIC_STREAMS = {
+    "message-word-running-counts": stream_jobs.message_word_running_counts_job,
+    "message-word-sliding-counts": stream_jobs.message_word_sliding_counts_job,
+    "published-place-sliding-sums": stream_jobs.published_place_sliding_sums_job,
+}
+
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lextide", description=__doc__)
     p.add_argument("job", choices=sorted([*BATCH, *LINE_STREAMS, *PLACE_LINE_STREAMS, *TOPIC_STREAMS,
-                                          "topic-archive", "topic-place-sliding-counts",
+                                          *PLAIN_TOPIC_STREAMS, "topic-archive", "topic-place-sliding-counts",
                                           "topic-place-sliding-arrival", "tag-messages"]))
     p.add_argument("--input", help="folder of Parquet tables, or of stream files")
+    p.add_argument("--text", help="plain text files to read instead of --input (word and place jobs over lines)")
     p.add_argument("--output", required=True, help="output folder or table")
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     p.add_argument("--gazetteer", help="folder holding gazetteer.parquet (place and mention streams)")
@@ -75,26 +83,41 @@ def _topic(spark, args, options: dict[str, str]):
     return sources.topic_file_stream(spark, args.input)
 
 
+def _lines(spark, args) -> str:
+    """The folder of line records to stream; text files are first added to one beside the checkpoint."""
+    if not args.text:
+        return args.input
+    beside = args.checkpoint.rstrip("/")
+    import_text_folder(spark, args.text, f"{beside}-lines", f"{beside}-files")
+    return f"{beside}-lines"
+
+
 def main(argv: list[str] | None = None, spark=None) -> None:
     args = parser().parse_args(argv)
-    if not args.input and not args.input_topic:
-        raise SystemExit("name the input with --input or --input-topic")
+    if not args.input and not args.input_topic and not args.text:
+        raise SystemExit("name the input with --input, --text or --input-topic")
+    if args.text and args.job not in ("word-totals", "place-totals", *LINE_STREAMS, *PLACE_LINE_STREAMS):
+        raise SystemExit(f"{args.job} does not read text files")
     options = dict(kv.split("=", 1) for kv in args.kafka)
     spark = spark or build_session(app_name=f"lextide-{args.job}")
     available_now = not args.continuous
     if args.job in BATCH:
         if args.job == "model-place-totals":
             jobs.model_place_totals_job(spark, args.input, args.output, args.model)
+        elif args.text and args.job == "word-totals":
+            jobs.text_word_totals_job(spark, args.text, args.output)
+        elif args.text:
+            jobs.text_place_totals_job(spark, args.text, read_table(spark, args.gazetteer, "gazetteer"), args.output)
         else:
             BATCH[args.job](spark, args.input, args.output)
         return
     if not args.checkpoint:
         raise SystemExit("streaming jobs need --checkpoint")
     if args.job in LINE_STREAMS:
-        query = LINE_STREAMS[args.job](spark, args.input, args.output, args.checkpoint, available_now=available_now)
+        query = LINE_STREAMS[args.job](spark, _lines(spark, args), args.output, args.checkpoint, available_now=available_now)
     elif args.job in PLACE_LINE_STREAMS:
         gazetteer = read_table(spark, args.gazetteer, "gazetteer")
-        query = PLACE_LINE_STREAMS[args.job](spark, args.input, gazetteer, args.output, args.checkpoint,
+        query = PLACE_LINE_STREAMS[args.job](spark, _lines(spark, args), gazetteer, args.output, args.checkpoint,
                                              available_now=available_now)
     elif args.job in ("topic-place-sliding-counts", "topic-place-sliding-arrival", "tag-messages"):
         topic = _topic(spark, args, options)
@@ -109,6 +132,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
             query = stream_jobs.topic_place_sliding_counts_job(
                 topic, read_table(spark, args.gazetteer, "gazetteer"), args.checkpoint, args.sink, args.output,
                 options, available_now=available_now)
+    elif args.job in PLAIN_TOPIC_STREAMS:
+        query = PLAIN_TOPIC_STREAMS[args.job](_topic(spark, args, options), args.output, args.checkpoint,
+                                              available_now=available_now)
     elif args.job == "topic-archive":
         if args.prefix is None:
             raise SystemExit("topic-archive needs --prefix")

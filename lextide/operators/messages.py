@@ -53,17 +53,17 @@ def message_records(messages: DataFrame) -> DataFrame:
 
 def message_report(messages: DataFrame) -> DataFrame:
     """Side report per topic: rows, distinct messages, tombstones, invalid UTF-8 values."""
-    distinct = distinct_messages(messages)
-    counted = distinct.groupBy("topic").agg(
+    checked = messages.select(
+        *MESSAGE_KEY,
+        F.col("value").isNull().alias("tombstone"),
+        (~F.is_valid_utf8(F.col("value").cast("string"))).alias("invalid"))
+    distinct = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.groupBy("topic").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.count(F.when(F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("value").cast("string")), 1))
-        .alias("invalid_utf8"),
-    )
-    rows = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(counted, "topic", "full").select(
-        "topic", "rows", "messages", (F.col("rows") - F.col("messages")).alias("redelivered"),
-        "tombstones", "invalid_utf8")
+        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
+        F.count_if("tombstone").alias("tombstones"),
+        F.count_if("invalid").alias("invalid_utf8"))
 
 
 def redelivered(tables: dict[str, DataFrame]) -> DataFrame:

@@ -25,23 +25,26 @@ def file_line_stats(text_lines: DataFrame) -> DataFrame:
     """Per file: lines, empty and blank lines, CRLF ends, longest line, words, repeated rows.
 
     Distinct lines are counted once; ``repeated_rows`` is the number of stored
-    rows minus the distinct ``(path, line_no)``.  Two aggregations, both with
-    map-side partial steps: one over distinct lines, one over raw rows.
+    rows minus the distinct ``(path, line_no)``.  Each line is measured where
+    it is read, so copies are removed by comparing numbers, not text.
     """
-    distinct = text_lines.select("path", "line_no", "line").distinct()
     line = F.col("line")
-    per_file = distinct.groupBy("path").agg(
+    measured = text_lines.select(
+        "path", "line_no",
+        (line == "").alias("empty"),
+        ((line != "") & line.rlike("\\A[ \\t\\r]+\\z")).alias("blank"),
+        line.endswith("\r").alias("crlf"),
+        F.length(line).alias("chars"),
+        F.size(words("line")).alias("n_words"))
+    distinct = measured.groupBy(*measured.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.where(F.col("path").isNotNull()).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(line == "", 1)).alias("empty_lines"),
-        F.count(F.when((line != "") & line.rlike("\\A[ \\t\\r]+\\z"), 1)).alias("blank_lines"),
-        F.count(F.when(line.endswith("\r"), 1)).alias("crlf_lines"),
-        F.max(F.length(line)).cast("int").alias("max_chars"),
-        F.sum(F.size(words("line"))).cast("bigint").alias("words"),
-    )
-    rows = text_lines.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_file.join(rows, "path").select(
-        "path", "lines", "empty_lines", "blank_lines", "crlf_lines", "max_chars", "words",
-        (F.col("_rows") - F.col("lines")).alias("repeated_rows"))
+        F.count_if("empty").alias("empty_lines"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if("crlf").alias("crlf_lines"),
+        F.max("chars").cast("int").alias("max_chars"),
+        F.sum("n_words").cast("bigint").alias("words"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"))
 
 
 def approx_distinct_words(lines: DataFrame, key: str = "path") -> DataFrame:

@@ -9,11 +9,14 @@ raw values, to a Parquet table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lextide.operators import messages, training
+from lextide.operators import counting, entities, messages, training, words
 from lextide.operators.gazetteer import gazetteer_report
+from lextide.operators.tagging import GazetteerTagger
 from lextide.plans import queries as q
 from lextide.sources.tables import read_table
+from lextide.sources.text import read_text_files
 
 
 def write_records(df: DataFrame, output_dir: str) -> None:
@@ -31,6 +34,20 @@ def word_totals_job(spark: SparkSession, input_dir: str, output_dir: str) -> Non
     write_records(q.word_totals(spark, input_dir), output_dir)
 
 
+def text_word_totals_job(spark: SparkSession, text_path: str, output_dir: str) -> None:
+    """Total occurrences of every word in plain text files."""
+    occurrences = words.word_occurrences(read_text_files(spark, text_path))
+    write_records(q.with_record(counting.totals(occurrences, "word"), "word"), output_dir)
+
+
+def text_place_totals_job(spark: SparkSession, text_path: str, gazetteer: DataFrame, output_dir: str) -> None:
+    """Total mentions of every place in plain text files."""
+    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    found = entities.mentions(read_text_files(spark, text_path), tagger, q.LINE_KEY, label="LOCATION")
+    places = found.select(F.col("surface").alias("place"))
+    write_records(q.with_record(counting.totals(places, "place"), "place"), output_dir)
+
+
 def document_place_totals_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Place totals of the document table with the fixed document gazetteer."""
     write_records(q.document_place_totals(spark, input_dir), output_dir)

@@ -47,7 +47,8 @@ def _place_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "place_messages")
 
 
-def _with_record(df: DataFrame, key: str) -> DataFrame:
+def with_record(df: DataFrame, key: str) -> DataFrame:
+    """Counts per key with their ``(key,count)`` text."""
     return df.select(key, "frequency", render_record(key, "frequency").alias("record"))
 
 
@@ -86,7 +87,7 @@ def word_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total occurrences of every word over the distinct lines."""
-    return _with_record(counting.totals(_line_words(spark, base_dir), "word"), "word")
+    return with_record(counting.totals(_line_words(spark, base_dir), "word"), "word")
 
 
 def word_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,7 +204,7 @@ def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total mentions of every place."""
-    return _with_record(counting.totals(_location_mentions(spark, base_dir), "place"), "place")
+    return with_record(counting.totals(_location_mentions(spark, base_dir), "place"), "place")
 
 
 def place_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,7 +228,7 @@ def document_place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = balanced(read_table(spark, base_dir, "documents"))
     lines = document_lines(docs)
     places = tagger.mention_rows(lines, ["doc_id", "line_no"], "line").where(F.col("label") == "LOCATION")
-    return _with_record(counting.totals(places.select(F.col("surface").alias("place")), "place"), "place")
+    return with_record(counting.totals(places.select(F.col("surface").alias("place")), "place"), "place")
 
 
 # ---------------------------------------------------------------- topic messages
@@ -522,7 +523,7 @@ def tagger_tag_lines(spark: SparkSession, base_dir: str, model_path: str | None
 def model_place_totals(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Place totals with places found by the statistical tagger."""
     spans = tagger_tag_lines(spark, base_dir, model_path).where(F.col("label") == "LOCATION")
-    return _with_record(counting.totals(spans.select(F.col("surface").alias("place")), "place"), "place")
+    return with_record(counting.totals(spans.select(F.col("surface").alias("place")), "place"), "place")
 
 
 def unseen_entity_candidates(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

@@ -51,6 +51,29 @@ def test_sliding_counts_from_the_command_line(spark, sf_small, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_file_jobs_read_plain_text(spark, sf_small, scratch):
+    folder = f"{scratch}/books"
+    os.makedirs(folder)
+    with open(f"{folder}/fog.txt", "w", newline="") as f:
+        f.write("The fog, the lamp.\r\n\nTHE fog\n")
+
+    def run(job, *more):
+        cli.main([job, "--text", folder, "--output", f"{scratch}/{job}", *more], spark=spark)
+        return sorted(r.value for r in spark.read.text(f"{scratch}/{job}").collect())
+
+    assert run("word-totals") == ["(fog,2)", "(lamp,1)", "(the,3)"]
+    running = ["(fog,1)", "(fog,2)", "(lamp,1)", "(the,1)", "(the,2)", "(the,3)"]
+    assert run("word-running-counts", "--checkpoint", f"{scratch}/cp") == running
+    with open(f"{folder}/more.txt", "w") as f:
+        f.write("the end")
+    assert run("word-running-counts", "--checkpoint", f"{scratch}/cp") == sorted([*running, "(the,4)", "(end,1)"])
+    place = spark.read.parquet(f"{sf_small}/gazetteer.parquet").where("label = 'LOCATION' AND surface rlike '^[A-Z][a-z]{5,}$'") \
+        .join(q.effective_gazetteer_query(spark, sf_small).where("label = 'LOCATION'"), "surface", "left_semi").first().surface
+    with open(f"{folder}/places.txt", "w") as f:
+        f.write(f"in {place}\nto {place}")
+    assert run("place-totals", "--gazetteer", sf_small) == [f"({place},2)"]
+
+
 def test_commands_name_their_input():
     args = cli.parser().parse_args(["topic-archive", "--input-topic", "stories", "--kafka", "bootstrap.servers=b:9092",
                                     "--output", "out", "--checkpoint", "cp", "--prefix", "> "])
