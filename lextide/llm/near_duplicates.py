@@ -1,11 +1,11 @@
-"""Classes of near-duplicate documents by weighted MinHash sketches made with darts.
+"""Classes of near-duplicate documents by MinHash sketches made with darts.
 
-A document is the weighted set of its five-word shingles, each weighing as often as it occurs.  The
-sketch throws darts at the sets: every unit of weight of every shingle receives hashed darts whose
-ranks arrive as a Poisson process, the same ones in every document that has that unit.  A document
+A document is the set of its five-word shingles; how often one occurs does not count.  The sketch
+throws darts at the sets: every shingle receives hashed darts whose ranks arrive as a Poisson
+process, the same ones in every document that has it.  A document
 keeps those below a rank that gives it enough darts to fill its coordinates, and each coordinate
 keeps its earliest one.  Two sketches agree in a coordinate with the probability of the sets'
-weighted Jaccard similarity.  Work grows with shingles plus darts, not with their product.
+Jaccard similarity.  Work grows with shingles plus darts, not with their product.
 
 Documents that agree in a band of coordinates share a bucket.  An exact comparison of the shingle
 sets decides: a similarity of `threshold` or more links two documents, and links join documents into
@@ -66,8 +66,8 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return ((values >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
 
 
-def sketch(elements: np.ndarray, rows: np.ndarray, coordinates: int) -> np.ndarray:
-    """The earliest dart of each coordinate for every row of a weighted set, given as repeated elements."""
+def sketch(elements: np.ndarray, rows: np.ndarray, coordinates: int, weighted: bool = True) -> np.ndarray:
+    """The earliest dart of each coordinate for every row of elements; repeated ones weigh more if `weighted`, else they count once."""
     n, size = len(rows) - 1, np.diff(rows)
     out = np.full(n * coordinates, 2**64 - 1, np.uint64)
     row = np.repeat(np.arange(n), size)
@@ -77,6 +77,10 @@ def sketch(elements: np.ndarray, rows: np.ndarray, coordinates: int) -> np.ndarr
     places = np.arange(len(keyed))
     repeat = np.empty(len(keyed), np.uint64)
     repeat[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    if not weighted:
+        first = repeat == 0
+        elements, row, repeat = elements[first], row[first], repeat[first]
+        size = np.bincount(row, minlength=n)
     dart = mix(elements + repeat * _STEP)
     wanted = coordinates * (np.log(coordinates) + 2)
     limit = wanted / np.maximum(size, 1)
@@ -108,7 +112,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         hashes, bands = [], []
         for elements, rows, words in _shingles(batch.column("text")):
-            table = sketch(elements, rows, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            table = sketch(elements, rows, BANDS * ROWS, weighted=False).reshape(-1, BANDS, ROWS)
             keys = np.zeros(table.shape[:2], np.uint64)
             for i in range(ROWS):
                 keys = mix(keys + table[:, :, i] + np.uint64(i + 1))

@@ -41,6 +41,16 @@ def test_classes_are_those_of_all_pairs(spark):
     assert near_duplicates.keep_one_of_each(docs).count() == len(set(expected))
 
 
+def test_texts_with_repeated_passages_are_near_duplicates(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(30):
+        base = [f"w{rng.randrange(5000)}" for _ in range(120)]
+        texts += [" ".join(base), " ".join(base * 2), " ".join(base * 3), " ".join(base + base[:60] * 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.class_id == r.id // 4 * 4 for r in near_duplicates.near_duplicate_classes(docs).collect())
+
+
 def test_sketches_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     a, b = rng.integers(1, 2**63, 300, dtype=np.uint64), rng.integers(1, 2**63, 300, dtype=np.uint64)
