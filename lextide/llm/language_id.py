@@ -25,8 +25,6 @@ from lextide.llm.text_arrays import append_columns, bound_batches, text_blocks
 ORDER = 4
 #: Documents that each language's model is fitted and calibrated on, about.
 MAX_TRAINING_DOCUMENTS = 600
-#: Letters a training document may have; longer ones are left out, so that the models stay bounded.
-MAX_TRAINING_LETTERS = 20_000
 UNDETERMINED = "und"
 #: How far the cross-entropy per letter (in nats) may lie above the highest one seen in calibration.
 REJECTION_MARGIN = 1.0
@@ -173,12 +171,12 @@ class LanguageModels:
 
 def fit_language_models(docs: DataFrame, language_column: str = "lang", text_column: str = "text", id_column: str = "doc_id",
                         max_documents: int = MAX_TRAINING_DOCUMENTS) -> LanguageModels | None:
-    """Fit on documents chosen by a hash of their id, a quarter of them for calibration; None if there are none to learn from."""
+    """Fit on documents chosen by a hash of their id, about a quarter of them for calibration; None if there are none to learn from."""
     known = docs.where(F.col(language_column).isNotNull()).select(F.col(id_column).alias("_id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     sizes = known.groupBy("lang").agg((F.lit(max_documents) / F.count("*") * (1 << 20)).alias("share"))
     drawn = F.pmod(F.xxhash64("_id"), F.lit(1 << 20))
     sample = known.join(F.broadcast(sizes), "lang").where(drawn < F.col("share")).select("lang", letters(F.col("text")).alias("text"), F.pmod(drawn, F.lit(4)).alias("part"))
-    sample = sample.where((F.length("text") > ORDER + 1) & (F.length("text") <= MAX_TRAINING_LETTERS)).persist()
+    sample = sample.where(F.length("text") > ORDER + 1).persist()
 
     def count(batches):
         for batch in batches:
@@ -188,11 +186,14 @@ def fit_language_models(docs: DataFrame, language_column: str = "lang", text_col
                 yield pa.RecordBatch.from_arrays([pa.array([languages[row]] * len(n)), pa.array(codes.view(np.int64)), pa.array(n)], names=["lang", "code", "n"])
 
     try:
-        counted = bound_batches(sample.where("part > 0")).mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+        # A language whose documents all fell into the calibration quarter is learned from them.
+        scarce = [r.lang for r in sample.groupBy("lang").agg(F.max("part").alias("last")).where("last = 0").collect()]
+        learned = (F.col("part") > 0) | F.col("lang").isin(scarce)
+        counted = bound_batches(sample.where(learned)).mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
         if not len(counted):
             return None
         models = LanguageModels.from_counts({lang: _ordered(x["code"].to_numpy().view(np.uint64), x["n"].to_numpy()) for lang, x in counted.groupby("lang")})
-        held = sample.where((F.col("part") == 0) & F.col("lang").isin(models.languages))
+        held = sample.where(~learned & F.col("lang").isin(models.languages))
         held = append_columns(held, "entropies array<double>", lambda b: [pa.array([row for x in text_blocks(b.column("text")) for row in models.entropies(*x)[0].tolist()])], ["lang"]).toPandas()
     finally:
         sample.unpersist()
