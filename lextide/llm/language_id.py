@@ -5,7 +5,7 @@ model of four-letter sequences, counted on a bounded sample of its documents.  T
 languages lie in one sorted array of 64-bit hashes, beside a log-probability per language, so one
 search per letter serves every language.  The language with the lowest cross-entropy per
 letter wins.  `score` is its calibrated probability; `accepted` is false for texts without a letter,
-and for those whose cross-entropy is far above that of any document the models were calibrated on.
+and for those whose cross-entropy is far above what is usual for documents of their language.
 
 Null texts and texts without a letter are `und` with score 0.  Rows without a language are never
 learned from.  Ties go to the language that sorts first.
@@ -26,8 +26,11 @@ ORDER = 4
 #: Documents that each language's model is fitted and calibrated on, about.
 MAX_TRAINING_DOCUMENTS = 600
 UNDETERMINED = "und"
-#: How far the cross-entropy per letter (in nats) may lie above the highest one seen in calibration.
-REJECTION_MARGIN = 1.0
+#: How far the cross-entropy per letter (in nats) may lie above that of nine tenths of a language's documents,
+#: besides `REJECTION_SPREADS` times the distance from their median to there.
+REJECTION_MARGIN, REJECTION_SPREADS = 1.5, 5
+#: With fewer documents of a language than this, one odd document would move its quantiles; it gets the widest limit that applies.
+FEW_DOCUMENTS = 10
 
 _SYMBOL = np.uint64(16)
 
@@ -128,7 +131,7 @@ class LanguageModels:
     index: _SortedHashes
     logs: np.ndarray
     sharpness: float = 1.0
-    highest: float = np.inf
+    limits: np.ndarray | None = None
 
     @classmethod
     def from_counts(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
@@ -158,7 +161,10 @@ class LanguageModels:
         return spread / spread.sum(1, keepdims=True)
 
     def calibrate(self, entropies: np.ndarray, languages: list[str]) -> None:
-        """Choose how sharply lower cross-entropy means higher probability, and the highest plausible cross-entropy."""
+        """Choose how sharply lower cross-entropy means higher probability, and each language's highest plausible cross-entropy.
+
+        Documents that are taken for another language than their label says have no part in the limits.
+        """
         truth = np.searchsorted(self.languages, languages)
         best = np.inf
         for sharpness in np.geomspace(0.5, 200, 40):
@@ -166,7 +172,19 @@ class LanguageModels:
             loss = (np.log(np.exp(self_like).sum(1)) - self_like[np.arange(len(truth)), truth]).mean()
             if loss < best:
                 best, self.sharpness = loss, float(sharpness)
-        self.highest = float(entropies.min(1).max()) + REJECTION_MARGIN
+        lowest, right = entropies.min(1), entropies.argmin(1) == truth
+
+        def limit(values: np.ndarray) -> float:
+            median, high = np.quantile(values, [0.5, 0.9])
+            return high + REJECTION_MARGIN + REJECTION_SPREADS * (high - median)
+
+        own = [lowest[right & (truth == i)] for i in range(len(self.languages))]
+        usual = max((limit(x) for x in own if len(x) >= FEW_DOCUMENTS), default=0.0)
+        self.limits = np.array([limit(x) if len(x) >= FEW_DOCUMENTS else max(usual, x.max() + REJECTION_MARGIN) if len(x) else np.inf for x in own])
+
+    def plausible(self, entropies: np.ndarray) -> np.ndarray:
+        """Whether each row's lowest cross-entropy is within the limit of its language."""
+        return np.ones(len(entropies), bool) if self.limits is None else entropies.min(1) <= self.limits[entropies.argmin(1)]
 
 
 def fit_language_models(docs: DataFrame, language_column: str = "lang", text_column: str = "text", id_column: str = "doc_id",
@@ -221,7 +239,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, text_column: str =
             best, some = entropies.argmin(1), size > 1
             names += [models.languages[i] if ok else UNDETERMINED for i, ok in zip(best, some)]
             scores.append(np.where(some, models.chances(entropies)[np.arange(len(best)), best], 0.0))
-            accepted.append(some & (entropies.min(1) <= models.highest))
+            accepted.append(some & models.plausible(entropies))
         return [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(accepted))]
 
     keep = docs.columns if keep is None else keep
