@@ -2,8 +2,8 @@
 
 Candidate strings are runs of letters, digits and the signs of base64 that mix letters and digits.
 A window slides over each, keeping counts of its characters, and its Shannon entropy follows from
-the counts as one character enters and one leaves.  The highest entropy is held against the
-threshold of the string's character class.  Known harmless forms are on an allow-list.  Everything
+the counts as one character enters and one leaves.  Each window is held against the threshold of its
+own characters, so that a name or path before a key does not hide it.  Known harmless forms are on an allow-list.  Everything
 runs on DataFrame functions.
 
 A null text counts as empty and has no spans.  Offsets count code points, ends are exclusive.
@@ -20,8 +20,10 @@ from lextide.llm.text_spans import SPANS, as_kind, locate, outside
 
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
-#: Bits per character that a window must reach, by the string's character class.
-MIN_ENTROPY = {"[0-9a-fA-F]+": 3.0, "[0-9A-Za-z]+": 3.7, ".+": 3.9}
+#: Bits per character that a window must reach.  The lower ones hold for windows of letters and digits, with both in them.
+MIN_ENTROPY = {"hex": 3.0, "alphanumeric": 3.7, "any": 3.9}
+#: Characters whose last place tells what a window consists of.
+_LAST = {"digit": "[0-9]", "letter": "[A-Za-z]", "beyond_f": "[G-Zg-z]", "sign": "[^0-9A-Za-z]"}
 #: Harmless strings that look random: UUIDs, dates with times, counting sequences, placeholders.
 ALLOWED = r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9-]*|0123456789|abcdefgh|example|placeholder|xxxx"
 
@@ -36,11 +38,11 @@ _PATTERNS = {
 }
 
 
-def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any window of the string."""
+def window_excess(value: Column, window: int = WINDOW) -> Column:
+    """The most bits per character by which any window's Shannon entropy exceeds the threshold of its characters."""
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
     empty = F.array_repeat(F.lit(0), len(_ALPHABET) + 1)
-    start = F.struct(empty.alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    start = F.struct(empty.alias("counts"), F.lit(0.0).alias("sum"), F.lit(-9.0).alias("best"), *(F.lit(-window).alias(n) for n in _LAST))
 
     def place(i):
         return F.instr(F.lit(_ALPHABET), F.substring(value, i, F.lit(1)))
@@ -48,21 +50,21 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     def moved(state, at, by: int):
         count = F.get(state["counts"], at)
         counts = F.transform(state["counts"], lambda n, i: F.when(i == at, n + by).otherwise(n))
-        return F.struct(counts.alias("counts"), (state["sum"] + F.get(weights, count + by) - F.get(weights, count)).alias("sum"), state["best"].alias("best"))
+        return F.struct(counts.alias("counts"), (state["sum"] + F.get(weights, count + by) - F.get(weights, count)).alias("sum"), state["best"].alias("best"), *(state[n].alias(n) for n in _LAST))
 
     def step(state, i):
         state = F.when(i > window, moved(state, place(i - window), -1)).otherwise(state)
         state = moved(state, place(i), 1)
-        entropy = F.lit(math.log2(window)) - state["sum"] / window
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), F.when(i >= window, F.greatest(state["best"], entropy)).otherwise(state["best"]).alias("best"))
+        char = F.substring(value, i, F.lit(1))
+        last = {n: F.when(char.rlike(chars), i).otherwise(state[n]) for n, chars in _LAST.items()}
+        has = {n: i - last[n] < window for n in _LAST}
+        least = F.when(has["sign"] | ~has["digit"] | ~has["letter"], MIN_ENTROPY["any"]).when(has["beyond_f"], MIN_ENTROPY["alphanumeric"]).otherwise(MIN_ENTROPY["hex"])
+        excess = F.lit(math.log2(window)) - state["sum"] / window - least
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), F.when(i >= window, F.greatest(state["best"], excess)).otherwise(state["best"]).alias("best"), *(last[n].alias(n) for n in _LAST))
 
     return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
 
 
-def _threshold(value: Column) -> Column:
-    return F.coalesce(*(F.when(value.rlike(f"^{chars}$"), bits) for chars, bits in MIN_ENTROPY.items()))
-
-
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add `base_spans` and `spans`: arrays of kind, start, end and score, by start, then in the order of KINDS.
 
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     base = F.concat(as_kind(assigned, "assign", lambda x: 1), as_kind(F.col("_s_access"), "access", lambda x: 1), as_kind(F.col("_s_hex"), "hex", lambda x: 1))
     df = df.withColumn("_base", base.cast(SPANS))
     df = df.withColumn("_new", F.filter(outside(F.col("_s_entropy"), F.col("_base")), lambda x: ~x["value"].rlike(ALLOWED)))
-    df = df.withColumn("_new", as_kind(F.col("_new"), "entropy", lambda x: window_entropy(x["value"]) - _threshold(x["value"])))
+    df = df.withColumn("_new", as_kind(F.col("_new"), "entropy", lambda x: window_excess(x["value"])))
     df = df.withColumn("_new", F.filter("_new", lambda x: x["score"] >= 0))
 
     def order(x, y):
