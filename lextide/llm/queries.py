@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lextide.llm import language_id, licenses, near_duplicates, nearest, packing, personal_data, piece_lattice, quality, secret_scan, warc
+from lextide.llm import exact_duplicates, language_id, licenses, near_duplicates, nearest, packing, personal_data, piece_lattice, quality, secret_scan, warc
 from lextide.llm.text_spans import listed
 from lextide.session import scratch_path
 
@@ -87,3 +87,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     warc.write_archives(_table(spark, base_dir, "pages"), folder)
     return warc.read_archives(spark, folder, with_payload=False).drop("url")
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the size of its group of equal texts and the document with the largest id, which stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, base_dir, "documents").select("doc_id", "text"), keep="greatest")
