@@ -173,9 +173,10 @@ def _rare_shingle_pairs(opened: DataFrame, sets: DataFrame, threshold: float) ->
     often shingles occur is counted over all documents in a table of fixed size.
     """
     texts = checkpointed(sets.join(opened.select("id", "component").distinct(), "id"))
-    slots = texts.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", 32 - SLOT_BITS).alias("slot")).count().toPandas()
-    frequency = np.zeros(1 << SLOT_BITS, np.int64)
-    frequency[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+    slots = texts.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", 32 - SLOT_BITS).alias("slot"))
+    slots = slots.agg((4 * F.log2(F.count(F.lit(1)))).cast("int").alias("level")).toArrow()
+    frequency = np.zeros(1 << SLOT_BITS, np.uint8)  # on a logarithmic scale
+    frequency[slots["slot"].to_numpy()] = slots["level"].to_numpy()
 
     def compute(batch: pa.RecordBatch) -> list:
         rare, sizes = [], []
