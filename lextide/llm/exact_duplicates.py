@@ -35,10 +35,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         return F.pmod(F.xxhash64(name), F.lit(pieces))
 
     rows = docs.select(F.col(id_column).alias("id"), (normalise(text) if normalise else text).alias("text"))
-    rows = rows.withColumn("piece", piece_of("id")).repartitionByRange("text", "piece")
+    # Splitters are short: the text's first characters, a hash of all of it, and the piece.
+    rows = rows.select("*", F.substring("text", 1, 32).alias("start"), F.xxhash64("text").alias("hash"), piece_of("id").alias("piece"))
+    rows = rows.repartitionByRange("start", "hash", "piece")
 
     order, best = (F.asc_nulls_last("id"), F.min) if keep == "least" else (F.desc_nulls_last("id"), F.max)
-    run = Window.partitionBy("text", "piece").orderBy(order)
+    run = Window.partitionBy("start", "hash", "piece", "text").orderBy(order)
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = checkpointed(rows.select("id", "piece", F.sha2("text", 256).alias("text_sha256"), F.row_number().over(run).alias("place"), F.count(F.lit(1)).over(whole).alias("size"), F.first("id").over(whole).alias("of_run")))
 
