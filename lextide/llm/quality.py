@@ -24,6 +24,8 @@ from lextide.llm.text_arrays import append_columns, mix, per_row, span_hashes, t
 BUCKET_BITS = 14
 #: Labelled documents that the classifier is fitted and calibrated on.
 MAX_TRAINING_DOCUMENTS = 6000
+#: Parts of that sample; every step of the fitting visits each.
+FITTING_TASKS = 8
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEEP_THRESHOLD = 0.2
@@ -132,7 +134,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_
 
     vector = F.udf(lambda at, values: Vectors.sparse(2 << BUCKET_BITS, at, values), VectorUDT())
     rows = append_columns(texts, "at array<int>, shares array<double>", features, ["_id", "label"])
-    rows = rows.select("_id", "label", vector("at", "shares").alias("features")).persist()
+    rows = rows.repartition(FITTING_TASKS).select("_id", "label", vector("at", "shares").alias("features")).persist()
     apart = F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(5)) == 0
     try:
         if rows.where(~apart).agg(F.count_distinct("label")).first()[0] < 2:
