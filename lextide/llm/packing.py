@@ -1,8 +1,8 @@
 """Packing of tokenised documents into training sequences of a fixed length.
 
 Documents are tokenised and cut into pieces no longer than a sequence.  Shortest-pack-first places
-piece lengths, longest first, into the open packs with the most room, many packs at a time: it works
-on the histogram of lengths, whose size doesn't depend on the number of documents.  The result is a
+piece lengths, longest first, into the open packs with the most room, as many to a pack as it holds and
+many packs at a time: it works on the histogram of lengths, whose size doesn't depend on the number of documents.  The result is a
 list of patterns (the lengths in a pack) with counts.  Pieces find their place by their rank among
 the pieces of their length.
 
@@ -152,24 +152,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
 
 def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Patterns of lengths with the number of packs that have them; together they use up the histogram."""
+    """Patterns of lengths with the number of packs that have them; together they use up the histogram.
+
+    Packs that have the same pattern are filled evenly, and a new pack is opened only when no open one has
+    room for another piece.
+    """
     open_packs: dict[int, list[tuple[list[int], int]]] = defaultdict(list)  # by the room left
+
+    def add(pattern: list[int], packs: int, room: int, length: int, pieces: int) -> None:
+        """Deal pieces of one length to packs of one pattern."""
+        each, more = divmod(pieces, packs)
+        for times, count in ((each + 1, more), (each, packs - more)):
+            if count:
+                open_packs[room - times * length].append((pattern + [length] * times, count))
+
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         for room in sorted((r for r in open_packs if r >= length), reverse=True):
-            while left and open_packs[room]:
-                pattern, count = open_packs[room].pop()
-                used = min(left, count)
-                if count > used:
-                    open_packs[room].append((pattern, count - used))
-                open_packs[room - length].append(([*pattern, length], used))
-                left -= used
-            if not open_packs[room]:
-                del open_packs[room]
             if not left:
                 break
+            for pattern, packs in open_packs.pop(room):
+                placed = min(left, packs * (room // length))
+                add(pattern, packs, room, length, placed)
+                left -= placed
         if left:
-            open_packs[capacity - length].append(([length], left))
+            add([], -(-left // (capacity // length)), capacity, length, left)
     return [pack for packs in open_packs.values() for pack in packs]
 
 

@@ -88,6 +88,15 @@ def test_shortest_pack_first_uses_up_the_histogram():
     assert all(sum(pattern) <= 100 for pattern, _ in patterns)
 
 
+def test_packs_are_full():
+    rng = random.Random(6)
+    for histogram in ({100: 1_000_000}, {n: 10_000 for n in range(20, 61)}, {4096: 50, 3000: 900, 1000: 700, 96: 5000, 5: 4000}, {rng.randrange(1, 4097): rng.randrange(1, 500) for _ in range(1500)}, {1: 5000}):
+        patterns = packing.shortest_pack_first(histogram, 4096)
+        assert {n: sum(count * pattern.count(n) for pattern, count in patterns) for n in histogram} == histogram
+        tokens, packs = sum(n * count for n, count in histogram.items()), sum(count for _, count in patterns)
+        assert max(sum(pattern) for pattern, _ in patterns) <= 4096 and packs <= -(-tokens // 4096) / 0.97 + 1
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.integers(-60, 60, (400, 8))
