@@ -36,8 +36,8 @@ _SYMBOL = np.uint64(16)
 
 
 def letters(text: Column) -> Column:
-    """The text's words in lower case, letters only, after the blank context of the first letter."""
-    only = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
+    """The text's words in lower case, letters and their marks only, after the blank context of the first letter."""
+    only = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{M}]++\p{M}*+)++|^\p{M}++", " ")
     return F.concat(F.lit(" " * ORDER), F.trim(only), F.lit(" "))
 
 
