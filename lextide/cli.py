@@ -63,12 +63,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="output folder or table")
     p.add_argument("--checkpoint", help="checkpoint folder (streaming jobs)")
     p.add_argument("--gazetteer", help="folder holding gazetteer.parquet (place and mention streams)")
-    p.add_argument("--topic", default="stories", help="topic to archive")
+    p.add_argument("--topic", default="stories", help="topic to archive from --input files")
     p.add_argument("--prefix", help="text put before every archived message")
     p.add_argument("--model", help="saved tagger (model-place-totals)")
     p.add_argument("--continuous", action="store_true", help="keep a stream running instead of availableNow")
     p.add_argument("--input-topic", help="read this Kafka topic instead of --input files")
-    p.add_argument("--sink", choices=["parquet", "kafka"], default="parquet",
+    p.add_argument("--sink", choices=["parquet", "messages", "kafka"], default="parquet",
                    help="where topic-place-sliding-counts publishes (--output is a folder or a topic)")
     p.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE",
                    help="Kafka setting, e.g. bootstrap.servers=host:9092 (repeatable)")
@@ -139,7 +139,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         if args.prefix is None:
             raise SystemExit("topic-archive needs --prefix")
         topic = _topic(spark, args, options)
-        query = stream_jobs.topic_archive_job(topic, args.topic, args.prefix, args.output, args.checkpoint,
+        query = stream_jobs.topic_archive_job(topic, args.input_topic or args.topic, args.prefix, args.output, args.checkpoint,
                                               available_now=available_now)
     else:
         gazetteer = read_table(spark, args.gazetteer, "gazetteer")

@@ -16,13 +16,19 @@ scan's stage: no shuffle, no Python, and it works unchanged on streams.  The
 dictionary is bounded (it is checked against ``max_surfaces`` before it is
 collected), so shipping it with the plan is safe at any corpus size.  Larger
 dictionaries are matched by :class:`JoinGazetteerTagger`, which never
-collects them.
+collects them, or on streams, which cannot regroup a record's candidates
+without keeping them in state, by :class:`HashedGazetteerTagger`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from zlib import crc32
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +42,7 @@ from lextide.operators.gazetteer import LABELS, effective_gazetteer
 # such as U+1D400 is rejected like one after an ASCII letter.
 NAME_CHAR = "[\\p{L}\\p{N}_\U0001D400]"
 MAX_PATTERN_SURFACES = 50_000
+MAX_HASHED_SURFACES = 20_000_000  # about 180 MB in every worker
 
 MENTION_TYPE = T.StructType([
     T.StructField("begin_pos", T.IntegerType()),
@@ -251,3 +258,68 @@ class JoinGazetteerTagger:
         chosen = self._chosen(records, keys, text_col)
         return records.select(*keys).join(chosen, keys, "left").select(
             *keys, F.coalesce("mentions", F.array().cast(MENTIONS_TYPE)).alias("mentions"))
+
+
+class HashedGazetteerTagger:
+    """The same mentions as :class:`GazetteerTagger` for a dictionary of up to ``MAX_HASHED_SURFACES``, record by record.
+
+    Every Python worker gets the dictionary once, as sorted 64-bit hashes of
+    its surfaces with their labels: nine bytes a surface.  A table of bits
+    tells which pieces can begin a surface, so most words cost one look-up.
+    """
+
+    def __init__(self, dictionary: DataFrame):
+        if dictionary.count() > MAX_HASHED_SURFACES:
+            raise ValueError(f"the dictionary has more than {MAX_HASHED_SURFACES} surfaces")
+        label = F.array_position(F.array(*map(F.lit, LABELS)), F.col("label")).cast("byte")
+        pieces = F.regexp_extract_all("surface", F.lit(PIECE_PATTERN), 0)
+        digest = F.conv(F.substring(F.sha2("surface", 256), 1, 16), 16, -10).cast("long")
+        rows = dictionary.select(digest.alias("hash"), label.alias("label"), F.crc32(pieces[0]).alias("first"), F.size(pieces).alias("pieces")).toArrow()
+        hashes = rows["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        begins = np.zeros(1 << 24, bool)
+        begins[rows["first"].to_numpy() & 0xFFFFFF] = True
+        table = hashes[order], rows["label"].to_numpy()[order], np.packbits(begins), max(rows["pieces"].to_numpy(), default=0)
+        self._table = dictionary.sparkSession.sparkContext.broadcast(table)
+
+    def mentions(self, text) -> Column:
+        """``array<struct<begin_pos, end_pos, label, surface>>`` in text order; a null text gives an empty array."""
+        table = self._table
+
+        @F.pandas_udf(MENTIONS_TYPE)
+        def tag(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                yield pd.Series([_hashed_mentions(text or "", *table.value) for text in batch], dtype=object)
+
+        return tag(text)
+
+
+_PIECES = re.compile(r"\w+|\W")
+
+
+def _hashed_mentions(text: str, hashes: np.ndarray, labels: np.ndarray, begins: np.ndarray, longest: int) -> list[dict]:
+    found, free = [], 0
+    ends = [m.end() for m in _PIECES.finditer(text)]
+    for i, start in enumerate([0, *ends[:-1]] if ends else []):
+        if start < free:
+            continue
+        slot = crc32(text[start : ends[i]].encode("utf-8", "replace")) & 0xFFFFFF
+        if not begins[slot >> 3] >> (7 - (slot & 7)) & 1:
+            continue
+        if start and _is_name(text[start - 1]):
+            continue
+        for end in reversed(ends[i : i + longest]):
+            if end < len(text) and _is_name(text[end]):
+                continue
+            surface = text[start:end]
+            key = np.uint64(int.from_bytes(sha256(surface.encode("utf-8", "replace")).digest()[:8], "big"))
+            at = int(np.searchsorted(hashes, key))
+            if at < len(hashes) and hashes[at] == key:
+                found.append({"begin_pos": start, "end_pos": end, "label": LABELS[labels[at] - 1], "surface": surface})
+                free = end
+                break
+    return found
+
+
+def _is_name(char: str) -> bool:
+    return char.isalnum() or char == "_"

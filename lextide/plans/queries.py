@@ -404,7 +404,7 @@ def _streamed_places(spark: SparkSession, base_dir: str) -> DataFrame:
     from lextide.streaming import sources
 
     work = scratch_path(spark, "message-places")
-    topic = sources.topic_file_stream(spark, base_dir, name_filter="topic_messages.parquet")
+    topic = sources.topic_table_stream(spark, base_dir)
     stream_jobs.message_places_job(topic, read_table(spark, base_dir, "gazetteer"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema("ts TIMESTAMP, feed STRING, places ARRAY<STRING>").parquet(f"{work}/out")
 
@@ -578,7 +578,7 @@ def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str) -> D
     Runs the arrival-time streaming job over the topic table (read as a file
     stream) with a heartbeat until a batch has run whose watermark lies behind
     the end of every window, stops the job and returns the windows it emitted.  The rows depend on
-    when the job runs; every window is emitted exactly once.
+    when the job runs; every window is emitted exactly once.  A topic without messages has no windows.
     """
     import time
     from datetime import datetime, timedelta, timezone
@@ -587,11 +587,14 @@ def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str) -> D
     from lextide.streaming import jobs as stream_jobs
     from lextide.streaming import sources
 
+    schema = "place STRING, window_start TIMESTAMP, window_end TIMESTAMP, frequency BIGINT, value STRING"
+    if read_table(spark, base_dir, "topic_messages").isEmpty():
+        return spark.createDataFrame([], schema)
     work = scratch_path(spark, "arrival-windows")
     session = spark.newSession()  # every batch visits each part of the state, so there are no more parts than cores
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     session.conf.set("spark.sql.shuffle.partitions", parts)
-    topic = sources.topic_file_stream(session, base_dir, name_filter="topic_messages.parquet")
+    topic = sources.topic_table_stream(session, base_dir)
     query = stream_jobs.topic_place_sliding_processing_time_job(
         topic, read_table(spark, base_dir, "gazetteer"), f"{work}/out", f"{work}/checkpoint")
 
@@ -608,6 +611,4 @@ def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str) -> D
         progressed(lambda p: p.get("eventTime", {}).get("watermark", "") > last_end.isoformat())
     finally:
         query.stop()
-    return spark.read.schema(
-        "place STRING, window_start TIMESTAMP, window_end TIMESTAMP, frequency BIGINT, value STRING"
-    ).parquet(f"{work}/out")
+    return spark.read.schema(schema).parquet(f"{work}/out")

@@ -17,24 +17,17 @@ from lextide.functions.records import decode_place, encode_place
 from lextide.functions.words import words
 from lextide.operators import messages
 from lextide.operators.counting import sliding_windows
-from lextide.operators.tagging import GazetteerTagger, names
+from lextide.operators.tagging import GazetteerTagger, HashedGazetteerTagger, names
 from lextide.streaming import sources
-from lextide.streaming.stateful import stream_count_windows, stream_running_counts
+from lextide.streaming.stateful import stream_count_windows, stream_published_windows, stream_running_counts
 
 MSG_KEY = messages.MESSAGE_KEY
 
 
-def _stream_tagger(gazetteer: DataFrame) -> GazetteerTagger:
-    """A compiled-pattern tagger; streams tag each record where it is read.
-
-    Dictionaries too large to compile are matched by a join and a per-record
-    group, which a stream would have to keep in state; tag those streams in
-    ``foreachBatch`` with the batch operators instead.
-    """
+def _stream_tagger(gazetteer: DataFrame) -> GazetteerTagger | HashedGazetteerTagger:
+    """A tagger that tags each record where it is read, for a dictionary of any size."""
     tagger = GazetteerTagger.from_gazetteer(gazetteer)
-    if not isinstance(tagger, GazetteerTagger):
-        raise ValueError("dictionary too large to compile; tag this stream in foreachBatch")
-    return tagger
+    return tagger if isinstance(tagger, GazetteerTagger) else HashedGazetteerTagger(tagger.dictionary)
 
 
 def _trigger(writer, available_now: bool, interval: str | None = None):
@@ -219,18 +212,25 @@ def topic_place_sliding_counts_job(topic: DataFrame, gazetteer: DataFrame, check
                                    output: str, options: dict[str, str] | None = None, available_now: bool = True):
     """Count place mentions per sliding 5 s window by message time and publish JSON counts.
 
-    A window's count is published whenever it changes, however late the
-    message; the newest count of a window holds.  ``sink`` is ``"kafka"``
-    (``output`` is the topic, ``options`` the client settings) or
+    ``sink`` is ``"kafka"`` (``output`` is the topic, ``options`` the client
+    settings), ``"messages"`` (``output`` is a folder of the same messages) or
     ``"parquet"`` (``output`` is a folder, read with :func:`latest_windows`).
+
+    Readers add messages up, so a window is published once and late mentions
+    as additions to it.  The table gets a window's new count whenever
+    it changes; the newest count of a window holds.
     """
-    places = _message_places(topic, _stream_tagger(gazetteer))
-    counts = sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")]) \
-        .withColumn("value", encode_place("place", "frequency"))
-    if sink == "kafka":
-        writer = sources.kafka_sink(counts, output, options or {}, checkpoint).outputMode("update")
-        return _trigger(writer, available_now).start()
-    return _publish_changes(counts, output, checkpoint, available_now)
+    tagger = _stream_tagger(gazetteer)
+    if sink == "parquet":
+        places = _message_places(topic, tagger)
+        counts = sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")])
+        return _publish_changes(counts.withColumn("value", encode_place("place", "frequency")), output, checkpoint, available_now)
+    mentions = message_records_stream(topic).select("ts", F.inline_outer(tagger.mentions("text")))
+    places = mentions.select("ts", F.when(F.col("label") == "LOCATION", F.col("surface")).alias("place"))
+    published = stream_published_windows(places, "place").withColumn("value", encode_place("place", "frequency"))
+    if sink == "messages":
+        return _parquet_sink(published, output, checkpoint, available_now)
+    return _trigger(sources.kafka_sink(published, output, options or {}, checkpoint), available_now).start()
 
 
 def topic_place_sliding_processing_time_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str,

@@ -17,21 +17,20 @@ TOPIC_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, msg_key BINARY, va
 PLACE_TOPIC_SCHEMA = "topic STRING, part_no INT, msg_offset BIGINT, value BINARY, ts TIMESTAMP"
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
-                name_filter: str | None = None) -> DataFrame:
-    """Parquet files of folder ``path`` as a stream; new files are picked up as they appear.
-
-    ``name_filter`` keeps only files whose name matches a glob, so one table
-    file of a folder of tables can be streamed.
-    """
+def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of folder ``path`` as a stream; new files are picked up as they appear."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(path)
 
 
+def topic_table_stream(spark: SparkSession, base_dir: str, name: str = "topic_messages") -> DataFrame:
+    """The topic records of table ``<base_dir>/<name>.parquet`` as a stream, be the table one file or a folder of files."""
+    # A stream's plain path must be a folder; a pattern, as the braces make it, may also name one file.
+    return file_stream(spark, f"{base_dir.rstrip('/')}/{{{name}}}.parquet", TOPIC_SCHEMA)
+
+
 def line_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
     """Line records (``path, line_no, line``) from Parquet files."""
     return file_stream(spark, path, TEXT_LINES_SCHEMA, **kw)

@@ -16,6 +16,11 @@ For scale:
   step hands out columnar rows that Spark's shuffle writer cannot take
   directly, so they pass through a generator first, which copies them into
   ordinary rows.
+
+Sliding windows that other systems read as messages must add up: a message
+cannot be taken back.  :func:`stream_published_windows` therefore publishes a
+window once, when the watermark has passed its end, and late occurrences
+afterwards as additions of their own.
 """
 
 from __future__ import annotations
@@ -81,6 +86,80 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _pane_counts(key: str):
+    """Occurrences per key and pane in every batch of rows, and a row of its own with the batch's latest time.
+
+    The state step skips rows whose time lies behind the watermark.  Counts
+    carry no time, so late ones reach it; the extra row moves the watermark.
+    """
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = batch.groupby([key, "pane"], as_index=False, sort=False).size().rename(columns={"size": "n"})
+            latest = pd.DataFrame({key: [None], "pane": [0], "n": [0], "seen": [batch["seen"].max()]})
+            yield counts.assign(seen=pd.NaT)
+            yield latest
+    return combine
+
+
+def _window_publisher(panes: int, slide: int):
+    def publish(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, published = {}, 0  # counts by pane; the pane before which all windows that end are published
+        if state.exists:
+            numbers, counts, published = state.get
+            known = dict(zip(numbers, counts))
+        new: dict[int, int] = {}
+        if not state.hasTimedOut:
+            for batch in batches:
+                for pane, n in zip(batch["pane"].tolist(), batch["n"].tolist()):
+                    if n:
+                        new[pane] = new.get(pane, 0) + n
+        passed = max(state.getCurrentWatermarkMs(), 0) // 1000 // slide
+        counts = {pane: known.get(pane, 0) + new.get(pane, 0) for pane in known.keys() | new.keys()}
+        found = []
+        for start in {pane - i for pane in counts for i in range(panes)}:
+            end = start + panes
+            if end <= passed:
+                source = new if end <= published else counts
+                total = sum(source.get(pane, 0) for pane in range(start, end))
+                if total:
+                    found.append((key[0], start * slide, total))
+        left = {pane: n for pane, n in counts.items() if pane + panes > passed}
+        if left:
+            state.update((list(left), list(left.values()), passed))
+            state.setTimeoutTimestamp(max(min(left), passed) * slide * 1000 + slide * 1000)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(found, columns=["key", "start", "frequency"])
+    return publish
+
+
+def stream_published_windows(df: DataFrame, key: str, ts: str = "ts", size: int = 5, slide: int = 1,
+                             delay: str = "5 seconds") -> DataFrame:
+    """Counts per key and sliding window as messages whose sum is right: ``<key>, window_start, window_end, frequency``.
+
+    A window's count is published once, when the watermark (``delay`` behind
+    the latest time) has passed its end.  An occurrence that comes later is
+    published as an addition to its window, so nothing is lost or counted
+    twice.  Windows still open when a run ends are published by a later one.
+    Rows without a key count nowhere but move the watermark.  ``size`` and
+    ``slide`` are seconds, ``size`` a multiple of ``slide``.
+
+    Occurrences are counted once per slide-long pane, and windows are sums of
+    panes, so no row is copied for each window it lies in.  A key's state is
+    its panes of the last windows.
+    """
+    if size % slide:
+        raise ValueError("the size of a window must be a multiple of its slide")
+    panes = df.select(key, F.floor(F.unix_seconds(ts) / slide).alias("pane"), F.col(ts).alias("seen"))
+    counted = panes.mapInPandas(_pane_counts(key), f"{key} STRING, pane BIGINT, n BIGINT, seen TIMESTAMP") \
+        .withWatermark("seen", delay).select(key, "pane", (F.col("n") + F.lit(0)).alias("n"), "seen")
+    found = counted.groupBy(key).applyInPandasWithState(
+        _window_publisher(size // slide, slide), "key STRING, start BIGINT, frequency BIGINT",
+        "panes ARRAY<BIGINT>, counts ARRAY<BIGINT>, published BIGINT", "append", GroupStateTimeout.EventTimeTimeout)
+    return found.select(F.col("key").alias(key), F.timestamp_seconds("start").alias("window_start"),
+                        F.timestamp_seconds(F.col("start") + size).alias("window_end"), "frequency")
+
+
 def stream_running_counts(df: DataFrame, key: str, out_key: str | None = None,
                           chunk: int = CHUNK_ROWS) -> DataFrame:
     """One row per occurrence with the key's running count: ``<key>, frequency, record``."""
