@@ -65,14 +65,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--gazetteer", help="folder holding gazetteer.parquet (place and mention streams)")
     p.add_argument("--topic", default="stories", help="topic to archive from --input files")
     p.add_argument("--prefix", help="text put before every archived message")
-    p.add_argument("--model", help="saved tagger (model-place-totals)")
+    p.add_argument("--model", help="saved tagger (model-place-totals, tag-messages)")
     p.add_argument("--continuous", action="store_true", help="keep a stream running instead of availableNow")
     p.add_argument("--input-topic", help="read this Kafka topic instead of --input files")
     p.add_argument("--sink", choices=["parquet", "messages", "kafka"], default="parquet",
                    help="where topic-place-sliding-counts publishes (--output is a folder or a topic)")
     p.add_argument("--kafka", action="append", default=[], metavar="KEY=VALUE",
                    help="Kafka setting, e.g. bootstrap.servers=host:9092 (repeatable)")
-    p.add_argument("--lexicon", help="folder holding word_clusters.parquet (tag-messages)")
     return p
 
 
@@ -122,9 +121,7 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     elif args.job in ("topic-place-sliding-counts", "topic-place-sliding-arrival", "tag-messages"):
         topic = _topic(spark, args, options)
         if args.job == "tag-messages":
-            lexicon = read_table(spark, args.lexicon, "word_clusters")
-            query = stream_jobs.tag_messages_job(topic, args.model, lexicon, args.output, args.checkpoint,
-                                                 available_now=available_now)
+            query = stream_jobs.tag_messages_job(topic, args.model, args.output, args.checkpoint, available_now=available_now)
         elif args.job == "topic-place-sliding-arrival":
             query = stream_jobs.topic_place_sliding_processing_time_job(
                 topic, read_table(spark, args.gazetteer, "gazetteer"), args.output, args.checkpoint)

@@ -1,165 +1,32 @@
-"""Statistical name tagger: learn token labels from labelled sentences.
+"""Statistical name tagger: learn to find names from labelled sentences.
 
-A dictionary cannot find names it does not list.  This tagger learns, from
-sentences whose tokens are labelled PERSON, ORGANIZATION, LOCATION or O, to
-label every token from its context: the word, its prefixes and suffixes,
-its shape, neighbouring words, words within five positions, and its
-word-cluster number from a lexicon.  Labels come from a multinomial logistic
-regression over hashed features (an MLlib pipeline of a SQL hashing step,
-a vocabulary and the classifier, saved and loaded as a whole).  A span is a maximal run of adjacent tokens with one non-O
-label.
-
-Features are computed per record with array functions, so tagging a corpus
-needs no shuffle except for the few tokens that are predicted as names.
+A dictionary cannot find names it does not list.  This tagger learns from
+sentences whose tokens are labelled PERSON, ORGANIZATION, LOCATION or O, with
+word clusters from a lexicon as a further hint, and tags records of free text
+with the :class:`~lextide.operators.sequence_tagger.SequenceTagger` it fits.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lextide.functions.arrays import running_sums
 from lextide.operators.gazetteer import LABELS
-from lextide.operators.training import label_runs, sentence_check, word_shape
-
-# Token labels by class index; index 0 is "outside any name".
-CLASS_LABELS = ("O", *LABELS)
-NUM_FEATURES = 1 << 16
-CONTEXT = 5
-AFFIX = 6
-
-# A token: a run of letters, numbers and underscore, or any other single
-# character that is not white space.
-TOKEN_PATTERN = "[\\p{L}\\p{N}_]+|[^\\p{L}\\p{N}_\\p{IsWhite_Space}]"
-PIECE_PATTERN = "\\p{IsWhite_Space}*(?:" + TOKEN_PATTERN + ")"
-
-
-def _tagged(prefix: str, values: Column) -> Column:
-    return F.transform(values, lambda v: F.concat(F.lit(prefix), v))
-
+from lextide.operators.sequence_tagger import ROUNDS, SequenceTagger
+from lextide.operators.training import label_runs, sentence_check
+from lextide.session import checkpointed
 
-def with_shapes(df: DataFrame, tokens: str, out: str = "shapes") -> DataFrame:
-    """Add the word shape and the lower-cased form of every token as array columns.
 
-    Each is computed once per record; features only index into them.
-    """
-    return df.withColumn(out, F.transform(F.col(tokens), lambda t: word_shape(t))) \
-        .withColumn("lowers", F.transform(F.col(tokens), lambda t: F.lower(t)))
-
-
-def context_features(tokens: str, shapes: str) -> Column:
-    """``array<array<string>>``: the context features of every token of a record.
-
-    ``tokens`` and ``shapes`` name existing array columns, so each is computed
-    once per record and only indexed per token.
-    """
-    shapes = F.col(shapes)
-    tokens = F.col(tokens)
-    lowers = F.col("lowers")
-    n = F.size(tokens)
-
-    def at(arr, i, edge):
-        return F.when((i >= 0) & (i < n), F.element_at(arr, i + 1)).otherwise(F.lit(edge))
-
-    def affix_features(t):
-        size = F.length(t)
-        parts = []
-        for k in range(1, AFFIX + 1):
-            parts.append(F.when(size >= k, F.concat(F.lit("pre="), t.substr(F.lit(1), F.lit(k)))))
-        for k in range(1, AFFIX + 1):
-            parts.append(F.when(size >= k, F.concat(F.lit("suf="), t.substr(size - k + 1, F.lit(k)))))
-        return F.filter(F.array(*parts), lambda x: x.isNotNull())
-
-    def features(t, i):
-        left = F.slice(lowers, F.greatest(F.lit(1), i - (CONTEXT - 1)), F.least(i, F.lit(CONTEXT)))
-        right = F.slice(lowers, i + 2, F.lit(CONTEXT))
-        single = F.array(
-            F.lit("bias"),
-            F.concat(F.lit("w="), t),
-            F.concat(F.lit("lw="), F.element_at(lowers, i + 1)),
-            F.concat(F.lit("sh="), F.element_at(shapes, i + 1)),
-            F.concat(F.lit("p="), at(lowers, i - 1, "<s>")),
-            F.concat(F.lit("n="), at(lowers, i + 1, "</s>")),
-            F.concat(F.lit("p2="), at(lowers, i - 2, "<s>")),
-            F.concat(F.lit("n2="), at(lowers, i + 2, "</s>")),
-            F.concat(F.lit("psh="), at(shapes, i - 1, "<s>")),
-            F.concat(F.lit("nsh="), at(shapes, i + 1, "</s>")),
-            F.concat(F.lit("sh+psh="), F.element_at(shapes, i + 1), F.lit("|"), at(shapes, i - 1, "<s>")),
-            F.concat(F.lit("sh+nsh="), F.element_at(shapes, i + 1), F.lit("|"), at(shapes, i + 1, "</s>")),
-            F.concat(F.lit("first="), (i == 0).cast("string")),
-        )
-        return F.concat(
-            single,
-            affix_features(t),
-            _tagged("L=", left),
-            _tagged("R=", right),
-        )
-
-    return F.transform(tokens, features)
-
-
-# Features that describe the word itself rather than its context.
-IDENTITY_FEATURE = "\\A(?:w|lw|pre|suf)="
-
-
-def _with_cluster_features(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Join each token's cluster (lexicon: fixed size) and add cluster features.
-
-    ``lc=`` is the cluster of the lower-cased token: a capitalised common
-    word (``His`` at the start of a sentence) has one, a name usually not.
-    """
-    lower_lexicon = lexicon.select(F.col("token").alias("_lc_token"), F.col("cluster").alias("_lc_cluster"))
-    joined = token_rows.join(lexicon.select("token", "cluster"), "token", "left") \
-        .join(lower_lexicon, F.lower(F.col("token")) == F.col("_lc_token"), "left").drop("_lc_token")
-    capital = F.col("token").rlike("\\A\\p{Lu}")
-    extra = F.array(
-        F.concat(F.lit("c="), F.coalesce(F.col("cluster").cast("string"), F.lit("none"))),
-        F.concat(F.lit("cap_unknown="), (capital & F.col("cluster").isNull()).cast("string")),
-        F.concat(F.lit("lc="), F.coalesce(F.col("_lc_cluster").cast("string"), F.lit("none"))),
-    )
-    return joined.withColumn("features_raw", F.concat("features_raw", extra)).drop("_lc_cluster")
-
-
-def _as_unknown_word(token_rows: DataFrame) -> DataFrame:
-    """The same tokens seen as words the model has never met.
-
-    Identity and cluster features are replaced by an unknown-word marker, so
-    the model also learns to label a token from its shape and context alone,
-    which is all it has for names that occur only in new text.
-    """
-    capital = F.col("token").rlike("\\A\\p{Lu}")
-    context = F.filter("features_raw", lambda f: ~f.rlike(IDENTITY_FEATURE) & ~f.startswith("c=")
-                       & ~f.startswith("cap_unknown=") & ~f.startswith("lc="))
-    return token_rows.withColumn("features_raw", F.concat(context, F.array(
-        F.lit("unknown_word"), F.lit("c=none"), F.lit("lc=none"),
-        F.concat(F.lit("cap_unknown="), capital.cast("string")))))
-
-
-def sentence_token_rows(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Feature rows of labelled sentences: ``sent_id, subset, tok_no, token, label, features_raw``."""
-    per_sentence = tokens.groupBy("sent_id").agg(
-        F.sort_array(F.collect_list(F.struct("tok_no", "token", "label", "subset"))).alias("rows"))
-    per_sentence = with_shapes(per_sentence.withColumn("toks", F.col("rows.token")), "toks")
-    with_feats = per_sentence.select(
-        "sent_id", "rows", context_features("toks", "shapes").alias("feats"))
-    exploded = with_feats.select(
-        "sent_id", F.posexplode_outer(F.arrays_zip(F.col("rows"), F.col("feats"))).alias("i", "z"))
-    rows = exploded.select(
-        "sent_id", F.col("z.rows.tok_no").alias("tok_no"), F.col("z.rows.token").alias("token"),
-        F.col("z.rows.label").alias("label"), F.col("z.rows.subset").alias("subset"),
-        F.col("z.feats").alias("features_raw"))
-    return _with_cluster_features(rows, lexicon)
-
-
-# Feature strings are hashed into a fixed number of buckets, which bounds the
-# model's size whatever the training data; the vocabulary then indexes only
-# buckets seen in training, so the fitted coefficients stay dense and small.
-_FEATURE_IDS_SQL = (
-    "SELECT *, transform(features_raw, f -> CAST(pmod(hash(f), %d) AS STRING)) AS feature_ids "
-    "FROM __THIS__" % NUM_FEATURES)
+def sentence_records(tokens: DataFrame) -> DataFrame:
+    """``sent_id, line, tokens, mentions``: sentences as text, with the places of their tokens and names."""
+    rows = tokens.groupBy("sent_id").agg(F.sort_array(F.collect_list(F.struct("tok_no", "token", "label", "subset"))).alias("rows"))
+    rows = rows.withColumn("_sizes", F.transform("rows", lambda t: F.length(t["token"]) + 1)).withColumn("_ends", running_sums(F.col("_sizes")))
+    placed = F.zip_with("rows", "_ends", lambda t, end: F.struct(
+        (end - 1 - F.length(t["token"])).alias("begin_pos"), (end - 1).alias("end_pos"), t["label"].alias("label"),
+        t["tok_no"].alias("tok_no"), t["token"].alias("token"), t["subset"].alias("subset")))
+    return rows.select("sent_id", F.array_join("rows.token", " ").alias("line"), placed.alias("tokens")) \
+        .withColumn("mentions", F.filter("tokens", lambda t: t["label"].isin(*LABELS)))
 
 
 def _capitalised_openings(tokens: DataFrame) -> DataFrame:
@@ -179,72 +46,45 @@ def _capitalised_openings(tokens: DataFrame) -> DataFrame:
         "label", "subset")
 
 
-def _label_index(label: Column) -> Column:
-    expr = F.lit(None).cast("double")
-    for i, name in enumerate(CLASS_LABELS):
-        expr = F.when(label == name, F.lit(float(i))).otherwise(expr)
-    return expr
-
-
-def _index_label(prediction: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in CLASS_LABELS]), prediction.cast("int") + 1)
+def _valid(tokens: DataFrame, subset: str) -> DataFrame:
+    valid = sentence_check(tokens).where("valid").select("sent_id")
+    return tokens.join(valid, "sent_id", "left_semi").where(F.col("subset") == subset)
 
 
-def fit_tagger(tokens: DataFrame, lexicon: DataFrame, max_iter: int = 20,
-               reg_param: float = 3e-3) -> PipelineModel:
-    """Fit on the valid ``train`` sentences of a labelled token table.
-
-    Every training token is used twice: as written, and as an unknown word
-    (see :func:`_as_unknown_word`).
-    """
-    check = sentence_check(tokens)
-    valid = tokens.join(check.where("valid").select("sent_id"), "sent_id", "left_semi")
-    train_tokens = valid.where(F.col("subset") == "train")
-    rows = sentence_token_rows(train_tokens, lexicon)
-    capitalised = sentence_token_rows(_capitalised_openings(train_tokens), lexicon)
-    train = rows.unionByName(_as_unknown_word(rows)).unionByName(capitalised) \
-        .withColumn("label_index", _label_index(F.col("label")))
-    pipeline = Pipeline(stages=[
-        SQLTransformer(statement=_FEATURE_IDS_SQL),
-        CountVectorizer(inputCol="feature_ids", outputCol="features", binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                           maxIter=max_iter, regParam=reg_param),
-    ])
-    return pipeline.fit(train)
+def fit_tagger(tokens: DataFrame, lexicon: DataFrame, rounds: int = ROUNDS) -> SequenceTagger:
+    """Fit on the valid ``train`` sentences of a labelled token table."""
+    train = _valid(tokens, "train")
+    sentences = sentence_records(train.unionByName(_capitalised_openings(train).select(train.columns)))
+    return SequenceTagger.fit(checkpointed(sentences.select("line", "mentions")), rounds=rounds, lexicon=lexicon)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(model: SequenceTagger, path: str) -> None:
     """Save a fitted tagger; an existing path is an error, never replaced."""
-    model.write().save(path)
+    model.save(SparkSession.active(), path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> SequenceTagger:
+    return SequenceTagger.load(SparkSession.active(), path)
 
 
-def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted``, the label the fitted pipeline gives each token row.
+def _predicted_tokens(model: SequenceTagger, tokens: DataFrame) -> DataFrame:
+    """The tokens with ``predicted``, the label of the span that they begin in."""
+    sentences = sentence_records(tokens)
+    spans = model.tag(sentences, ["sent_id"]).groupBy("sent_id").agg(F.collect_list(F.struct("begin_pos", "end_pos", "label")).alias("spans"))
+    rows = sentences.join(spans, "sent_id", "left").select("sent_id", "spans", F.explode_outer("tokens").alias("t"))
+    around = F.filter("spans", lambda s: (s["begin_pos"] <= F.col("t.begin_pos")) & (F.col("t.begin_pos") < s["end_pos"]))
+    return rows.select("sent_id", "t.subset", "t.tok_no", "t.token", F.coalesce(F.try_element_at(around, F.lit(1))["label"], F.lit("O")).alias("predicted"))
 
-    Features are hashed into a bounded number of buckets and indexed by the
-    fitted vocabulary, so the classifier's coefficients are a small dense
-    matrix and scoring a token costs time in proportion to its own features.
-    """
-    out = model.transform(rows)
-    return out.withColumn("predicted", _index_label(F.col("prediction"))) \
-        .drop("feature_ids", "features", "rawPrediction", "probability", "prediction")
 
-
-def evaluate(model: PipelineModel, tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def evaluate(model: SequenceTagger, tokens: DataFrame) -> DataFrame:
     """Span precision, recall and F1 per label on the valid ``test`` sentences.
 
     A predicted span is correct when sentence, first token, end token and
     label all equal those of a gold span.
     """
-    check = sentence_check(tokens)
-    valid = tokens.join(check.where("valid").select("sent_id"), "sent_id", "left_semi")
-    test = valid.where(F.col("subset") == "test")
+    test = _valid(tokens, "test")
     gold = label_runs(test, "label").select("sent_id", "begin_tok", "end_tok", "label")
-    predicted_tokens = _predict(model, sentence_token_rows(test, lexicon))
+    predicted_tokens = _predicted_tokens(model, test)
     predicted = label_runs(predicted_tokens, "predicted").select("sent_id", "begin_tok", "end_tok", "label")
     correct = predicted.join(gold, ["sent_id", "begin_tok", "end_tok", "label"], "left_semi")
     labels = tokens.sparkSession.createDataFrame([(x,) for x in LABELS], "label STRING")
@@ -265,47 +105,6 @@ def evaluate(model: PipelineModel, tokens: DataFrame, lexicon: DataFrame) -> Dat
     return m.withColumn("f1", f1)
 
 
-def record_tokens(records: DataFrame, keys: list[str], text_col: str) -> DataFrame:
-    """Token rows of free text with offsets and features.
-
-    ``keys..., idx, token, piece, begin_pos, end_pos, features_raw``, where
-    ``piece`` is the token with the white space before it.  Offsets are
-    running sums of piece lengths; features are computed before the explode
-    so no row carries its whole record.
-    """
-    text = F.col(text_col)
-    toks = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-    pieces = F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
-    staged = records.select(*keys, toks.alias("toks"), pieces.alias("pieces")).where(F.size("toks") > 0)
-    staged = staged.withColumn("_lens", F.transform("pieces", lambda p: F.length(p)))
-    staged = with_shapes(staged.withColumn("ends", running_sums(F.col("_lens"))), "toks")
-    staged = staged.select(*keys, F.arrays_zip(
-        F.col("toks").alias("token"), F.col("pieces").alias("piece"), F.col("ends").alias("end_pos"),
-        context_features("toks", "shapes").alias("features_raw")).alias("z"))
-    rows = staged.select(*keys, F.posexplode_outer("z").alias("idx", "t")).select(
-        *keys, "idx", "t.token", "t.piece",
-        (F.col("t.end_pos") - F.length("t.token")).alias("begin_pos"), "t.end_pos", "t.features_raw")
-    return rows
-
-
-def tag_records(model: PipelineModel, records: DataFrame, lexicon: DataFrame, keys: list[str],
-                text_col: str = "line") -> DataFrame:
-    """Spans ``keys..., begin_pos, end_pos, label, surface`` found by the model.
-
-    Only tokens predicted as names are shuffled (by record) to join runs of
-    adjacent tokens with one label into spans.
-    """
-    rows = _with_cluster_features(record_tokens(records, keys, text_col), lexicon)
-    names = _predict(model, rows).where(F.col("predicted") != "O") \
-        .select(*keys, "idx", "piece", "token", "begin_pos", "end_pos", F.col("predicted").alias("label"))
-    w = Window.partitionBy(*keys, "label").orderBy("idx")
-    islands = names.withColumn("_island", F.col("idx") - F.row_number().over(w))
-    spans = islands.groupBy(*keys, "label", "_island").agg(
-        F.min("begin_pos").alias("begin_pos"), F.max("end_pos").alias("end_pos"),
-        F.sort_array(F.collect_list(F.struct("idx", "piece", "token"))).alias("_parts"))
-    first = F.element_at(F.col("_parts"), 1)
-    joined = F.array_join(F.col("_parts.piece"), "")
-    lead = F.length(first["piece"]) - F.length(first["token"])
-    surface = joined.substr(lead + 1, F.length(joined) - lead)
-    return spans.select(*keys, F.col("begin_pos").cast("int"), F.col("end_pos").cast("int"),
-                        "label", surface.alias("surface"))
+def tag_records(model: SequenceTagger, records: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
+    """Spans ``keys..., begin_pos, end_pos, label, surface`` found by the model, without a shuffle."""
+    return model.tag(records, keys, text_col)

@@ -507,17 +507,48 @@ def _fit(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
 def tagger_fit_evaluate(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the name tagger on valid training sentences, save it, score it on test sentences."""
     from lextide.operators import name_model
-    tokens = read_table(spark, base_dir, "tagged_tokens")
-    lexicon = read_table(spark, base_dir, "word_clusters")
-    return name_model.evaluate(name_model.load_model(_fit(spark, base_dir, model_path)), tokens, lexicon)
+    return name_model.evaluate(name_model.load_model(_fit(spark, base_dir, model_path)), read_table(spark, base_dir, "tagged_tokens"))
+
+
+def tagger_domain_training(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the name tagger on the text files, labelled by the gazetteer, and score it on names it has not met.
+
+    Every fifth gazetteer entry is held out: lines that mention one of these
+    names test the tagger, all others train it.  Per label: held-out mentions,
+    spans found in the test lines, mentions whose place was found, and those
+    whose label was right, too.  With ``model_path``, the tagger is saved
+    there, for :func:`tagger_tag_lines` and the other taggers to use.
+    """
+    from lextide.operators.sequence_tagger import SequenceTagger
+    from lextide.session import checkpointed
+
+    gazetteer = read_table(spark, base_dir, "gazetteer")
+    held_out = effective_gazetteer(gazetteer).where("entry_id % 5 = 0").select("surface")
+    tagger = GazetteerTagger.from_gazetteer(gazetteer)
+    lines = checkpointed(tagger.record_mentions(distinct_lines(_text_lines(spark, base_dir)), [*LINE_KEY, "line"], "line"))
+    gold = lines.select(*LINE_KEY, F.inline_outer("mentions")).join(held_out, "surface", "left_semi")
+    tested = gold.select(*LINE_KEY).distinct()
+    model = SequenceTagger.fit(lines.join(tested, LINE_KEY, "left_anti"))
+    if model_path:
+        model.save(spark, model_path)
+
+    place = [*LINE_KEY, "begin_pos", "end_pos"]
+    spans = model.tag(lines.join(tested, LINE_KEY, "left_semi"), LINE_KEY).select(*place, F.col("label").alias("found"))
+    matched = gold.select(*place, "label").join(spans, place, "left")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    counts = matched.select("label", one.alias("gold"), none.alias("spans"), F.col("found").isNotNull().cast("bigint").alias("located"),
+                            F.coalesce(F.col("found") == F.col("label"), F.lit(False)).cast("bigint").alias("correct"))
+    counts = counts.union(spans.select("found", none, one, none, none)) \
+        .union(spark.range(1).select(F.explode(F.array(*map(F.lit, LABELS))), none, none, none, none))
+    totals = counts.groupBy("label").agg(*(F.sum(c).alias(c) for c in ("gold", "spans", "located", "correct")))
+    return totals.withColumn("recall", F.when(F.col("gold") > 0, F.col("correct") / F.col("gold")).otherwise(0.0))
 
 
 def tagger_tag_lines(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Name spans of every distinct line found by the saved tagger."""
     from lextide.operators import name_model
     lines = distinct_lines(_text_lines(spark, base_dir, spread=False))
-    return name_model.tag_records(_model(spark, base_dir, model_path), lines,
-                                  read_table(spark, base_dir, "word_clusters"), LINE_KEY)
+    return name_model.tag_records(_model(spark, base_dir, model_path), lines, LINE_KEY)
 
 
 def model_place_totals(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -568,8 +599,7 @@ def tagger_tag_messages(spark: SparkSession, base_dir: str, model_path: str | No
     """Name spans of every distinct message of the text topics found by the saved tagger."""
     from lextide.operators import name_model
     records = messages.distinct_messages(_message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "text"))
-    return name_model.tag_records(_model(spark, base_dir, model_path), records,
-                                  read_table(spark, base_dir, "word_clusters"), MSG_KEY, text_col="text")
+    return name_model.tag_records(_model(spark, base_dir, model_path), records, MSG_KEY, text_col="text")
 
 
 def topic_place_sliding_processing_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -288,7 +288,7 @@ def published_place_sliding_sums_job(place_topic: DataFrame, output_dir: str, ch
     return _publish_changes(sums, output_dir, checkpoint, available_now)
 
 
-def tag_messages_job(topic: DataFrame, model_path: str, lexicon: DataFrame, table_dir: str, checkpoint: str,
+def tag_messages_job(topic: DataFrame, model_path: str, table_dir: str, checkpoint: str,
                      available_now: bool = True):
     """Tag every distinct message with the saved statistical tagger and append spans to a table.
 
@@ -302,7 +302,7 @@ def tag_messages_job(topic: DataFrame, model_path: str, lexicon: DataFrame, tabl
     records = message_records_stream(topic).select(*MSG_KEY, "text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spans = name_model.tag_records(model, batch, lexicon, MSG_KEY, text_col="text")
+        spans = name_model.tag_records(model, batch, MSG_KEY, text_col="text")
         spans.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_dir)
 

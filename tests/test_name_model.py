@@ -1,10 +1,14 @@
 """Statistical tagger: laws of its spans and held-out accuracy."""
 
+import itertools
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lextide.operators import name_model
+from lextide.operators.sequence_tagger import best_sequences
+from lextide.plans import queries as q
 from lextide.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -12,7 +16,7 @@ from tests.conftest import data_root
 def test_spans_keep_their_laws(spark, sf_mid, scratch):
     tokens = read_table(spark, sf_mid, "tagged_tokens")
     lexicon = read_table(spark, sf_mid, "word_clusters")
-    model = name_model.fit_tagger(tokens, lexicon, max_iter=15)
+    model = name_model.fit_tagger(tokens, lexicon)
     name_model.save_model(model, f"{scratch}/model")
     model = name_model.load_model(f"{scratch}/model")
     # Made-up lines, including empty, blank and emoji-led ones.
@@ -21,7 +25,7 @@ def test_spans_keep_their_laws(spark, sf_mid, scratch):
         ("f", 3, "😀 Nobody at Braendzuth Bank had heard of Garnerk Casthaes."), ("f", 4, None),
         ("f", 5, "They walked from Pustkaethy to Flurdomlaem in two days.")],
         "path string, line_no int, line string")
-    spans = name_model.tag_records(model, lines, lexicon, ["path", "line_no"])
+    spans = name_model.tag_records(model, lines, ["path", "line_no"])
     rows = spans.join(lines, ["path", "line_no"]).collect()
     assert rows, "the tagger finds names in template sentences"
     for r in rows:
@@ -33,7 +37,7 @@ def test_spans_keep_their_laws(spark, sf_mid, scratch):
         prev = by_line.get(r.line_no)
         assert prev is None or prev <= r.begin_pos
         by_line[r.line_no] = r.end_pos
-    again = name_model.tag_records(model, lines.repartition(3), lexicon, ["path", "line_no"])
+    again = name_model.tag_records(model, lines.repartition(3), ["path", "line_no"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, spans.collect()))
 
 
@@ -44,9 +48,37 @@ def test_held_out_f1_on_the_large_training_set(spark, scratch):
     train = tokens.where(F.col("subset") == "train").select("sent_id").distinct().count()
     assert train >= 1000
     model = name_model.fit_tagger(tokens, lexicon)
-    metrics = name_model.evaluate(model, tokens, lexicon).collect()
+    metrics = name_model.evaluate(model, tokens).collect()
     correct = sum(r.correct for r in metrics)
     predicted = sum(r.predicted for r in metrics)
     gold = sum(r.gold for r in metrics)
     precision, recall = correct / predicted, correct / gold
     assert 2 * precision * recall / (precision + recall) >= 0.5
+
+
+def test_label_sequences_are_the_most_probable_ones():
+    rng = np.random.default_rng(2)
+    sizes = [3, 0, 1, 5, 4, 0]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    scores, before = rng.normal(size=(first[-1], 4)) * 2, rng.normal(size=(5, 4)) * 2
+    labels = best_sequences(scores, before, first)
+
+    def chance(record, path):
+        total, last = 0.0, 4
+        for token, label in zip(scores[first[record] : first[record + 1]], path):
+            weights = token + before[last]
+            total, last = total + weights[label] - np.log(np.exp(weights).sum()), label
+        return total
+
+    for record, size in enumerate(sizes):
+        best = max(itertools.product(range(4), repeat=size), key=lambda path: chance(record, path))
+        assert tuple(labels[first[record] : first[record + 1]]) == best
+
+
+def test_names_of_real_lines_that_no_list_holds(spark, sf_mid, scratch):
+    rows = q.tagger_domain_training(spark, sf_mid, f"{scratch}/model").collect()
+    assert sorted(r.label for r in rows) == ["LOCATION", "ORGANIZATION", "PERSON"]
+    assert all(r.correct <= r.located <= r.gold and r.correct <= r.spans for r in rows)
+    assert sum(r.located for r in rows) >= 0.5 * sum(r.gold for r in rows)
+    agreement = q.tagger_gazetteer_agreement(spark, sf_mid, f"{scratch}/model").collect()
+    assert sum(r.matching for r in agreement) >= 0.8 * sum(r.model_spans for r in agreement)

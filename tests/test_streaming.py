@@ -126,14 +126,13 @@ def test_message_place_running_counts_stream_equals_batch(spark, sf_small, scrat
 def test_tag_messages_stream_appends_spans_once(spark, sf_small, sf_mid, scratch):
     from lextide.operators import name_model
     model = name_model.fit_tagger(read_table(spark, sf_mid, "tagged_tokens"),
-                                  read_table(spark, sf_mid, "word_clusters"), max_iter=5)
+                                  read_table(spark, sf_mid, "word_clusters"), rounds=2)
     name_model.save_model(model, f"{scratch}/model")
-    lexicon = read_table(spark, sf_small, "word_clusters")
     _topic_in_steps(spark, sf_small, scratch, lambda t: jobs.tag_messages_job(
-        t, f"{scratch}/model", lexicon, f"{scratch}/spans", f"{scratch}/cp"))
+        t, f"{scratch}/model", f"{scratch}/spans", f"{scratch}/cp"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/spans").drop("batch_id").collect())
     records = q.topic_message_records(spark, sf_small).select("topic", "part_no", "msg_offset", "text")
-    want = name_model.tag_records(name_model.load_model(f"{scratch}/model"), records, lexicon,
+    want = name_model.tag_records(name_model.load_model(f"{scratch}/model"), records,
                                   ["topic", "part_no", "msg_offset"], text_col="text")
     assert got == sorted(tuple(r) for r in want.collect())
 
