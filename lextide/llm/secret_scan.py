@@ -1,10 +1,11 @@
 """Secrets in texts: assigned credentials, access keys, long hex strings and strings of high entropy.
 
 Candidate strings are runs of letters, digits and the signs of base64 that mix letters and digits.
-A window slides over each, keeping counts of its characters, and its Shannon entropy follows from
-the counts as one character enters and one leaves.  Each window is held against the threshold of its
-own characters, so that a name or path before a key does not hide it.  Known harmless forms are on an allow-list.  Everything
-runs on DataFrame functions.
+A window slides over each, and its Shannon entropy follows from the counts of the character that
+enters and of the one that leaves.  Each window is held against the threshold of its
+own characters, so that a name or path before a key does not hide it.  Known harmless forms are on an
+allow-list and are taken out of a string before the window slides over the rest.  Everything runs on
+DataFrame functions.
 
 A null text counts as empty and has no spans.  Offsets count code points, ends are exclusive.
 """
@@ -22,13 +23,10 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: Bits per character that a window must reach.  The lower ones hold for windows of letters and digits, with both in them.
 MIN_ENTROPY = {"hex": 3.0, "alphanumeric": 3.7, "any": 3.9}
-#: Characters whose last place tells what a window consists of.
-_LAST = {"digit": "[0-9]", "letter": "[A-Za-z]", "beyond_f": "[G-Zg-z]", "sign": "[^0-9A-Za-z]"}
 #: Harmless strings that look random: UUIDs, dates with times, counting sequences, placeholders.
-ALLOWED = r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9-]*|0123456789|abcdefgh|example|placeholder|xxxx"
+ALLOWED = r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9-]*|0123456789|abcdefgh[i-z]*|example|placeholder|xxxx+"
 
 _ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _RUN = "[A-Za-z0-9+/_=-]"
 _PATTERNS = {
     "assign": _ASSIGN,
@@ -39,30 +37,37 @@ _PATTERNS = {
 
 
 def window_excess(value: Column, window: int = WINDOW) -> Column:
-    """The most bits per character by which any window's Shannon entropy exceeds the threshold of its characters."""
+    """The most bits per character by which any window's Shannon entropy exceeds the threshold of its characters.
+
+    The sum of n log n over a window's characters changes only by the one that enters and the one that leaves;
+    their counts are taken from the characters between them.  The work per character is the same in runs of any length.
+    """
     weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
-    empty = F.array_repeat(F.lit(0), len(_ALPHABET) + 1)
-    start = F.struct(empty.alias("counts"), F.lit(0.0).alias("sum"), F.lit(-9.0).alias("best"), *(F.lit(-window).alias(n) for n in _LAST))
-
-    def place(i):
-        return F.instr(F.lit(_ALPHABET), F.substring(value, i, F.lit(1)))
-
-    def moved(state, at, by: int):
-        count = F.get(state["counts"], at)
-        counts = F.transform(state["counts"], lambda n, i: F.when(i == at, n + by).otherwise(n))
-        return F.struct(counts.alias("counts"), (state["sum"] + F.get(weights, count + by) - F.get(weights, count)).alias("sum"), state["best"].alias("best"), *(state[n].alias(n) for n in _LAST))
-
-    def step(state, i):
-        state = F.when(i > window, moved(state, place(i - window), -1)).otherwise(state)
-        state = moved(state, place(i), 1)
-        char = F.substring(value, i, F.lit(1))
-        last = {n: F.when(char.rlike(chars), i).otherwise(state[n]) for n, chars in _LAST.items()}
-        has = {n: i - last[n] < window for n in _LAST}
+    # What a window consists of follows from the last place of a digit, a letter, one beyond F, and a sign.
+    last = {"digit": lambda c: c < 58, "letter": lambda c: c >= 65, "beyond_f": lambda c: (c > 102) | c.between(71, 90), "sign": lambda c: c.isin(*map(ord, "+/_=-"))}
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(-9.0).alias("best"), *(F.lit(-window).alias(n) for n in last))
+
+    def best(state, end):
+        """The best window so far, with the one before place `end`."""
+        has = {n: end - state[n] <= window for n in last}
         least = F.when(has["sign"] | ~has["digit"] | ~has["letter"], MIN_ENTROPY["any"]).when(has["beyond_f"], MIN_ENTROPY["alphanumeric"]).otherwise(MIN_ENTROPY["hex"])
-        excess = F.lit(math.log2(window)) - state["sum"] / window - least
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), F.when(i >= window, F.greatest(state["best"], excess)).otherwise(state["best"]).alias("best"), *(last[n].alias(n) for n in _LAST))
+        return F.when(end >= window, F.greatest(state["best"], F.lit(math.log2(window)) - state["sum"] / window - least)).otherwise(state["best"])
+
+    def excess(codes):
+        def change(i, code):
+            """What one more `code` adds to the sum of the characters between."""
+            between = F.slice(codes, F.greatest(i - window + 2, F.lit(1)), F.least(i, F.lit(window - 1)))
+            return F.element_at(F.transform(F.array(F.size(F.filter(between, lambda c: c == code))), lambda n: F.get(weights, n + 1) - F.get(weights, n)), 1)
+
+        def step(state, i):
+            code = F.get(codes, i)
+            left = F.when(i >= window, change(i, F.get(codes, i - window))).otherwise(0.0)
+            return F.struct((state["sum"] + change(i, code) - left).alias("sum"), best(state, i).alias("best"), *(F.when(is_one(code), i).otherwise(state[n]).alias(n) for n, is_one in last.items()))
+
+        return F.when(F.size(codes) >= window, F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda state: best(state, F.size(codes)))).otherwise(-9.0)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+    codes = F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.ascii(c))
+    return F.element_at(F.transform(F.array(codes), excess), 1)  # a list of one, so that the codes are made once
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -74,8 +79,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     assigned = F.filter("_s_assign", lambda x: F.length(F.regexp_extract(x["value"], _ASSIGN, 2)) >= 12)
     base = F.concat(as_kind(assigned, "assign", lambda x: 1), as_kind(F.col("_s_access"), "access", lambda x: 1), as_kind(F.col("_s_hex"), "hex", lambda x: 1))
     df = df.withColumn("_base", base.cast(SPANS))
-    df = df.withColumn("_new", F.filter(outside(F.col("_s_entropy"), F.col("_base")), lambda x: ~x["value"].rlike(ALLOWED)))
-    df = df.withColumn("_new", as_kind(F.col("_new"), "entropy", lambda x: window_excess(x["value"])))
+    df = df.withColumn("_new", outside(F.col("_s_entropy"), F.col("_base")))
+    df = df.withColumn("_new", as_kind(F.col("_new"), "entropy", lambda x: window_excess(F.regexp_replace(x["value"], ALLOWED, ""))))
     df = df.withColumn("_new", F.filter("_new", lambda x: x["score"] >= 0))
 
     def order(x, y):
