@@ -21,18 +21,21 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lextide.llm.text_arrays import bound_batches
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 << 20
-#: Payload bytes of a shard, about, and the most shards there are.
-SHARD_BYTES, MAX_SHARDS = 64 << 20, 2000
+#: Payload bytes of a shard, about, and the most shards there are; beyond 6 TB shards grow, to 1 GB at 100 TB.
+SHARD_BYTES, MAX_SHARDS = 64 << 20, 100_000
+#: Borders that are searched together, and the most tasks that read archives.
+BORDERS_TOGETHER, MAX_READERS = 300, 50_000
 #: Page ids that the shards' borders are chosen from, for each shard.
 IDS_PER_SHARD = 100
 
@@ -83,14 +86,29 @@ class _Archive:
         return pa.RecordBatch.from_arrays([pa.array([x]) for x in (self.name, self.temporary, self.records, self.bytes, self._hash.hexdigest())], names=["name", "temporary", "records", "bytes", "sha256"])
 
 
-def _borders(pages: DataFrame, count: int, size: int) -> list[int]:
+def _borders(pages: DataFrame, count: int, size: int) -> np.ndarray:
     """Ids at which new shards begin: even steps through a sample drawn by a hash of the ids."""
     shards = min(-(-size // SHARD_BYTES), MAX_SHARDS)
     if shards < 2:
-        return []
+        return np.zeros(0, np.int64)
     share = max(1, count // (shards * IDS_PER_SHARD))
-    ids = sorted(r[0] for r in pages.where(F.pmod(F.xxhash64("page_id"), F.lit(share)) == 0).select("page_id").collect())
-    return sorted({ids[len(ids) * i // shards] for i in range(1, shards)}) if ids else []
+    ids = np.sort(pages.where(F.pmod(F.xxhash64("page_id"), F.lit(share)) == 0).select("page_id").toArrow()["page_id"].to_numpy())
+    return np.unique(ids[len(ids) * np.arange(1, shards) // shards]) if len(ids) else ids
+
+
+def _shard(borders: np.ndarray) -> Column:
+    """How many borders a page's id has reached: first in steps of many borders, then one by one."""
+    if not len(borders):
+        return F.lit(0)
+
+    def listed(numbers: np.ndarray) -> Column:  # one constant, however many numbers there are
+        return F.split(F.lit(",".join(map(str, numbers.tolist()))), ",").cast("array<long>")
+
+    def reached(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda x: x <= F.col("page_id")))
+
+    passed = F.greatest(reached(listed(borders[::BORDERS_TOGETHER])) - 1, F.lit(0)) * BORDERS_TOGETHER
+    return passed + reached(F.slice(listed(borders), passed + 1, F.lit(BORDERS_TOGETHER)))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -106,8 +124,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
     # A revisiting page's mark sorts right before the page, so the pages need no join and move once.
     rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to"))
-    borders = F.array(*map(F.lit, _borders(digests, count, size))).cast("array<long>")
-    rows = rows.withColumn("shard", F.size(F.filter(borders, lambda x: x <= F.col("page_id"))))
+    rows = rows.withColumn("shard", _shard(_borders(digests, count, size)))
     rows = rows.repartitionByRange("shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,4 +202,4 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                     yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("name")
-    return manifest.repartition("name").mapInPandas(read, schema)
+    return manifest.repartition(max(1, min(manifest.count(), MAX_READERS))).mapInPandas(read, schema)

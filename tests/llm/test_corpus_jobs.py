@@ -128,3 +128,9 @@ def test_archives_give_the_pages_back(spark, scratch):
     assert rows[5].url is None
     warc.write_archives(df.limit(0), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_shards_begin_at_their_borders(spark):
+    borders = np.unique(np.random.default_rng(1).integers(-10_000, 10_000, 2000))
+    rows = spark.range(-10_050, 10_050).select(warc.F.col("id").alias("page_id")).withColumn("shard", warc._shard(borders)).toPandas()
+    assert (rows["shard"] == np.searchsorted(borders, rows["page_id"], "right")).all()
