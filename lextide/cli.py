@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from lextide.plans import jobs
+from lextide.plans.queries import default_model_path
 from lextide.session import build_session
 from lextide.sources.tables import read_table
 from lextide.sources.text import import_text_folder
@@ -66,6 +67,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", default="stories", help="topic to archive from --input files")
     p.add_argument("--prefix", help="text put before every archived message")
     p.add_argument("--model", help="saved tagger (model-place-totals, tag-messages)")
+    p.add_argument("--tables", help="folder of labelled sentences whose latest tagger is used without --model (tag-messages)")
     p.add_argument("--continuous", action="store_true", help="keep a stream running instead of availableNow")
     p.add_argument("--input-topic", help="read this Kafka topic instead of --input files")
     p.add_argument("--sink", choices=["parquet", "messages", "kafka"], default="parquet",
@@ -97,6 +99,8 @@ def main(argv: list[str] | None = None, spark=None) -> None:
         raise SystemExit("name the input with --input, --text or --input-topic")
     if args.text and args.job not in ("word-totals", "place-totals", *LINE_STREAMS, *PLACE_LINE_STREAMS):
         raise SystemExit(f"{args.job} does not read text files")
+    if args.job == "tag-messages" and not (args.model or args.tables):
+        raise SystemExit("tag-messages needs --model, or --tables to find the latest one")
     options = dict(kv.split("=", 1) for kv in args.kafka)
     spark = spark or build_session(app_name=f"lextide-{args.job}")
     available_now = not args.continuous
@@ -121,7 +125,8 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     elif args.job in ("topic-place-sliding-counts", "topic-place-sliding-arrival", "tag-messages"):
         topic = _topic(spark, args, options)
         if args.job == "tag-messages":
-            query = stream_jobs.tag_messages_job(topic, args.model, args.output, args.checkpoint, available_now=available_now)
+            model = args.model or default_model_path(spark, args.tables)
+            query = stream_jobs.tag_messages_job(topic, model, args.output, args.checkpoint, available_now=available_now)
         elif args.job == "topic-place-sliding-arrival":
             query = stream_jobs.topic_place_sliding_processing_time_job(
                 topic, read_table(spark, args.gazetteer, "gazetteer"), args.output, args.checkpoint)

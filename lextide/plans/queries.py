@@ -475,20 +475,23 @@ def _fitted_models(spark: SparkSession, base_dir: str) -> str:
     return f"{checkpoint_root(spark)}/name-taggers-{digest}"
 
 
-def _model(spark: SparkSession, base_dir: str, model_path: str | None):
-    """The tagger saved at ``model_path``, or the one fitted last; the first use fits one."""
+def default_model_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the tagger lies that was fitted last on ``base_dir``'s labelled sentences; the first use fits one."""
     from pyspark.errors import AnalysisException
 
+    try:
+        fitted = spark.read.schema("path STRING, fitted TIMESTAMP").parquet(_fitted_models(spark, base_dir))
+        return fitted.orderBy(F.desc("fitted"), "path").first()["path"]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _fit(spark, base_dir, None)
+
+
+def _model(spark: SparkSession, base_dir: str, model_path: str | None):
+    """The tagger saved at ``model_path``, or the default one."""
     from lextide.operators import name_model
-    if model_path is None:
-        try:
-            fitted = spark.read.schema("path STRING, fitted TIMESTAMP").parquet(_fitted_models(spark, base_dir))
-            model_path = fitted.orderBy(F.desc("fitted"), "path").first()["path"]
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            model_path = _fit(spark, base_dir, None)
-    return name_model.load_model(model_path)
+    return name_model.load_model(model_path or default_model_path(spark, base_dir))
 
 
 def _fit(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
