@@ -1,10 +1,15 @@
-"""Licence notices in texts, by word bigrams in common with known notices.
+"""Licences in texts, by word bigrams in common with licence texts and the usual ways to name a licence.
 
-A text's lines and sentences are normalised to lower-case words.  A passage carries a licence if the
-Dice coefficient of its word bigrams and those of one of the licence's notices is `MIN_DICE` or more.
-Notices whose number of bigrams makes that impossible are not compared.  Nor are texts compared that
-have none of a few words, one of which every such passage must have.  Everything runs on DataFrame
-functions.
+Texts are normalised to lower-case words.  Windows as long as a notice slide over a text, an eighth of
+their length at a time; a window carries the licence if the Dice coefficient of its word bigrams and the
+notice's is `MIN_DICE` or more.  As both are equally long, that is the share of bigrams they have in
+common.  Numbers in a notice are versions, so a window must have all of them.  Where windows of several
+notices overlap, the one with most bigrams in common beyond those it lacks stands for the place: a notice of the
+LGPL is none of the GPL.
+
+The comparison is a join of the texts' bigrams with those of the notices, a table of fixed size, followed by
+counting.  Texts without a word that every such window must have take no part, nor do notices longer than
+a text allows.  Equal texts are compared once.  Everything runs on DataFrame functions.
 
 A null or empty text carries no licence.
 """
@@ -13,53 +18,40 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_DICE = 0.8
+from lextide.llm import license_texts
 
-#: Well-known notices: those by which texts name their licence, and telling sentences of the full texts.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Released under the Apache License 2.0"),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License v3.0"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-]
+MIN_DICE = 0.8
 
 #: Words that most English texts have, so that looking for them spares no comparison.
 COMMON = {"a", "and", "any", "by", "for", "in", "is", "of", "or", "that", "the", "this", "to", "under", "with", "without", "you"}
 
+#: Overlapping windows meet in cells of so many words.
+CELL = 4
+
 
 def _bigrams(text: str) -> list[str]:
     words = re.findall("[a-z0-9]+", text.lower())
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def needed_words(notices: list[list[str]], min_dice: float) -> list[str]:
-    """Words of which a passage must have one to reach the coefficient with any of the notices.
+    """Words of which a window must have one to reach the coefficient with any of the notices.
 
-    It shares at least n d / (2 - d) of a notice's n bigrams, so words that stand in more than the
-    rest of them cannot all be missing.
+    It may lack a share of 1 - `min_dice` of a notice's bigrams, so words that stand in more than
+    these cannot all be missing.
     """
     chosen: list[str] = []
-    words = sorted({w for n in notices for b in n for w in b.split()}, key=lambda w: (w in COMMON, -sum(any(w in b.split() for b in n) for n in notices) * len(w), w))
+    words = {w for n in notices for b in n for w in b.split()}
+    holders = Counter(w for n in notices for w in {w for b in n for w in b.split()})
+    ranked = sorted(words, key=lambda w: (w in COMMON, w.isdigit(), -holders[w] * len(w), w))
     for notice in notices:
-        spare = len(notice) - math.ceil(len(notice) * min_dice / (2 - min_dice) - 1e-9)
-        for word in words:
+        spare = math.floor(len(notice) * (1 - min_dice) + 1e-9)
+        for word in ranked:
             if sum(any(w in chosen for w in b.split()) for b in notice) > spare:
                 break
             if word not in chosen and any(word in b.split() for b in notice):
@@ -67,32 +59,50 @@ def needed_words(notices: list[list[str]], min_dice: float) -> list[str]:
     return chosen
 
 
+def _windows(texts: DataFrame, known: list[tuple[str, list[str]]], min_dice: float) -> DataFrame:
+    """The windows of `texts` (`_key, _words`) that reach the coefficient: `_key, license, first, last, dice, lead`."""
+    spark = texts.sparkSession
+    bigrams = [(i, len(own), max(1, (len(own) + 1) // 8), b, n, any(w.isdigit() for w in b.split()))
+               for i, (_, own) in enumerate(known) for b, n in Counter(own).items()]
+    table = spark.createDataFrame(bigrams, "notice int, size int, step int, bigram string, times int, number boolean")
+    notices = spark.createDataFrame([(i, name, len(own), max(1, (len(own) + 1) // 8), sum(any(w.isdigit() for w in b.split()) for b in own))
+                                     for i, (name, own) in enumerate(known)], "notice int, license string, size int, step int, numbers int")
+
+    pairs = F.zip_with(F.slice("_words", 1, F.size("_words") - 1), F.slice("_words", 2, F.size("_words")), lambda a, b: F.concat_ws(" ", a, b))
+    places = texts.where(F.size("_words") > 1).select("_key", F.size("_words").alias("_length"), F.posexplode(pairs).alias("place", "bigram"))
+    hits = places.join(F.broadcast(table), "bigram").where(F.col("_length") - 1 >= F.col("size") * min_dice)
+    earliest = F.floor((F.col("place") - F.col("size") + F.col("step")) / F.col("step"))
+    shared = hits.withColumn("window", F.explode(F.sequence(earliest, F.floor(F.col("place") / F.col("step"))))) \
+        .groupBy("_key", "notice", "window", "bigram", "times", "number").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("n", F.least("n", "times")) \
+        .groupBy("_key", "notice", "window").agg(F.sum("n").alias("shared"), F.sum(F.when(F.col("number"), F.col("n")).otherwise(0)).alias("versions"))
+    alike = shared.join(F.broadcast(notices), "notice").where((F.col("shared") >= F.col("size") * min_dice) & (F.col("versions") == F.col("numbers")))
+    first = F.col("window") * F.col("step")
+    return alike.select("_key", "license", first.alias("first"), (first + F.col("size")).alias("last"),
+                        (F.col("shared") / F.col("size")).alias("dice"), (2 * F.col("shared") - F.col("size")).alias("lead"))
+
+
 def find_licenses(docs: DataFrame, text_column: str = "text", notices: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """Add `licenses`: array<struct<license, dice>>, each licence once with its highest coefficient, by name."""
-    known = [(name, _bigrams(text)) for name, text in (NOTICES if notices is None else notices)]
+    """Add `licenses`: array<struct<license, dice>>, each licence once with its highest coefficient, by name.
+
+    A column of that name is replaced, as is one called `_key`; all others stay.  `notices` are pairs of a licence and a text.
+    """
+    known = [(name, _bigrams(text)) for name, text in (license_texts.notices() if notices is None else notices)]
     known = [(name, bigrams) for name, bigrams in known if bigrams]
     empty = F.array().cast("array<struct<license:string,dice:double>>")
     if not known:
         return docs.withColumn("licenses", empty)
-    low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
-    needed = rf"(?i)(?<![a-z0-9])(?:{'|'.join(needed_words([b for _, b in known], min_dice))})(?![a-z0-9])"
     text = F.col(text_column)
-
-    def bigrams(passage: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(passage), F.lit("[a-z0-9]+"), F.lit(0))
-        return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
-
-    sentences = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.!?:]) ")
-    passages = F.filter(F.array_distinct(F.concat(F.split(text, "\n"), sentences)), lambda x: x.rlike(needed))
-    df = docs.withColumn("_passages", F.when(text.rlike(needed), F.transform(passages, bigrams)))
-
-    def likeness(own: list[str]) -> Column:
-        n, words = len(own), F.array(*map(F.lit, own))
-        comparable = F.filter("_passages", lambda x: F.size(x).between(math.ceil(low * n - 1e-9), math.floor(high * n + 1e-9)))
-        return F.array_max(F.transform(comparable, lambda x: 2 * F.size(F.array_intersect(x, words)) / (F.size(x) + n)))
-
-    by_notice = [F.struct(F.lit(name).alias("license"), likeness(own).alias("dice")) for name, own in known]
-    df = df.withColumn("_found", F.when(F.size("_passages") > 0, F.filter(F.array(*by_notice), lambda x: x["dice"] >= min_dice)))
-    best = F.transform(F.array_sort(F.array_distinct(F.transform("_found", lambda x: x["license"]))),
-                       lambda name: F.struct(name.alias("license"), F.array_max(F.transform(F.filter("_found", lambda x: x["license"] == name), lambda x: x["dice"])).alias("dice")))
-    return df.withColumn("licenses", F.coalesce(F.when(F.size("_found") > 0, best), empty)).drop("_passages", "_found")
+    needed = rf"(?i)(?<![a-z0-9])(?:{'|'.join(needed_words([b for _, b in known], min_dice))})(?![a-z0-9])"
+    texts = docs.where(text.rlike(needed)).select(text.alias("_text")).distinct() \
+        .select(F.sha2("_text", 256).alias("_key"), F.regexp_extract_all(F.lower("_text"), F.lit("[a-z0-9]+"), F.lit(0)).alias("_words"))
+
+    windows = _windows(texts, known, min_dice)
+    cells = windows.withColumn("cell", F.explode(F.sequence(F.floor(F.col("first") / CELL), F.floor(F.col("last") / CELL))))
+    best = F.max("lead").over(Window.partitionBy("_key", "cell"))
+    middle = F.floor((F.col("first") + F.col("last")) / 2 / CELL)
+    standing = cells.withColumn("best", best).where((F.col("cell") == middle) & (F.col("lead") == F.col("best")))
+    found = standing.groupBy("_key", "license").agg(F.max("dice").alias("dice")) \
+        .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("license", "dice"))).alias("licenses"))
+    keyed = docs.drop("licenses").withColumn("_key", F.sha2(text, 256))
+    return keyed.join(found, "_key", "left").withColumn("licenses", F.coalesce("licenses", empty)).drop("_key")
