@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lextide.operators.carry import carry_last
 from lextide.operators.tagging import GazetteerTagger, names, names_by_label
 
 
@@ -86,3 +87,23 @@ def cooccurrence(records: DataFrame, tagger: GazetteerTagger, keys: list[str],
     pairs = m.select(*by, F.explode_outer("_a").alias("person"), "_b") \
         .select(*by, "person", F.explode_outer("_b").alias("place"))
     return pairs.groupBy(*by, "person", "place").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def person_references(persons: DataFrame, lines_per_slice: int = 1 << 16) -> DataFrame:
+    """References per file and person: ``path, person, full_mentions, short_mentions``.
+
+    ``persons`` are person mentions with ``path, line_no, begin_pos, surface``.
+    A name of one word stands for the nearest earlier name of several words
+    in the file that holds this word, or else for itself.
+    """
+    parts = F.regexp_extract_all("surface", F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
+    named = persons.select("path", "line_no", "begin_pos", "surface", parts.alias("parts"))
+    short = F.size("parts") == 1
+    by_word = named.where(F.size("parts") > 0).select(
+        "path", "line_no", "begin_pos", "surface", short.alias("short"), F.when(~short, F.col("surface")).alias("full"),
+        F.explode(F.array_distinct("parts")).alias("word"))
+    meant = carry_last(by_word, ["path", "word"], ["line_no", "begin_pos"], "full", F.floor(F.col("line_no") / lines_per_slice), "meant")
+    credited = meant.where("short").select("path", F.coalesce("meant", "surface").alias("person"), "surface") \
+        .union(named.where(~short).select("path", F.col("surface").alias("person"), "surface"))
+    own = F.col("surface") == F.col("person")
+    return credited.groupBy("path", "person").agg(F.count_if(own).alias("full_mentions"), F.count_if(~own).alias("short_mentions"))

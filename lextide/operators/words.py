@@ -69,3 +69,29 @@ def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * support) \
         .select("word", F.col("n").cast("double").alias("frequency"))
+
+
+def collocations(lines: DataFrame, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that stand together more often than chance explains, by log-likelihood ratio.
+
+    Pairs are counted first; how often a word opens or closes a pair is summed
+    from these counts, and only pairs that occur twice are scored.
+    """
+    split = lines.select(words("line").alias("w"))
+    rest = F.greatest(F.size("w") - 1, F.lit(0))
+    pair = F.zip_with(F.slice("w", 1, rest), F.slice("w", 2, rest), lambda x, y: F.struct(x.alias("first_word"), y.alias("second_word")))
+    pairs = split.select(F.inline_outer(pair)).where(F.col("first_word").isNotNull()) \
+        .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences"))
+    opening = pairs.groupBy("first_word").agg(F.sum("occurrences").alias("opening"))
+    closing = pairs.groupBy("second_word").agg(F.sum("occurrences").alias("closing"))
+    total = opening.agg(F.sum("opening")).scalar()
+    counted = pairs.where("occurrences >= 2").join(opening, "first_word").join(closing, "second_word").withColumn("total", total)
+
+    both, x, y, n = (F.col(c).cast("double") for c in ("occurrences", "opening", "closing", "total"))
+
+    def part(observed, row, column):
+        return F.when(observed > 0, observed * F.ln(observed * n / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(both, x, y) + part(x - both, x, n - y) + part(y - both, n - x, y) + part(n - x - y + both, n - x, n - y))
+    return counted.where(both * n > x * y).select("first_word", "second_word", "occurrences", score.alias("score")) \
+        .where(F.col("score") >= least_score)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lextide.functions.records import encode_place, render_record
 from lextide.operators import analysis, counting, entities, messages, training, words
+from lextide.operators.carry import carry_last
 from lextide.operators.gazetteer import DOCUMENT_GAZETTEER, LABELS, effective_gazetteer, gazetteer_frame
 from lextide.operators.gazetteer import gazetteer_report as _gazetteer_report
 from lextide.operators.tagging import GazetteerTagger
 from lextide.sources.tables import balanced, read_events, read_table
-from lextide.sources.text import distinct_lines, document_lines, line_records as _line_records
+from lextide.sources.text import distinct_lines, document_lines, line_records as _line_records, paragraphs
 
 LINE_KEY = ["path", "line_no"]
 MSG_KEY = messages.MESSAGE_KEY
@@ -124,6 +125,16 @@ def approx_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.frequent_words(distinct_lines(_text_lines(spark, base_dir, spread=False)), 0.001)
 
 
+def word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of neighbouring words that stand together more often than chance explains."""
+    return words.collocations(distinct_lines(_text_lines(spark, base_dir, spread=False)))
+
+
+def text_file_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The paragraphs of the text files, one message each, numbered in file order."""
+    return paragraphs(line_records(spark, base_dir))
+
+
 def document_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word totals over the document table (every row counts)."""
     docs = balanced(read_table(spark, base_dir, "documents"))
@@ -196,6 +207,11 @@ def entity_cooccurrence_by_file(spark: SparkSession, base_dir: str) -> DataFrame
     return entities.cooccurrence(_text_lines(spark, base_dir), _tagger(spark, base_dir), LINE_KEY, by=("path",))
 
 
+def person_reference_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file, how often it refers to each person, by the full name or a part of it."""
+    return entities.person_references(entities.mentions(_text_lines(spark, base_dir), _tagger(spark, base_dir), LINE_KEY, label="PERSON"))
+
+
 def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten words that set each file apart from the others."""
     lines = _text_lines(spark, base_dir, spread=False)
@@ -395,6 +411,19 @@ def published_count_audit(spark: SparkSession, base_dir: str, windows: int = 5)
     return both.withColumn("difference", F.col("published") - windows * F.col("mentions"))
 
 
+def publish_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every published place count, the last mention of the place in the source topic before it."""
+    no_time = F.lit(None).cast("timestamp")
+    counts = _published(spark, base_dir).select(*MSG_KEY, "place", "ts", no_time.alias("mention"), F.lit(1).alias("published"))
+    mentions = _message_places(spark, base_dir).select("place", "ts").distinct()
+    nowhere = [F.lit(None).cast(counts.schema[c].dataType).alias(c) for c in MSG_KEY]
+    both = counts.union(mentions.select(*nowhere, "place", "ts", F.col("ts").alias("mention"), F.lit(0)))
+    hour = F.floor(F.unix_micros("ts") / 3_600_000_000)
+    found = carry_last(both, ["place"], ["ts", "published"], "mention", hour, "mentioned_at").where("published = 1")
+    return found.select(*MSG_KEY, "place", F.col("ts").alias("published_at"), "mentioned_at",
+                        (F.unix_micros("ts") - F.unix_micros("mentioned_at")).alias("delay_us"))
+
+
 # ---------------------------------------------------------------- reports on the text topics
 
 def _streamed_places(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,6 +438,17 @@ def _streamed_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("ts TIMESTAMP, feed STRING, places ARRAY<STRING>").parquet(f"{work}/out")
 
 
+def feed_latest_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest message of every producer key, kept in a table by the streaming job."""
+    from lextide.session import scratch_path
+    from lextide.streaming import jobs as stream_jobs
+    from lextide.streaming import sources
+
+    work = scratch_path(spark, "feed-messages")
+    stream_jobs.feed_latest_messages_job(sources.topic_table_stream(spark, base_dir), f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return stream_jobs.latest_feed_messages(spark, f"{work}/table")
+
+
 def trending_places(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each minute, the ten places whose mentions rose most over the minute before."""
     places = _streamed_places(spark, base_dir).select("ts", F.explode_outer("places").alias("place"))

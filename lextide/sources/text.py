@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lextide.operators.carry import carry_last
+from lextide.operators.counting import ordered_positions
+
 
 def distinct_lines(text_lines: DataFrame) -> DataFrame:
     """One row per distinct ``(path, line_no)``.
@@ -39,6 +42,22 @@ def line_records(text_lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", strip_carriage_return("line").alias("line"))
 
 
+def paragraphs(lines: DataFrame, lines_per_slice: int = 1 << 16) -> DataFrame:
+    """The paragraphs of :func:`line_records`, which blank lines divide: ``path, message_no, first_line, text``.
+
+    The lines of a paragraph follow the same blank line, whose number is
+    carried forward slice by slice, as are the paragraphs' numbers.
+    """
+    blank = ~F.col("line").rlike(r"[^\p{IsWhite_Space}]")
+    marked = lines.withColumn("blank", F.when(blank, F.col("line_no")))
+    part = F.floor(F.col("line_no") / lines_per_slice)
+    inside = carry_last(marked, ["path"], ["line_no"], "blank", part, "after").where(F.col("blank").isNull())
+    found = inside.groupBy("path", "after").agg(F.min("line_no").alias("first_line"), F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    texts = found.select("path", "first_line", F.array_join(F.col("lines.line"), "\n").alias("text"))
+    numbered = ordered_positions(texts.select("path", "first_line"), "path", ["first_line"], F.floor(F.col("first_line") / lines_per_slice))
+    return texts.join(numbered, ["path", "first_line"]).select("path", (F.col("position") - 1).alias("message_no"), "first_line", "text")
+
+
 def document_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut each document's text at every newline: ``doc_id, line_no, line``.
 

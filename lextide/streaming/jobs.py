@@ -19,6 +19,7 @@ from lextide.operators import messages
 from lextide.operators.counting import sliding_windows
 from lextide.operators.tagging import GazetteerTagger, HashedGazetteerTagger, names
 from lextide.streaming import sources
+from lextide.streaming.keyed_tables import add_changes, newest_rows
 from lextide.streaming.stateful import stream_count_windows, stream_published_windows, stream_running_counts
 
 MSG_KEY = messages.MESSAGE_KEY
@@ -160,30 +161,49 @@ def message_word_running_counts_job(topic: DataFrame, output_dir: str, checkpoin
 
 def message_place_totals_job(topic: DataFrame, gazetteer: DataFrame, table_dir: str, checkpoint: str,
                              available_now: bool = True):
-    """Keep place totals in checkpointed state and publish them after each batch.
+    """Keep the place totals of a topic in a table; every batch writes only the totals that it changed.
 
-    The totals are bounded by the number of distinct places, so each batch
-    writes the complete, current totals as its own ``batch_id`` snapshot
-    (:func:`latest_totals` reads the newest).  A batch re-run after a failure
-    replaces only its own snapshot.
+    :func:`latest_totals` reads the table.
     """
     places = _message_places(topic, _stream_tagger(gazetteer))
     totals = places.groupBy("place").agg(F.count(F.lit(1)).alias("frequency"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_dir)
+        add_changes(batch, batch_id, table_dir, ["place"], "batch_id")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish) \
-        .option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def latest_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest snapshot written by :func:`message_place_totals_job`."""
-    snapshots = spark.read.parquet(table_dir)
-    newest = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+    """The present totals written by :func:`message_place_totals_job`."""
+    return newest_rows(spark, table_dir, ["place"], "batch_id", "place STRING, frequency BIGINT")
+
+
+FEED_KEY = ["topic", "part_no", "msg_key"]
+
+
+def feed_latest_messages_job(topic: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
+    """Keep the newest message of every producer key in a table, read with :func:`latest_feed_messages`.
+
+    The largest offset of a key decides, so older messages that arrive late
+    change nothing.  Tombstones stay in the table to keep them from coming
+    back.  Messages without a key are left out.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(F.col("msg_key").isNotNull()).select(*FEED_KEY, "msg_offset", "ts", "value")
+        last = keyed.groupBy(*FEED_KEY).agg(F.max("msg_offset").alias("msg_offset"))
+        add_changes(keyed.join(last, [*FEED_KEY, "msg_offset"], "left_semi").distinct(), batch_id, table_dir, FEED_KEY, "msg_offset")
+
+    writer = topic.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def latest_feed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest message per topic, partition and key; keys whose newest message is a tombstone have none."""
+    schema = "topic STRING, part_no INT, msg_key BINARY, msg_offset BIGINT, ts TIMESTAMP, value BINARY"
+    rows = newest_rows(spark, table_dir, FEED_KEY, "msg_offset", schema).where(F.col("value").isNotNull())
+    return rows.select(*FEED_KEY, "msg_offset", "ts", messages.decode_utf8("value").alias("text"))
 
 
 def _publish_changes(counts: DataFrame, output_dir: str, checkpoint: str, available_now: bool):

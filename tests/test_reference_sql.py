@@ -12,6 +12,8 @@ CASES = {
     "word_totals": q.word_totals,
     "word_running_counts": q.word_running_counts,
     "word_count_windows": q.word_count_windows,
+    "word_collocations": q.word_collocations,
+    "text_file_feed": q.text_file_feed,
     "file_line_stats": q.file_line_stats,
     "approx_word_totals": q.approx_word_totals,
     "document_word_totals": q.document_word_totals,
