@@ -9,7 +9,8 @@ LGPL is none of the GPL.
 
 The comparison is a join of the texts' bigrams with those of the notices, a table of fixed size, followed by
 counting.  Texts without a word that every such window must have take no part, nor do notices longer than
-a text allows.  Equal texts are compared once.  Everything runs on DataFrame functions.
+a text allows or with too few bigrams anywhere in it.  Equal texts are compared once, and all counts of a text are
+made where it lies.  Everything runs on DataFrame functions.
 
 A null or empty text carries no licence.
 """
@@ -72,6 +73,9 @@ def _windows(texts: DataFrame, known: list[tuple[str, list[str]]], min_dice: flo
     places = texts.where(F.size("_words") > 1).select("_key", F.size("_words").alias("_length"), F.posexplode(pairs).alias("place", "bigram"))
     hits = places.join(F.broadcast(table), "bigram").where(F.col("_length") - 1 >= F.col("size") * min_dice)
     earliest = F.floor((F.col("place") - F.col("size") + F.col("step")) / F.col("step"))
+    enough = F.sum(F.least(F.size("places"), "times")).over(Window.partitionBy("_key", "notice")) >= F.col("size") * min_dice
+    hits = hits.groupBy("_key", *table.columns).agg(F.collect_list("place").alias("places")) \
+        .withColumn("enough", enough).where("enough").withColumn("place", F.explode("places"))
     shared = hits.withColumn("window", F.explode(F.sequence(earliest, F.floor(F.col("place") / F.col("step"))))) \
         .groupBy("_key", "notice", "window", "bigram", "times", "number").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("n", F.least("n", "times")) \
@@ -94,8 +98,8 @@ def find_licenses(docs: DataFrame, text_column: str = "text", notices: list[tupl
         return docs.withColumn("licenses", empty)
     text = F.col(text_column)
     needed = rf"(?i)(?<![a-z0-9])(?:{'|'.join(needed_words([b for _, b in known], min_dice))})(?![a-z0-9])"
-    texts = docs.where(text.rlike(needed)).select(text.alias("_text")).distinct() \
-        .select(F.sha2("_text", 256).alias("_key"), F.regexp_extract_all(F.lower("_text"), F.lit("[a-z0-9]+"), F.lit(0)).alias("_words"))
+    texts = docs.where(text.rlike(needed)).select(F.sha2(text, 256).alias("_key"), text.alias("_text")).distinct().repartition("_key") \
+        .select("_key", F.regexp_extract_all(F.lower("_text"), F.lit("[a-z0-9]+"), F.lit(0)).alias("_words"))
 
     windows = _windows(texts, known, min_dice)
     cells = windows.withColumn("cell", F.explode(F.sequence(F.floor(F.col("first") / CELL), F.floor(F.col("last") / CELL))))
