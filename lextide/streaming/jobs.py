@@ -20,7 +20,7 @@ from lextide.operators.counting import sliding_windows
 from lextide.operators.tagging import GazetteerTagger, HashedGazetteerTagger, names
 from lextide.streaming import sources
 from lextide.streaming.keyed_tables import add_changes, newest_rows
-from lextide.streaming.stateful import stream_count_windows, stream_published_windows, stream_running_counts
+from lextide.streaming.stateful import first_copies, stream_count_windows, stream_published_windows, stream_running_counts
 
 MSG_KEY = messages.MESSAGE_KEY
 
@@ -102,6 +102,14 @@ def message_records_stream(topic: DataFrame) -> DataFrame:
     return messages.message_fields(topic).dropDuplicates(MSG_KEY)
 
 
+def _appended_records(topic: DataFrame) -> DataFrame:
+    """The same records for jobs that count nothing: they remember ranges of offsets instead of every message.
+
+    Spark allows one such step in a query, and the counting jobs have one already.
+    """
+    return first_copies(messages.message_fields(topic), ["topic", "part_no"], "msg_offset")
+
+
 def _message_places(topic: DataFrame, tagger: GazetteerTagger) -> DataFrame:
     records = message_records_stream(topic)
     m = records.select(*MSG_KEY, "ts", "feed", F.inline_outer(tagger.mentions("text")))
@@ -111,7 +119,7 @@ def _message_places(topic: DataFrame, tagger: GazetteerTagger) -> DataFrame:
 def topic_archive_job(topic: DataFrame, topic_name: str, prefix: str, output_dir: str, checkpoint: str,
                       available_now: bool = True):
     """Append ``prefix + text`` for every distinct message of one topic to a text folder."""
-    records = message_records_stream(topic.where(F.col("topic") == topic_name))
+    records = _appended_records(topic.where(F.col("topic") == topic_name))
     lines = records.select(F.concat(F.lit(prefix), F.col("text")).alias("record"))
     return _text_sink(lines, output_dir, checkpoint, available_now)
 
@@ -120,7 +128,7 @@ def message_mentions_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str
                          available_now: bool = True):
     """Append the name mentions of every distinct message to a Parquet table."""
     tagger = _stream_tagger(gazetteer)
-    records = message_records_stream(topic)
+    records = _appended_records(topic)
     m = records.select(*MSG_KEY, F.inline_outer(tagger.mentions("text"))).where(F.col("begin_pos").isNotNull())
     return _parquet_sink(m, output_dir, checkpoint, available_now)
 
@@ -133,7 +141,7 @@ def message_places_job(topic: DataFrame, gazetteer: DataFrame, output_dir: str,
     from this table when they are read.
     """
     tagger = _stream_tagger(gazetteer)
-    places = message_records_stream(topic).select(*MSG_KEY, "ts", "feed", names(tagger.mentions("text"), "LOCATION").alias("places"))
+    places = _appended_records(topic).select(*MSG_KEY, "ts", "feed", names(tagger.mentions("text"), "LOCATION").alias("places"))
     return _parquet_sink(places, output_dir, checkpoint, available_now)
 
 
@@ -319,7 +327,7 @@ def tag_messages_job(topic: DataFrame, model_path: str, table_dir: str, checkpoi
     from lextide.operators import name_model
 
     model = name_model.load_model(model_path)
-    records = message_records_stream(topic).select(*MSG_KEY, "text")
+    records = _appended_records(topic).select(*MSG_KEY, "text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spans = name_model.tag_records(model, batch, MSG_KEY, text_col="text")

@@ -1,4 +1,4 @@
-"""Per-record counting on streams: running counts and count windows.
+"""State on streams: copies removed, running counts, count windows and published windows.
 
 Streaming aggregation in update mode emits the latest total per key, not one
 row per occurrence.  These operators keep each key's total in checkpointed
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,39 @@ from lextide.functions.records import render_record
 
 CHUNK_ROWS = 1 << 20
 
+#: Numbers whose arrival one state row remembers.
+NUMBERS_PER_STATE = 1 << 16
+
+
+def _unseen(number: str, size: int):
+    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(size, dtype=bool)
+        for start, end in zip(*state.get) if state.exists else ():
+            seen[start:end] = True
+        for batch in batches:
+            place = (batch[number] % size).fillna(0).astype("int64")
+            new = ~seen[place] & ~place.duplicated().to_numpy()
+            seen[place] = True
+            yield batch[new].drop(columns="_slice")
+        edges = np.flatnonzero(np.diff(seen.astype("int8"), prepend=0, append=0))
+        state.update((edges[::2].tolist(), edges[1::2].tolist()))
+    return keep
+
+
+def first_copies(df: DataFrame, keys: list[str], number: str, size: int = NUMBERS_PER_STATE) -> DataFrame:
+    """The rows of a stream whose ``keys`` and ``number`` have not come before.
+
+    Offsets and line numbers arrive nearly without gaps, so the state holds
+    ranges of them: one small row per ``size`` numbers, not one per record.
+    A file or partition with many records is spread over the tasks by these
+    slices.
+    """
+    times = [name for name, kind in df.dtypes if kind == "timestamp"]  # pandas would read them in the session's time zone
+    rows = df.withColumns({t: F.unix_micros(t) for t in times})
+    found = rows.withColumn("_slice", F.floor(F.col(number) / size)).groupBy(*keys, "_slice").applyInPandasWithState(
+        _unseen(number, size), rows.schema, "starts ARRAY<INT>, ends ARRAY<INT>", "append", GroupStateTimeout.NoTimeout)
+    return found.select(F.inline(F.array(F.struct(*df.columns)))).withColumns({t: F.timestamp_micros(t) for t in times})
+
 
 def _precombine(key: str):
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from lextide.operators import entities
 from lextide.plans import queries as q
 from lextide.sources.text import paragraphs
-from lextide.streaming import jobs, keyed_tables, sources
+from lextide.streaming import jobs, keyed_tables, sources, stateful
 from tests.test_streaming import _run_in_two_steps, _split_into_files
 
 T0 = datetime(2026, 5, 4, tzinfo=timezone.utc)
@@ -62,6 +62,21 @@ def test_newest_message_per_key_whatever_the_batches(spark, scratch):
         assert sorted((r[0], r[1], bytes(r[2]), r[3], r[4]) for r in got) == expected
 
 
+def test_first_copies_across_batches_and_slices(spark, scratch):
+    rows = [("f", n, f"line {n}", T0 + timedelta(microseconds=n)) for n in [0, 1, 2, 3, 9, 10, 11, 40]] + [("g", 3, None, T0)]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string, ts timestamp")
+    staged = _split_into_files(lines.union(lines), scratch, 2, ["line_no"])
+
+    def start():
+        stream = sources.file_stream(spark, f"{scratch}/in", "path STRING, line_no INT, line STRING, ts TIMESTAMP", 1)
+        return stateful.first_copies(stream, ["path"], "line_no", size=4).writeStream.format("parquet").option("path", f"{scratch}/out") \
+            .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+
+    _run_in_two_steps([*staged, *staged], f"{scratch}/in", start)
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == len(rows) and got.exceptAll(lines).isEmpty()
+
+
 def test_changes_after_the_last_whole_table_count(spark, scratch):
     schema, read = "k STRING, n BIGINT", lambda: sorted(map(tuple, keyed_tables.newest_rows(spark, scratch, ["k"], "batch_id", schema).collect()))
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 0)], [("a", 3)]]
