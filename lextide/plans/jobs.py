@@ -8,7 +8,7 @@ raw values, to a Parquet table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lextide.operators import counting, entities, messages, training, words
@@ -80,3 +80,26 @@ def topic_report_job(spark: SparkSession, input_dir: str, report_dir: str) -> No
     """Write per-topic counts of rows, messages, redelivered copies, tombstones and bad UTF-8."""
     messages.message_report(read_table(spark, input_dir, "topic_messages")) \
         .write.mode("errorifexists").parquet(report_dir)
+
+
+def publish_text_files_job(spark: SparkSession, base_dir: str, topic: str, output: str | None = None,
+                           options: dict[str, str] | None = None, partitions: int = 8) -> None:
+    """Publish the paragraphs of the text files to ``topic``, keyed by their file, each file's in order.
+
+    With ``output`` they become a new table laid out like a topic's records,
+    or else messages of a Kafka topic, with ``options`` as client settings.
+    """
+    feed = q.text_file_feed(spark, base_dir)
+    if output is None:
+        ordered = feed.repartition("path").sortWithinPartitions("path", "message_no").select(F.col("path").alias("key"), F.col("text").alias("value"))
+        settings = {k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in (options or {}).items()}
+        ordered.write.format("kafka").option("topic", topic).options(**settings).save()
+        return
+    earlier = Window.partitionBy("part_no").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    files = feed.groupBy("path").agg(F.count(F.lit(1)).alias("messages")) \
+        .withColumn("part_no", F.pmod(F.hash("path"), F.lit(partitions))) \
+        .select("path", "part_no", F.coalesce(F.sum("messages").over(earlier), F.lit(0)).alias("before"))
+    feed.join(files, "path").select(
+        F.lit(topic).alias("topic"), "part_no", (F.col("before") + F.col("message_no")).alias("msg_offset"),
+        F.encode("path", "UTF-8").alias("msg_key"), F.encode("text", "UTF-8").alias("value"), F.current_timestamp().alias("ts")) \
+        .write.mode("errorifexists").parquet(output)

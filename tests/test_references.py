@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from lextide.operators import entities
 from lextide.plans import queries as q
+from lextide.plans.jobs import publish_text_files_job
 from lextide.sources.text import paragraphs
 from lextide.streaming import jobs, keyed_tables, sources, stateful
 from tests.test_streaming import _run_in_two_steps, _split_into_files
@@ -34,6 +35,19 @@ def test_paragraphs_across_slices(spark):
         assert got == [("f", 0, 0, "a\n b "), ("f", 1, 5, "c\nd")]
 
 
+def test_published_text_files_keep_their_order(spark, sf_small, scratch):
+    publish_text_files_job(spark, sf_small, "books", f"{scratch}/topic", partitions=3)
+    got = {}
+    rows = spark.read.parquet(f"{scratch}/topic").orderBy("part_no", "msg_offset").collect()
+    assert len({(r.part_no, r.msg_offset) for r in rows}) == len(rows)
+    for r in rows:
+        got.setdefault(bytes(r.msg_key).decode(), []).append(bytes(r.value).decode())
+    expected = {}
+    for r in q.text_file_feed(spark, sf_small).orderBy("path", "message_no").collect():
+        expected.setdefault(r.path, []).append(r.text)
+    assert got == expected
+
+
 def test_publish_delays_equal_a_search_of_all_mentions(spark, sf_small):
     mentions = {}
     for r in q._message_places(spark, sf_small).collect():
