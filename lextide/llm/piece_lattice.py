@@ -4,6 +4,8 @@ A text is a lattice of pieces.  A forward Viterbi pass gives every position the
 way there.  These scores are exact heuristics for an A* search from the end back to the start, which
 meets segmentations in the order of their total score.  As no piece runs over the start of a word,
 words are segmented once each, and a text's best alternatives follow from those of its words.
+Long runs without spaces, as in Chinese or in encoded data, are cut further at the places that none of
+their pieces runs over, so time grows with the length of a text and not with its square.
 
 The scores of a model are log-probabilities.  A merge-based model only ranks its pieces; Zipf's law
 turns the ranks into log-probabilities.  Characters without a piece are encoded as their bytes.
@@ -15,6 +17,7 @@ null ids, an empty one has none.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +30,10 @@ from lextide.llm.text_arrays import BLOCK_BYTES, HashIndex, append_columns, span
 N_BEST = 3
 #: Words whose segmentations a worker remembers at most.
 REMEMBERED = 500_000
+#: Pieces of remembered words that a worker holds at most.
+REMEMBERED_PIECES = 16_000_000
+#: Bytes beyond which a word counts as a long run.
+LONG_RUN = 96
 _BYTE_COST = 20.0
 _MARK = "▁"
 
@@ -99,6 +106,29 @@ class PieceModel:
             cls._known[path] = cls(pieces, [names[f"<0x{b:02X}>"] for b in range(256)])
         return cls._known[path]
 
+    def _matches(self, data: np.ndarray, places: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Pieces that start at the places and end by their stops: places, length and trie nodes, shortest first."""
+        node = np.zeros(len(places), np.int32)
+        for size in range(1, self.longest + 1):
+            more = places + size <= stops
+            places, stops = places[more], stops[more]
+            node = self._next[node[more], data[places + size - 1]]
+            alive = node > 0
+            places, stops, node = places[alive], stops[alive], node[alive]
+            if not len(places):
+                return
+            done = self._piece[node] >= 0
+            yield places[done], size, node[done]
+
+    def _free_places(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places in words that no piece runs over, so that every segmentation has a border there."""
+        sizes = ends - starts
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        reach = np.zeros(len(data), np.int64)
+        for at, size, _ in self._matches(data, places, np.repeat(ends, sizes)):
+            reach[at] = at + size
+        return places[1:][np.maximum.accumulate(reach[places])[:-1] <= places[1:]]
+
     def _viterbi(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """Best score, second-best score and last piece of every position in every word, longest word first."""
         size = ends - starts
@@ -142,32 +172,74 @@ class PieceModel:
             at = at - back[at, words]
             words, at = words[at > 0], at[at > 0]
         taken, of = np.concatenate(taken)[::-1], np.concatenate(of)[::-1]
+        self._remember(hashes, np.bincount(of, minlength=len(starts)), taken[np.argsort(of, kind="stable")], gaps, scores)
+
+    def _learn_long(self, words: list[bytes], hashes: np.ndarray, n: int) -> None:
+        ids, gaps, scores = [], [], []
+        for word in words:
+            score, best, others = self._search(word, max(n, 2))
+            self._alternatives[word] = others[: n - 1]
+            ids.append(np.array(best, np.int32))
+            gaps.append(others[0][0] if others else np.inf)
+            scores.append(score)
+        self._remember(hashes, np.array([len(x) for x in ids]), np.concatenate(ids), np.array(gaps), np.array(scores))
+
+    def _remember(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray, gaps: np.ndarray, scores: np.ndarray) -> None:
         known = self._words
-        sizes = np.bincount(of, minlength=len(starts))
-        self._words = _Words(known.index, np.concatenate([known.first, known.first[-1] + np.cumsum(sizes)]), np.concatenate([known.ids, taken[np.argsort(of, kind="stable")]]),
+        self._words = _Words(known.index, np.concatenate([known.first, known.first[-1] + np.cumsum(sizes)]), np.concatenate([known.ids, ids]),
                              np.concatenate([known.gaps, gaps]), np.concatenate([known.scores, scores]))
         known.index.add(hashes)
 
-    def best_of_word(self, word: bytes, n: int) -> list[tuple[float, list[int]]]:
-        """The n best segmentations of a word: how much worse than the best each is, and its pieces."""
-        edges: list[list[tuple[int, int, float]]] = [[]]  # into every position
-        forward = [0.0]
+    def _pieces_into(self, word: bytes):
+        """Starts, ids and scores of the pieces into all places of a word; those into place p have the numbers first[p] to first[p + 1]."""
+        if len(word) > LONG_RUN:
+            data = np.frombuffer(word, np.uint8)
+            found = list(self._matches(data, np.arange(len(word)), np.full(len(word), len(word))))
+            starts, nodes = np.concatenate([at for at, _, _ in found]), np.concatenate([node for _, _, node in found])
+            ends = np.concatenate([at + size for at, size, _ in found])
+            order = np.lexsort((starts, ends))
+            first = np.searchsorted(ends[order], np.arange(len(word) + 2))
+            return tuple(memoryview(x) for x in (first, starts[order], self._piece[nodes[order]], self._score[nodes[order]]))
+        first, into = [0, 0], []
         for end in range(1, len(word) + 1):
-            into = [(start, *self.pieces[word[start:end]]) for start in range(max(0, end - self.longest), end) if word[start:end] in self.pieces]
+            into += [(start, *self.pieces[word[start:end]]) for start in range(max(0, end - self.longest), end) if word[start:end] in self.pieces]
             if word[end - 1 : end] not in self.pieces:
                 into.append((end - 1, self.byte_ids[word[end - 1]], -_BYTE_COST))
-            edges.append(into)
-            forward.append(max(forward[start] + score for start, _, score in into))
-        heap, out = [(-forward[-1], len(word), ())], []
-        while heap and len(out) < n:
-            total, at, pieces = heapq.heappop(heap)
+            first.append(len(into))
+        return first, *zip(*into)
+
+    def _search(self, word: bytes, n: int) -> tuple[float, list[int], list[tuple[float, int, int, list[int]]]]:
+        """Score and pieces of a word's best segmentation, and the next n - 1.
+
+        Of those: how much worse each is, and its pieces where it differs, which replace `count` from place `at`.
+        """
+        first, starts, ids, scores = self._pieces_into(word)
+        forward = [0.0]
+        for end in range(1, len(word) + 1):
+            forward.append(max([forward[starts[i]] + scores[i] for i in range(first[end], first[end + 1])]))
+        # Each entry: what its way loses against the best one, its place, a number that settles ties, its pieces as a chain.
+        heap, pushed, ways = [(0.0, len(word), 0, None)], 0, []
+        while heap and len(ways) < n:
+            lost, at, _, chain = heapq.heappop(heap)
             if at == 0:
-                out.append((total + forward[-1], list(pieces)))
+                pieces = []
+                while chain:
+                    piece, chain = chain
+                    pieces.append(piece)
+                ways.append((lost, pieces))
                 continue
-            behind = -total - forward[at]
-            for start, piece, score in edges[at]:
-                heapq.heappush(heap, (-(forward[start] + score + behind), start, (piece, *pieces)))
-        return out
+            for i in range(first[at], first[at + 1]):
+                pushed += 1
+                heapq.heappush(heap, (lost + (forward[at] - (forward[starts[i]] + scores[i])), starts[i], pushed, (ids[i], chain)))
+        best, others = ways[0][1], []
+        for lost, pieces in ways[1:]:
+            low, high = 0, 0
+            while best[low] == pieces[low]:
+                low += 1
+            while high < min(len(best), len(pieces)) - low - 1 and best[-1 - high] == pieces[-1 - high]:
+                high += 1
+            others.append((lost, low, len(best) - high - low, pieces[low : len(pieces) - high]))
+        return forward[-1], best, others
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, n: int):
         """For a block of texts: ids, the rows' offsets, their scores, and (row, score, [(at, count, pieces)]) of further segmentations."""
@@ -178,9 +250,13 @@ class PieceModel:
         cuts[1:-1] = (data[1:] == 32) & (data[:-1] != 32) | self._alone[data[1:]] | self._alone[data[:-1]]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts) if len(data) else np.zeros(1, np.int64)
+        runs = np.flatnonzero(np.diff(bounds) > LONG_RUN)
+        if len(runs):
+            cuts[self._free_places(data, bounds[runs], bounds[runs + 1])] = True
+            bounds = np.flatnonzero(cuts)
         starts, ends = bounds[:-1], bounds[1:]
         hashes = self._hashes(data, starts, ends)
-        if self._words.index.size > REMEMBERED:
+        if self._words.index.size > REMEMBERED or len(self._words.ids) > REMEMBERED_PIECES:
             self._words = _Words(HashIndex(), np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0))
             self._alternatives = {}
         at = self._words.index.find(hashes)
@@ -189,10 +265,13 @@ class PieceModel:
             new, one = np.unique(hashes[missing], return_index=True)
             one = missing[one]
             size = ends[one] - starts[one]
-            for low, high in ((0, 24), (24, 96), (96, 1 << 62)):  # words of like length share a table
+            for low, high in ((0, 24), (24, LONG_RUN)):  # words of like length share a table
                 some = (size > low) & (size <= high)
                 if some.any():
                     self._learn(data, starts[one[some]], ends[one[some]], new[some])
+            some = size > LONG_RUN
+            if some.any():
+                self._learn_long([data[starts[i] : ends[i]].tobytes() for i in one[some]], new[some], n)
             at[missing] = self._words.index.find(hashes[missing])
         words = self._words
         sizes = words.first[at + 1] - words.first[at]
@@ -212,9 +291,10 @@ class PieceModel:
             for word in sorted(near + first[row]):
                 name = text[starts[word] : ends[word]]
                 if name not in self._alternatives:
-                    self._alternatives[name] = self.best_of_word(name, n)
+                    self._alternatives[name] = self._search(name, n)[2]
                 place = int(sums[word] - sums[first[row]])
-                ways = heapq.nsmallest(n, [(lost + worse, (*changes, (place, int(sizes[word]), pieces)) if i else changes) for lost, changes in ways for i, (worse, pieces) in enumerate(self._alternatives[name])], key=lambda x: x[0])
+                changed = [(lost + worse, (*changes, (place + at, count, pieces))) for lost, changes in ways for worse, at, count, pieces in self._alternatives[name]]
+                ways = heapq.nsmallest(n, ways + changed, key=lambda x: x[0])
             more += [(row, float(scores[row] - lost), changes) for lost, changes in ways[1:]]
         return ids, sums[first], scores, more
 

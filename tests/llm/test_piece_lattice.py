@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,38 @@ def test_best_segmentations_are_those_of_an_enumeration(toy):
             assert len(ways) == len(expected)
 
 
+def test_long_runs_have_the_segmentations_of_short_words(toy, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abbc") for _ in range(rng.randint(1, 60))) for _ in range(60)]
+    found = []
+    for longest_word in (1000, 5):  # the second takes nearly all of them for long runs
+        monkeypatch.setattr(piece_lattice, "LONG_RUN", longest_word)
+        model = PieceModel(toy.pieces, toy.byte_ids)
+        for data, offsets in text_blocks(pa.array(texts)):
+            ids, rows, scores, more = model.encode(data, offsets, 3)
+            assert model.decode(ids, rows)[0].tobytes() == "".join(texts).encode()
+            found.append((scores, np.array([(row, score) for row, score, _ in more])))
+    (scores, more), (run_scores, run_more) = found  # segmentations with equal scores are equally right
+    assert np.allclose(scores, run_scores) and np.allclose(more, run_more)
+
+
+@pytest.mark.parametrize("kind", ["signs", "letters", "one letter"])
+def test_a_text_of_a_megabyte_without_spaces_takes_seconds(kind):
+    rng = random.Random(4)
+    text = {
+        "signs": lambda: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(350_000)),
+        "letters": lambda: "".join(rng.choices("ABCDEFGHabcdefghijklmnopqrst0123456789+/", k=1_000_000)),
+        "one letter": lambda: "x" * 1_000_000,
+    }[kind]()
+    model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    began = time.monotonic()
+    for data, offsets in text_blocks(pa.array([text])):
+        ids, rows, _, more = model.encode(data, offsets, 3)
+        assert model.decode(ids, rows)[0].tobytes() == text.encode()
+        assert len(more) == 2 and more[0][1] >= more[1][1]
+    assert time.monotonic() - began < 60
+
+
 def test_decoding_restores_odd_texts(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", "  two  spaces ", "line\n\n\tend\r\n", "é 𝄞 ▁ 日本", "x" * 5000, "same", "same"]
