@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lextide.functions.records import encode_place, render_record
-from lextide.operators import analysis, counting, entities, messages, training, words
+from lextide.operators import analysis, counting, entities, messages, passages, spelling, training, words
 from lextide.operators.carry import carry_last
 from lextide.operators.gazetteer import DOCUMENT_GAZETTEER, LABELS, effective_gazetteer, gazetteer_frame
 from lextide.operators.gazetteer import gazetteer_report as _gazetteer_report
@@ -218,6 +218,20 @@ def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.keywords(words.word_occurrences(distinct_lines(lines), keep=["path"]), lines)
 
 
+def name_spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capitalised words that no gazetteer name has, with the nearest words of such names."""
+    return spelling.suggestions(_text_lines(spark, base_dir, spread=False), effective_gazetteer_query(spark, base_dir))
+
+
+def gazetteer_passage_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten lines that match each gazetteer name best, from a full-text index saved for this run."""
+    from lextide.session import scratch_path
+
+    index = scratch_path(spark, "line-index")
+    passages.save_index(distinct_lines(_text_lines(spark, base_dir, spread=False)), index)
+    return passages.search(spark, index, effective_gazetteer_query(spark, base_dir))
+
+
 def place_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total mentions of every place."""
     return with_record(counting.totals(_location_mentions(spark, base_dir), "place"), "place")
