@@ -9,6 +9,8 @@ from lextide.functions.words import words
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 DECIMALS = 6
+#: Parts that the lines of each word are dealt to before they are ranked.
+SHARES = 256
 LINE = ["path", "line_no"]
 
 
@@ -45,8 +47,11 @@ def search(spark: SparkSession, folder: str, searches: DataFrame, top: int = 10)
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean or 1.0))
     scored = postings.join(held, "word").select("word", *LINE, (weight * F.col("occurrences") / (F.col("occurrences") + damping)).alias("part"))
 
-    best = Window.partitionBy("word").orderBy(F.desc("part"))
-    limits = scored.select("word", "part").withColumn("place", F.row_number().over(best)).where(F.col("place") <= top) \
+    # The best lines of a share of each word's lines come first, so that no task ranks all lines of a frequent word.
+    shares = scored.select("word", "part", F.pmod(F.xxhash64(*LINE), F.lit(SHARES)).alias("share")).repartition("word", "share")
+    of_share, best = (Window.partitionBy(*keys).orderBy(F.desc("part")) for keys in (["word", "share"], ["word"]))
+    limits = shares.withColumn("place", F.row_number().over(of_share)).where(F.col("place") <= top) \
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= top) \
         .groupBy("word").agg(F.max("part").alias("most"), F.max(F.when(F.col("place") == top, F.col("part"))).alias("floor"))
     whole = Window.partitionBy("surface")
     weakest_first = whole.orderBy("most", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
