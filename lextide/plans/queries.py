@@ -65,9 +65,10 @@ def _message_mentions(spark: SparkSession, base_dir: str, label: str | None = No
 
 
 def _message_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    records = messages.distinct_messages(
-        _message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "ts", F.col("text").alias("line")))
-    return words.word_occurrences(records, keep=["ts"])
+    fields = _message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "ts", F.col("text").alias("line"))
+    # A text becomes many words, so tasks that are sized by their texts would hold too many counts.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return words.word_occurrences(messages.distinct_messages(fields.repartition(parts, *MSG_KEY)), keep=["ts"])
 
 
 def _line_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,20 +329,17 @@ def message_word_running_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def message_word_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word occurrences per sliding 5 s window (every 1 s) by message time."""
-    return counting.sliding_windows(_message_words(spark, base_dir), ["word"], "ts",
-                                    [F.count(F.lit(1)).alias("frequency")])
+    return counting.sliding_counts(_message_words(spark, base_dir), ["word"], "ts")
 
 
 def entity_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions per (label, surface) and sliding 5 s window."""
-    return counting.sliding_windows(_message_mentions(spark, base_dir), ["label", "surface"], "ts",
-                                    [F.count(F.lit(1)).alias("frequency")])
+    return counting.sliding_counts(_message_mentions(spark, base_dir), ["label", "surface"], "ts")
 
 
 def topic_place_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place mentions per sliding 5 s window, with the JSON message to publish."""
-    counts = counting.sliding_windows(_message_places(spark, base_dir), ["place"], "ts",
-                                      [F.count(F.lit(1)).alias("frequency")])
+    counts = counting.sliding_counts(_message_places(spark, base_dir), ["place"], "ts")
     return counts.withColumn("value", encode_place("place", "frequency"))
 
 
@@ -354,7 +352,7 @@ def watermarked_place_sliding_counts(spark: SparkSession, base_dir: str) -> Data
     """
     late = messages.late_messages(read_table(spark, base_dir, "topic_messages"), 5.0).select(*MSG_KEY)
     places = _message_places(spark, base_dir).join(late, MSG_KEY, "left_anti")
-    counts = counting.sliding_windows(places, ["place"], "ts", [F.count(F.lit(1)).alias("frequency")])
+    counts = counting.sliding_counts(places, ["place"], "ts")
     return counts.withColumn("value", encode_place("place", "frequency"))
 
 

@@ -101,6 +101,18 @@ def test_sliding_windows_every_second(spark):
     assert sum(r.n for r in got) == 5 * 5
 
 
+def test_sliding_counts_copy_no_row_into_its_windows(spark):
+    # Made-up times around full hours, with gaps shorter and longer than a window, and one before 1970.
+    seconds = [3595.0, 3595.5, 3597.0, 3599.9, 3600.0, 3603.0, 3604.0, 3610.0, 7199.0, 7206.0, -2.5, 0.0]
+    rows = [(key, word, second) for key, word in (("a", "x"), ("a", None), (None, "x")) for second in seconds[len(word or ""):]] + [("b", "x", None)]
+    df = spark.createDataFrame(rows, "key string, word string, s double").select("key", "word", F.timestamp_micros((F.col("s") * 1e6).cast("long")).alias("ts"))
+    found = counting.sliding_counts(df, ["key", "word"], "ts")
+    wanted = counting.sliding_windows(df, ["key", "word"], "ts", [F.count(F.lit(1)).alias("frequency")])
+    assert found.columns == wanted.columns
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, wanted.collect()))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ordered_running_totals_and_windows_match_a_plain_scan(spark):
     # Made-up weighted records over three seconds; one key is hot.
     rows = []
