@@ -76,12 +76,15 @@ def _raw_lines(reader, path: str) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """A line's number is its place in its split plus the lines of the file's earlier splits."""
+    """A line's number is its place in its split plus the lines of the file's earlier splits.
+
+    The few numbers of every split go to the lines, so lines stay where they are read.
+    """
     lines = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = lines.groupBy("path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
-    return lines.join(splits, ["path", "_split"]).select(
+    return lines.join(F.broadcast(splits), ["path", "_split"]).select(
         "path", (F.col("_place") - F.col("_first") + F.col("_before")).cast("int").alias("line_no"), "line")
 
 
