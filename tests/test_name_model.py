@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from lextide.operators import name_model
+from lextide.operators import name_model, sequence_tagger
 from lextide.operators.sequence_tagger import best_sequences
 from lextide.plans import queries as q
 from lextide.sources.tables import read_table
@@ -82,3 +82,17 @@ def test_names_of_real_lines_that_no_list_holds(spark, sf_mid, scratch):
     assert sum(r.located for r in rows) >= 0.5 * sum(r.gold for r in rows)
     agreement = q.tagger_gazetteer_agreement(spark, sf_mid, f"{scratch}/model").collect()
     assert sum(r.matching for r in agreement) >= 0.8 * sum(r.model_spans for r in agreement)
+
+
+def test_features_of_a_word_are_made_once(monkeypatch):
+    made = []
+    own = sequence_tagger._own_features
+    monkeypatch.setattr(sequence_tagger, "_own_features", lambda word, clusters: made.append(word) or own(word, clusters))
+    weights = np.random.default_rng(3).normal(size=(sequence_tagger.BEFORE + 5, 4)).astype(np.float32)
+    scores, words = sequence_tagger._Scores(weights, {"tower": 7}), sequence_tagger._Words({"tower": 7})
+    texts = ["The tower of Ys, the tower.", "", None, " \x85É_2\x1c😀😀 of", "The tower"]
+    blocks = list(sequence_tagger._tokenized(texts, 5)) * 2
+    for begin, tokens, first, starts, ends in blocks:
+        assert [(texts[begin + r] or "")[starts[i]:ends[i]] for r in range(len(first) - 1) for i in range(first[r], first[r + 1])] == tokens
+        np.testing.assert_array_equal(scores(tokens, first), weights[sequence_tagger._features(tokens, first, words)].sum(1))
+    assert len(made) == 2 * len({token for block in blocks for token in block[1]})
