@@ -96,3 +96,13 @@ def test_features_of_a_word_are_made_once(monkeypatch):
         assert [(texts[begin + r] or "")[starts[i]:ends[i]] for r in range(len(first) - 1) for i in range(first[r], first[r + 1])] == tokens
         np.testing.assert_array_equal(scores(tokens, first), weights[sequence_tagger._features(tokens, first, words)].sum(1))
     assert len(made) == 2 * len({token for block in blocks for token in block[1]})
+
+
+def test_new_words_leave_the_sums_of_known_words_alone():
+    weights = np.random.default_rng(4).normal(size=(sequence_tagger.BEFORE + 5, 4)).astype(np.float32)
+    scores = sequence_tagger._Scores(weights, {})
+    scores(["The", "tower"], np.array([0, 2]))
+    known = scores.own.copy()
+    scores.weights = np.zeros_like(weights)
+    scores(["The", "tower", "fell"], np.array([0, 3]))
+    np.testing.assert_array_equal(scores.own, np.concatenate([known, np.zeros((1, 4))]))
