@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 DECIMALS = 6
 #: Parts that the lines of each word are dealt to before they are ranked.
 SHARES = 256
+#: Words that a task sorts for the index, about; at some 160 bytes each they fit in memory.
+WORDS_IN_TASK = 1 << 19
 LINE = ["path", "line_no"]
 
 
@@ -20,13 +24,22 @@ def save_index(lines: DataFrame, folder: str) -> None:
     ``postings`` has a row per word and line, sorted by word, so that a search
     reads only the row groups of its words, and a frequent word fills several
     files.  ``sizes`` has the number of lines with words and their mean length.
+
+    A word rarely comes twice in a line, so hash tables of words and lines would
+    hold nearly every word of a task.  Words are sorted instead, which the index
+    needs anyway, and the repeats of a word in a line are counted as they follow
+    each other.
     """
     split = lines.select(*LINE, words("line").alias("words")).withColumn("length", F.size("words"))
     split.where(F.col("length") > 0).agg(F.count(F.lit(1)).alias("lines"), F.avg("length").alias("mean_length")) \
         .write.parquet(f"{folder}/sizes")
+    count, mean = lines.sparkSession.read.parquet(f"{folder}/sizes").first()
+    tasks = max(1, math.ceil(count * (mean or 0) / WORDS_IN_TASK))
+    repeats = Window.partitionBy("word", *LINE, "length").orderBy("length")
     split.select(*LINE, "length", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull()) \
-        .groupBy("word", *LINE, "length").agg(F.count(F.lit(1)).alias("occurrences")) \
-        .repartitionByRange("word", *LINE).sortWithinPartitions("word", *LINE) \
+        .repartitionByRange(tasks, "word", *LINE) \
+        .select("word", *LINE, "length", F.row_number().over(repeats).cast("bigint").alias("occurrences"), F.lead("word").over(repeats).alias("next")) \
+        .where(F.col("next").isNull()).drop("next").sortWithinPartitions("word", *LINE) \
         .write.parquet(f"{folder}/postings")
 
 

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from lextide.operators import passages, spelling
 from lextide.plans import queries as q
 
@@ -92,6 +94,23 @@ def test_search_equals_scoring_every_line(spark, scratch):
         assert_same_lines(got, expected_lines(lines, names, top))
 
 
+def test_the_index_is_sorted_in_small_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(passages, "WORDS_IN_TASK", 500)
+    # made-up lines: all hold "the", some have no number or path, and some numbers come with several texts
+    lines = [("f", i, f"the W{i % 7} the x{i}") for i in range(1000)] + [("f", 3, "The the w9 the"), ("f", None, "a b a"), ("f", None, "a a a"), (None, 1, "a b"), ("g", 1, None), ("g", 2, "-")]
+    passages.save_index(spark.createDataFrame(lines, LINES), f"{scratch}/index")
+    expected = Counter((w, path, n, len(found)) for path, n, line in lines if line for found in [re.findall("[a-z0-9_]+", folded(line))] for w in found)
+    postings = spark.read.parquet(f"{scratch}/index/postings")
+    assert postings.columns == ["word", "path", "line_no", "length", "occurrences"]
+    assert Counter({tuple(r)[:4]: r.occurrences for r in postings.collect()}) == expected and postings.count() == len(expected)
+    parts = defaultdict(list)
+    for r in postings.select("word", "path", "line_no", F.input_file_name().alias("file")).collect():
+        parts[r.file].append((r.word, r.path or "", -1 if r.line_no is None else r.line_no))
+    assert len(parts) >= 6 and max(map(len, parts.values())) < 1000
+    assert all(part == sorted(part) for part in parts.values())
+    assert sum(any(word == "the" for word, *_ in part) for part in parts.values()) > 1
+
+
 def test_an_index_without_lines_finds_nothing(spark, scratch):
     passages.save_index(spark.createDataFrame([], LINES), f"{scratch}/index")
     assert passages.search(spark, f"{scratch}/index", spark.createDataFrame([("Ann",)], "surface string")).count() == 0
