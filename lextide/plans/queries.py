@@ -216,7 +216,9 @@ def person_reference_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten words that set each file apart from the others."""
     lines = _text_lines(spark, base_dir, spread=False)
-    return analysis.keywords(words.word_occurrences(distinct_lines(lines), keep=["path"]), lines)
+    # Neighbouring lines stay together, so a file's words are mostly added up before they are shuffled.
+    together = lines.repartitionByRange(*LINE_KEY)
+    return analysis.keywords(words.word_occurrences(distinct_lines(together), keep=["path"]), lines)
 
 
 def name_spelling_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:

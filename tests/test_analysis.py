@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -27,6 +28,22 @@ def test_keywords_rank_by_rounded_score_then_word(spark):
         ("b", 2, "sat", 1, 2, two), ("c", 1, "the", 1, 4, four), ("e", 1, "a", 1, 1, one), ("e", 2, "b", 1, 1, one)]
 
 
+def test_file_keywords_count_and_shuffle_words_once(spark, scratch):
+    # Made-up lines: some are stored twice, some have no path, number, text or words.
+    rng = random.Random(7)
+    lines = {(rng.choice([None, "a", "b", "c"]), rng.choice([None, *range(40)]), rng.choice([None, "", "-", *(" ".join(rng.choices("THE of x y z w0 w1 w2".split(), k=6)) for _ in range(9))])) for _ in range(300)} | {("d", 0, "")}
+    spark.createDataFrame([*lines, *list(lines)[::3]], "path string, line_no int, line string").write.parquet(f"{scratch}/text_lines.parquet")
+    got = q.file_keywords(spark, scratch)
+    rows = {(r.path, r.position): (r.word, r.occurrences, r.files, r.score) for r in got.collect()}
+
+    counts = Counter((path, word) for path, _, line in lines for word in (line or "").lower().replace("-", "").split())
+    files = Counter(word for _, word in counts)
+    scored = {path: sorted((-round(n * math.log(5 / files[w]), 6), w, n) for (p, w), n in counts.items() if p == path)[:10] for path, _ in counts}
+    assert rows == {(path, i): (w, n, files[w], -score) for path, best in scored.items() for i, (score, w, n) in enumerate(best, 1)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(path#\d+, word#\d+", plan) and "SortMergeJoin" not in plan
+
+
 def test_rising_places_compare_neighbouring_minutes(spark):
     mentions = [("Rome", 0)] * 3 + [("Rome", 61)] * 2 + [("Oslo", 119)] * 2 + [("Bonn", 60)] * 2 + [("Rome", 180)]
     df = spark.createDataFrame([(p, T0 + timedelta(seconds=s)) for p, s in mentions], "place string, ts timestamp")
