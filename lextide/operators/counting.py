@@ -26,6 +26,8 @@ from lextide.functions.records import render_record
 
 # Rows generated per task slice for one key; keeps a hot key's output spread.
 CHUNK_ROWS = 1 << 20
+# Seconds of a key that a task puts in order together; short, so that a frequent key is spread over many tasks.
+SLICE_SECONDS = 600
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -111,24 +113,29 @@ def sliding_windows(df: DataFrame, keys: list[str], ts: str, aggs: list[Column],
                           F.col("w.end").alias("window_end"), *names)
 
 
-def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int = 5, out: str = "frequency") -> DataFrame:
+def sliding_counts(df: DataFrame, keys: list[str], ts: str, size: int = 5, out: str = "frequency",
+                   share: str | None = None) -> DataFrame:
     """Rows per key over sliding windows of ``size`` seconds that start every second, as :func:`sliding_windows` counts them.
 
     Rows are first counted per second.  A window is made from the first
     second in it that has rows, by adding up those that follow, so no row is
     copied into its windows before it is counted.  Seconds are put in order
-    within hours; those whose windows begin in the hour before count there,
-    too.  For batch input only.
+    within slices of time; those whose windows begin in the slice before count
+    there, too.  For batch input only.
+
+    ``share`` names a column by which the rows are already dealt to tasks.
+    They are then counted where they lie, and the windows add up the counts
+    of all shares, which saves a shuffle.
     """
-    second, hour = F.col("_second"), F.col("_hour")
-    counts = df.where(F.col(ts).isNotNull()).groupBy(*keys, F.unix_seconds(ts).alias("_second")).agg(F.count(F.lit(1)).alias("_rows"))
-    hours = F.array_distinct(F.array(F.floor((second - (size - 1)) / 3600), F.floor(second / 3600)))
-    ordered = Window.partitionBy(*keys, "_hour").orderBy("_second")
+    second, part = F.col("_second"), F.col("_slice")
+    counts = df.where(F.col(ts).isNotNull()).groupBy(*keys, *([share] if share else []), F.unix_seconds(ts).alias("_second")).agg(F.count(F.lit(1)).alias("_rows"))
+    slices = F.array_distinct(F.array(F.floor((second - (size - 1)) / SLICE_SECONDS), F.floor(second / SLICE_SECONDS)))
+    ordered = Window.partitionBy(*keys, "_slice").orderBy("_second")
     starts = [F.struct((second - back).alias("start"), F.sum("_rows").over(ordered.rangeBetween(0, size - 1 - back)).alias("rows")) for back in range(size)]
-    found = counts.withColumn("_hour", F.explode_outer(hours)).select(
-        *keys, "_hour", F.lag("_second").over(ordered).alias("_last"), F.array(*starts).alias("_windows"))
-    windows = found.select(*keys, "_hour", "_last", F.inline_outer("_windows"))
-    own = (F.floor(F.col("start") / 3600) == hour) & (F.col("_last").isNull() | (F.col("start") > F.col("_last")))
+    found = counts.withColumn("_slice", F.explode_outer(slices)).select(
+        *keys, "_slice", F.lag("_second").over(ordered).alias("_last"), F.array(*starts).alias("_windows"))
+    windows = found.select(*keys, "_slice", "_last", F.inline_outer("_windows"))
+    own = (F.floor(F.col("start") / SLICE_SECONDS) == part) & (F.col("_last").isNull() | (F.col("start") > F.col("_last")))
     return windows.where(own).select(*keys, F.timestamp_seconds("start").alias("window_start"),
                                      F.timestamp_seconds(F.col("start") + size).alias("window_end"), F.col("rows").alias(out))
 

@@ -64,11 +64,16 @@ def _message_mentions(spark: SparkSession, base_dir: str, label: str | None = No
                              MSG_KEY + ["ts", "feed"], text_col="text", label=label)
 
 
-def _message_words(spark: SparkSession, base_dir: str) -> DataFrame:
+def _message_words(spark: SparkSession, base_dir: str, shares: bool = False) -> DataFrame:
+    """The words of all messages with ``ts``; ``shares`` adds ``share``, by which the messages are dealt to tasks."""
     fields = _message_fields(spark, base_dir, spread=False).select(*MSG_KEY, "ts", F.col("text").alias("line"))
     # A text becomes many words, so tasks that are sized by their texts would hold too many counts.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return words.word_occurrences(messages.distinct_messages(fields.repartition(parts, *MSG_KEY)), keep=["ts"])
+    if not shares:
+        return words.word_occurrences(messages.distinct_messages(fields.repartition(parts, *MSG_KEY)), keep=["ts"])
+    parts *= 4  # counts that are finished within a task take about twice the memory of those sent on
+    dealt = fields.withColumn("share", F.pmod(F.xxhash64(*MSG_KEY), F.lit(parts)).cast("int")).repartitionById(parts, "share")
+    return words.word_occurrences(messages.distinct_messages(dealt), keep=["ts", "share"])
 
 
 def _line_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,7 +336,7 @@ def message_word_running_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def message_word_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word occurrences per sliding 5 s window (every 1 s) by message time."""
-    return counting.sliding_counts(_message_words(spark, base_dir), ["word"], "ts")
+    return counting.sliding_counts(_message_words(spark, base_dir, shares=True), ["word"], "ts", share="share")
 
 
 def entity_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lextide.functions.words import words
 from lextide.operators import counting
 from lextide.operators.words import file_line_stats, word_occurrences, word_tokens
+from lextide.plans import queries as q
 from lextide.sources.text import document_lines, line_records
 
 
@@ -113,6 +114,18 @@ def test_sliding_counts_copy_no_row_into_its_windows(spark):
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sliding_counts_add_up_shares_in_one_shuffle(spark, sf_small):
+    # Made-up rows: every second comes in several shares, also around a full hour; some have no word or time.
+    rows = [(word, second, i % 3) for i, second in enumerate([3594, 3595, 3595, 3595, 3599, 3600, 3600, 3603, 3609, None, -1] * 3) for word in ("x", "x", None)]
+    df = spark.createDataFrame(rows, "word string, s long, share int").select("word", F.timestamp_seconds("s").alias("ts"), "share")
+    found = counting.sliding_counts(df, ["word"], "ts", share="share")
+    wanted = counting.sliding_windows(df, ["word"], "ts", [F.count(F.lit(1)).alias("frequency")])
+    assert found.columns == wanted.columns
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, wanted.collect()))
+    plan = q.message_word_sliding_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(word") == 1
+
+
 def test_ordered_running_totals_and_windows_match_a_plain_scan(spark):
     # Made-up weighted records over three seconds; one key is hot.
     rows = []
